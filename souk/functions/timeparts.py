@@ -29,7 +29,7 @@ def iso_to_utc(text: Column) -> Column:
     hours = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(F.lit(0))
     minutes = F.when(F.length(digits) >= 4, F.substring(digits, 3, 2).cast("int")).otherwise(F.lit(0))
     shift = sign * (hours * 60 + minutes)
-    return F.timestampadd("MINUTE", -shift, wall)
+    return F.timestamp_add("MINUTE", -shift, wall)
 
 
 def weekday_name(weekday: Column) -> Column:

@@ -136,6 +136,36 @@ def most_active_users(users: DataFrame, messages: DataFrame, k: int = 10) -> Dat
     return named.orderBy(F.desc("total_messages"), F.asc("id")).limit(k).select("username", "total_messages")
 
 
+# Relative standard deviation asked of the HyperLogLog++ sketches; a 5% bound
+# then holds with a wide margin.
+APPROX_RSD = 0.01
+
+
+def approx_daily_active_users(messages: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Per UTC date: exact live message count and sketched distinct senders and chats.
+
+    The sketches merge map-side, so a hot day or chat never needs its
+    distinct values gathered in one place.
+    """
+    return (
+        messages.filter(F.col("sent_at").isNotNull())
+        .groupBy(F.to_date("sent_at").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("total_messages"),
+            F.approx_count_distinct("sender_id", rsd).cast("double").alias("approx_unique_users"),
+            F.approx_count_distinct("chat_id", rsd).cast("double").alias("approx_unique_chats"),
+        )
+    )
+
+
+def approx_chat_unique_senders(messages: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Per chat id among live messages: exact message count and sketched distinct senders."""
+    return messages.groupBy("chat_id").agg(
+        F.count(F.lit(1)).alias("total_messages"),
+        F.approx_count_distinct("sender_id", rsd).cast("double").alias("approx_unique_senders"),
+    )
+
+
 # DuckDB statements stating what the message marts return, over the raw tables.
 LIVE_MESSAGES_SQL = "(SELECT DISTINCT * FROM messages WHERE is_deleted = false)"
 ACTIVE_USERS_SQL = "(SELECT DISTINCT * FROM users WHERE is_active = true)"

@@ -305,3 +305,87 @@ def extract_snapshot(spark: SparkSession, root: str, path: str | None = None) ->
 
     staged = stage_snapshot(_snap(spark, root), path or run_dir(spark, "snapshot"))
     return snapshot_counts(staged)
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: exact live messages, approximate distinct senders and chats."""
+    return msg.approx_daily_active_users(_snap(spark, root).messages)
+
+
+def approx_chat_unique_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Per chat: exact live messages and approximate distinct senders."""
+    return msg.approx_chat_unique_senders(_snap(spark, root).messages)
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from souk.schemas import ENTITY_KEYS
+
+    t = Tables(spark, root)
+    return {name: t.raw(name) for name in ENTITY_KEYS if name not in ("envelopes", "api_requests")}
+
+
+def check_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of every declared key, uniqueness, NOT NULL and reference constraint."""
+    from souk.operators.integrity import check_integrity as check
+
+    return check(_raw_tables(spark, root))
+
+
+# Users removed when no list is given: the busiest seller and a few low ids.
+DEFAULT_DELETED_USERS = [1, 2, 3, 5]
+
+
+def cascade_delete_users(spark: SparkSession, root: str, ids=None, out: str | None = None) -> DataFrame:
+    """Delete users with the declared cascade rules; write the tables after; return per-table counts."""
+    from souk.operators.integrity import cascade_delete_users as cascade
+    from souk.plans.storage import run_dir
+
+    wanted = nested.id_frame(spark, DEFAULT_DELETED_USERS if ids is None else ids)
+    counts, after = cascade(_raw_tables(spark, root), wanted)
+    folder = out or run_dir(spark, "cascade")
+    for name, df in after.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return counts
+
+
+def clean_users(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-up fields cleaned to the account table's limits."""
+    from souk.operators.cleaning import clean_signups
+
+    return clean_signups(Tables(spark, root).requests)
+
+
+def dedupe_handles(spark: SparkSession, root: str) -> DataFrame:
+    """Unique usernames (and derived emails) for a batch of cleaned sign-ups."""
+    from souk.operators.cleaning import clean_signups, dedupe_handles as assign
+
+    return assign(clean_signups(Tables(spark, root).requests))
+
+
+def mart_reload_two_runs(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00", store: str | None = None) -> DataFrame:
+    """Two upserts of user_statistics into one store: data before ``cutoff``, then all data.
+
+    Keys of the first load that the second lacks stay (no delete);
+    ``first_loaded`` tells which load inserted each key.
+    """
+    from souk.plans.storage import Store, ntz, run_dir
+
+    t = Tables(spark, root)
+    limit = ntz(cutoff)
+    early_users = t.active_users.filter(F.col("created_at") < limit)
+    early_messages = t.live_messages.filter(F.col("sent_at") < limit)
+    target = Store(spark, store or run_dir(spark, "reload"))
+    first_at, second_at = "1970-01-01 00:00:01", "1970-01-01 00:00:02"
+    first = msg.user_statistics(early_users, early_messages)
+    target.commit({"user_statistics": target.upsert("user_statistics", first, ["user_id"], first_at)}, first_at)
+    second = msg.user_statistics(t.active_users, t.live_messages)
+    reload = Store(spark, target.root)
+    reload.commit({"user_statistics": reload.upsert("user_statistics", second, ["user_id"], second_at)}, second_at)
+    stored = reload.read("user_statistics")
+    return stored.select(
+        *[c for c in stored.columns if c != "updated_at"],
+        F.when(F.col("updated_at") == ntz(first_at), F.lit(1)).otherwise(F.lit(2)).cast("int").alias("first_loaded"),
+    )

@@ -110,6 +110,21 @@ class Store:
         path = self.current_path(table)
         return None if path is None else self.spark.read.parquet(path)
 
+    def read_parts(self, table: str, schema: str) -> DataFrame:
+        """Union of every committed part of an append-only table (empty with ``schema``)."""
+        manifest = self._manifest()
+        paths = []
+        if manifest is not None:
+            paths = [r["path"] for r in manifest.filter(F.col("table") == table).select("path").distinct().collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def committed(self, run_id: str) -> bool:
+        """Whether a run with this id has been committed."""
+        manifest = self._manifest()
+        return manifest is not None and manifest.filter(F.col("run_id") == run_id).limit(1).count() > 0
+
     def stage(self, table: str, df: DataFrame) -> str:
         """Write this run's version of a table; it stays invisible until committed."""
         path = f"{self.root}/{table}/{self.run_id}"

@@ -159,7 +159,7 @@ def filter_listings(
     if not _blank(max_price):
         items = items.filter(F.col("price") <= F.lit(str(max_price)).cast("decimal(38,10)"))
     if not _blank(search):
-        pattern = F.lit(like_pattern(search))
+        pattern = like_pattern(search)
         items = items.filter(F.col("title").ilike(pattern) | F.col("description").ilike(pattern))
     return items
 

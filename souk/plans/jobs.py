@@ -389,3 +389,50 @@ def mart_reload_two_runs(spark: SparkSession, root: str, cutoff: str = "2024-07-
         *[c for c in stored.columns if c != "updated_at"],
         F.when(F.col("updated_at") == ntz(first_at), F.lit(1)).otherwise(F.lit(2)).cast("int").alias("first_loaded"),
     )
+
+
+# Insights --------------------------------------------------------------------
+
+
+def top_users(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k users with the most live messages, for the insight table ``spark_top_users``."""
+    from souk.plans.insights import top_users as rank
+
+    return rank(user_statistics(spark, root), k)
+
+
+def read_mart_database(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the marts with the ETL, publish the insight tables from the stored marts, and
+    return the row count of every mart and insight table as read back from the store."""
+    from souk.plans.etl import _now, run_etl
+    from souk.plans.insights import publish_insights
+    from souk.plans.storage import run_dir
+    from souk.schemas import MART_ORDER
+    from souk.sources.marts import read_store_mart
+
+    store = store or run_dir(spark, "reporting")
+    run_etl(spark, root, store)
+    insights = publish_insights(spark, store, _now().isoformat(sep=" "))
+    parts = [
+        read_store_mart(spark, store, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in MART_ORDER + sorted(insights)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def publish_insights(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the ETL into a store, overwrite the insight tables, and return the busy-chats insight."""
+    from souk.plans.etl import _now, run_etl
+    from souk.plans.insights import publish_insights as publish
+    from souk.plans.storage import run_dir
+    from souk.sources.marts import read_store_mart
+
+    store = store or run_dir(spark, "reporting")
+    run_etl(spark, root, store)
+    publish(spark, store, _now().isoformat(sep=" "))
+    return read_store_mart(spark, store, "spark_busy_chats")

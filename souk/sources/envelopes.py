@@ -90,7 +90,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("envelope_id", "reason")
 
 
-def _typed_field(name: str, raw: Column) -> Column:
+def typed_field(name: str, raw: Column) -> Column:
     if name in TIME_FIELDS:
         return iso_to_utc(raw).alias(name)
     if name in MONEY_FIELDS:
@@ -111,7 +111,7 @@ def decode_records(parsed: DataFrame, tag: str, keep_text: tuple[str, ...] = ())
     names = [f.split()[0] for f in ddl.split(", ")]
     return decoded.select(
         "envelope_id",
-        *[_typed_field(n, F.col(f"r.{n}")) for n in names],
+        *[typed_field(n, F.col(f"r.{n}")) for n in names],
         *[F.col(f"r.{n}").alias(f"{n}_text") for n in keep_text],
     )
 

@@ -59,9 +59,8 @@ FOREIGN_KEYS = [
 ]
 
 
-def _one(name: str, value) -> DataFrame:
+def _one(spark: SparkSession, name: str, value: Column) -> DataFrame:
     """One (constraint_name, violations) row from a scalar count column."""
-    spark = SparkSession.getActiveSession()
     return spark.range(1).select(F.lit(name).alias("constraint_name"), value.cast("bigint").alias("violations"))
 
 
@@ -69,34 +68,100 @@ def _scalar(df: DataFrame, agg) -> Column:
     return df.agg(agg).scalar()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 96-bit digest of the whole row, so differing rows can be told apart
+    without shuffling wide rows (two independent hashes of all columns)."""
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def constraint_names() -> list[str]:
+    """Every checked constraint, in report order."""
+    names = [f"{t}.id.pk" for t in PRIMARY_KEYS]
+    names += [f"{t}.{c}.unique" for t, c in UNIQUE_COLUMNS]
+    names += [f"{t}.{c}.not_null" for t, c in NOT_NULL_COLUMNS]
+    names += [f"{t}.{c}.fk" for t, c, _ in FOREIGN_KEYS]
+    return names
+
+
 def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per constraint with its violation count.
 
-    ``tables`` maps table names to their raw rows; each is reduced to distinct
-    rows first.
+    ``tables`` maps table names to their raw rows. Identical copies count
+    once: each distinct row is represented by a digest of all its columns,
+    so only narrow tuples are shuffled. Each kind of constraint is one
+    grouped plan over a union of all tables, keyed by constraint name.
     """
-    rows = {name: df.distinct() for name, df in tables.items()}
-    parts = []
-    for t in PRIMARY_KEYS:
-        df = rows[t]
-        per_id = df.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-        clashes = _scalar(per_id, F.count_if(F.col("n") > 1))
-        nulls = _scalar(df, F.count_if(F.col("id").isNull()))
-        parts.append(_one(f"{t}.id.pk", clashes + nulls))
-    for t, c in UNIQUE_COLUMNS:
-        df = rows[t]
-        per_value = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count_distinct("id").alias("n"))
-        parts.append(_one(f"{t}.{c}.unique", _scalar(per_value, F.count_if(F.col("n") >= 2))))
-    for t, c in NOT_NULL_COLUMNS:
-        parts.append(_one(f"{t}.{c}.not_null", _scalar(rows[t], F.count_if(F.col(c).isNull()))))
-    for t, c, ref in FOREIGN_KEYS:
-        targets = rows[ref].select(F.col("id").alias("_target")).distinct()
-        orphans = rows[t].filter(F.col(c).isNotNull()).join(targets, F.col(c) == targets._target, "left_anti")
-        parts.append(_one(f"{t}.{c}.fk", _scalar(orphans, F.count(F.lit(1)))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = next(iter(tables.values())).sparkSession
+    digest = {t: row_digest(df) for t, df in tables.items()}
+
+    pk_rows = _union(
+        [
+            tables[t].select(F.lit(f"{t}.id.pk").alias("constraint_name"), F.col("id").alias("_id"), digest[t].alias("_row"))
+            for t in PRIMARY_KEYS
+        ]
+    ).distinct()
+    per_id = pk_rows.groupBy("constraint_name", "_id").agg(F.count(F.lit(1)).alias("_variants"))
+    pk = per_id.groupBy("constraint_name").agg(
+        (
+            F.count_if(F.col("_id").isNotNull() & (F.col("_variants") > 1))
+            + F.coalesce(F.sum(F.when(F.col("_id").isNull(), F.col("_variants"))), F.lit(0))
+        ).alias("violations")
+    )
+
+    null_rows = _union(
+        [
+            tables[t].filter(F.col(c).isNull()).select(F.lit(f"{t}.{c}.not_null").alias("constraint_name"), digest[t].alias("_row"))
+            for t, c in NOT_NULL_COLUMNS
+        ]
+    ).distinct()
+    not_null = null_rows.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("violations"))
+
+    holders = _union(
+        [
+            tables[t].filter(F.col(c).isNotNull()).select(
+                F.lit(f"{t}.{c}.unique").alias("constraint_name"), F.col(c).cast("string").alias("_value"), F.col("id").alias("_id")
+            )
+            for t, c in UNIQUE_COLUMNS
+        ]
+    )
+    per_value = holders.groupBy("constraint_name", "_value").agg(F.count_distinct("_id").alias("_ids"))
+    unique = per_value.groupBy("constraint_name").agg(F.count_if(F.col("_ids") >= 2).alias("violations"))
+
+    refs = _union(
+        [
+            tables[t].filter(F.col(c).isNotNull()).select(
+                F.lit(f"{t}.{c}.fk").alias("constraint_name"), F.col(c).alias("_ref"), digest[t].alias("_row")
+            )
+            for t, c, _ in FOREIGN_KEYS
+        ]
+    ).distinct()
+    targets = _union(
+        [
+            tables[ref].filter(F.col("id").isNotNull()).select(
+                F.lit(f"{t}.{c}.fk").alias("constraint_name"), F.col("id").alias("_ref")
+            )
+            for t, c, ref in FOREIGN_KEYS
+        ]
+    ).distinct()
+    orphans = refs.join(targets, ["constraint_name", "_ref"], "left_anti")
+    fk = orphans.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("violations"))
+
+    counts = _union([pk, not_null, unique, fk])
+    # The constraint list is fixed by the schema (a few dozen names), so broadcasting it is bounded.
+    names = spark.createDataFrame([(n, i) for i, n in enumerate(constraint_names())], "constraint_name string, _order int")
+    return (
+        F.broadcast(names)
+        .join(counts, "constraint_name", "left")
+        .select("constraint_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+    )
 
 
 CASCADE_TABLES = ["users", "chats", "chat_members", "messages", "marketplace_items", "seller_profiles", "seller_categories"]
@@ -157,3 +222,30 @@ def cascade_delete_users(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[
     for p in parts[1:]:
         out = out.unionByName(p)
     return out, after
+
+
+def _integrity_sql() -> str:
+    parts = []
+    for t in PRIMARY_KEYS:
+        parts.append(
+            f"SELECT '{t}.id.pk' AS constraint_name, CAST((SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t}) "
+            f"WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) + (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) "
+            f"WHERE id IS NULL) AS BIGINT) AS violations"
+        )
+    for t, c in UNIQUE_COLUMNS:
+        parts.append(
+            f"SELECT '{t}.{c}.unique', CAST((SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+            f"GROUP BY {c} HAVING count(DISTINCT id) >= 2)) AS BIGINT)"
+        )
+    for t, c in NOT_NULL_COLUMNS:
+        parts.append(f"SELECT '{t}.{c}.not_null', CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE {c} IS NULL) AS BIGINT)")
+    for t, c, ref in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{t}.{c}.fk', CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) x WHERE {c} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.id = x.{c})) AS BIGINT)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement stating every constraint's violation count over the raw tables.
+CHECK_INTEGRITY_SQL = _integrity_sql()

@@ -14,6 +14,7 @@ Stages and their boundaries:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 
 from souk.operators import market_marts as mm
 from souk.operators import message_marts as msg
-from souk.plans.snapshot import Snapshot, stage_snapshot, take_snapshot
+from souk.plans.snapshot import MART_COLUMNS, Snapshot, stage_snapshot, take_snapshot
 from souk.plans.storage import Store, ntz, run_dir
 from souk.schemas import MART_DDL, MART_KEYS, MART_ORDER
 from souk.sources.tables import Tables
 
 
+# Mart and snapshot writes submitted to the scheduler at once.
+PARALLEL_WRITES = 6
+
+
 class GateFailed(RuntimeError):
     """A pipeline gate refused the run; nothing was published."""
 
@@ -65,19 +70,23 @@ def load_marts(store: Store, marts: dict[str, DataFrame], as_of: datetime | str)
     missing = [m for m in MART_ORDER if m not in marts]
     if missing:
         raise GateFailed(f"missing marts: {missing}")
-    staged = {}
-    for name in MART_ORDER:
+
+    def load(name: str) -> str:
         df = conform(name, marts[name])
         keys = MART_KEYS[name]
-        if keys is None:
-            staged[name] = store.append(name, df, as_of)
-        else:
-            staged[name] = store.upsert(name, df, keys, as_of)
-    return staged
+        return store.append(name, df, as_of) if keys is None else store.upsert(name, df, keys, as_of)
+
+    store.refresh()
+    # The thirteen writes are independent Spark jobs; submitting them together
+    # lets the scheduler fill the cluster instead of running them one by one.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        paths = list(pool.map(load, MART_ORDER))
+    return dict(zip(MART_ORDER, paths))
 
 
 def stored_counts(store: Store, tables: list[str]) -> DataFrame:
     """Rows per stored table, as (table_name, row_count)."""
+    store = Store(store.spark, store.root)
     parts = [
         store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
         for t in tables
@@ -96,7 +105,7 @@ def run_etl(
     as_of = as_of or started
     store_root = store_root or run_dir(spark, "store")
     store = Store(spark, store_root)
-    snapshot = stage_snapshot(take_snapshot(Tables(spark, root)), f"{run_dir(spark, 'snapshot')}")
+    snapshot = stage_snapshot(take_snapshot(Tables(spark, root), MART_COLUMNS), f"{run_dir(spark, 'snapshot')}", PARALLEL_WRITES)
     sizes = {name: df.count() for name, df in snapshot.resources().items()}
     if sum(sizes.values()) == 0:
         raise GateFailed("empty snapshot")

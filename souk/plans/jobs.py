@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from souk.operators import browse, nested, totals
 from souk.operators import market_marts as mm
 from souk.operators import message_marts as msg
-from souk.plans.snapshot import take_snapshot
+from souk.plans.snapshot import MART_COLUMNS, take_snapshot
 from souk.sources.tables import Tables
 
 
 def _snap(spark: SparkSession, root: str):
-    return take_snapshot(Tables(spark, root))
+    return take_snapshot(Tables(spark, root), MART_COLUMNS)
 
 
 # Message marts ---------------------------------------------------------------
@@ -303,7 +303,7 @@ def extract_snapshot(spark: SparkSession, root: str, path: str | None = None) ->
     from souk.plans.snapshot import snapshot_counts, stage_snapshot
     from souk.plans.storage import run_dir
 
-    staged = stage_snapshot(_snap(spark, root), path or run_dir(spark, "snapshot"))
+    staged = stage_snapshot(_snap(spark, root), path or run_dir(spark, "snapshot"), parallel=6)
     return snapshot_counts(staged)
 
 

@@ -88,23 +88,29 @@ class Store:
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
         self.run_id = run_id or uuid.uuid4().hex[:16]
+        self._cache: list[tuple[str, str, str, int]] | None = None
 
-    def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.manifest_path)
-        except AnalysisException:
-            return None
+    def _entries(self) -> list[tuple[str, str, str, int]]:
+        """Committed (table, path, run_id, seq) entries, read once per Store.
+
+        The manifest holds a few rows per run, so it is read to the driver.
+        """
+        if self._cache is None:
+            try:
+                rows = self.spark.read.parquet(self.manifest_path).select("table", "path", "run_id", "seq").collect()
+            except AnalysisException:
+                rows = []
+            self._cache = [(r["table"], r["path"], r["run_id"], int(r["seq"])) for r in rows]
+        return self._cache
+
+    def refresh(self) -> None:
+        """Re-read the manifest (before sharing the store between threads)."""
+        self._cache = None
+        self._entries()
 
     def current_path(self, table: str) -> str | None:
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        row = (
-            manifest.filter(F.col("table") == table)
-            .agg(F.max_by("path", "seq").alias("path"))
-            .first()
-        )
-        return None if row is None else row["path"]
+        hits = [(seq, path) for t, path, _, seq in self._entries() if t == table]
+        return max(hits)[1] if hits else None
 
     def read(self, table: str) -> DataFrame | None:
         path = self.current_path(table)
@@ -112,18 +118,14 @@ class Store:
 
     def read_parts(self, table: str, schema: str) -> DataFrame:
         """Union of every committed part of an append-only table (empty with ``schema``)."""
-        manifest = self._manifest()
-        paths = []
-        if manifest is not None:
-            paths = [r["path"] for r in manifest.filter(F.col("table") == table).select("path").distinct().collect()]
+        paths = sorted({path for t, path, _, _ in self._entries() if t == table})
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def committed(self, run_id: str) -> bool:
         """Whether a run with this id has been committed."""
-        manifest = self._manifest()
-        return manifest is not None and manifest.filter(F.col("run_id") == run_id).limit(1).count() > 0
+        return any(r == run_id for _, _, r, _ in self._entries())
 
     def stage(self, table: str, df: DataFrame) -> str:
         """Write this run's version of a table; it stays invisible until committed."""
@@ -133,14 +135,12 @@ class Store:
 
     def commit(self, staged: dict[str, str], at: datetime | str) -> None:
         """Make the staged versions of all tables visible with one append."""
-        manifest = self._manifest()
-        seq = 1
-        if manifest is not None:
-            last = manifest.agg(F.max("seq").alias("s")).first()["s"]
-            seq = (last or 0) + 1
+        self._cache = None
+        seq = max((e[3] for e in self._entries()), default=0) + 1
         rows = [(t, p, self.run_id, seq) for t, p in staged.items()]
         entries = self.spark.createDataFrame(rows, "table string, path string, run_id string, seq bigint")
         entries.withColumn("committed_at", ntz(at)).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._cache = self._cache + rows
 
     def upsert(self, table: str, new: DataFrame, keys: list[str], as_of: datetime | str) -> str:
         return self.stage(table, upsert(self.read(table), new, keys, as_of))

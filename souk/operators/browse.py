@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Pages ending beyond this many rows are numbered with the distributed ranking.
 TOP_K_LIMIT = 10_000
 MAX_PAGE_SIZE = 250
+# Id lists up to this many entries (8 bytes each) are broadcast to every task.
+BROADCAST_IDS_LIMIT = 1_000_000
 
 
 def newest_first(ts: str, key: str = "id") -> list[Column]:
@@ -40,7 +42,7 @@ def rank_rows(df: DataFrame, order: list[Column], partitions: int | None = None)
     plus its rank inside its own partition. The per-partition counts table has
     one row per partition, so broadcasting it is bounded by the partition count.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     # After the sort, monotonically_increasing_id is (partition << 33) + row index.
     ranged = (
         df.repartitionByRange(n, *order)
@@ -223,8 +225,11 @@ def recent_chat_messages(chats: DataFrame, messages: DataFrame, max_chats: int =
     order = [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
     newest = first_rows(chats.select("id", "created_at"), order, max_chats).select(F.col("id").alias("recent_id"))
     live = messages.filter(F.col("is_deleted") == F.lit(False))
-    # The recent-chat list holds at most max_chats ids, so broadcasting it is bounded.
-    return live.join(F.broadcast(newest), live.chat_id == newest.recent_id, "left_semi").select(
+    # The recent-chat list holds at most max_chats ids; it is broadcast only
+    # while that bound is small, otherwise the join is left to the planner.
+    if max_chats <= BROADCAST_IDS_LIMIT:
+        newest = F.broadcast(newest)
+    return live.join(newest, live.chat_id == newest.recent_id, "left_semi").select(
         "id", "chat_id", "sender_id", "sent_at", "content", "message_type"
     )
 

@@ -123,3 +123,35 @@ def run_etl(
     )
     store.commit({"etl_runs": store.append("etl_runs", run_row)}, finished)
     return stored_counts(store, MART_ORDER)
+
+
+def pipeline_gates(snapshot: Snapshot, marts: dict[str, DataFrame]) -> DataFrame:
+    """One (gate, passed) row per check that must hold before a load is published."""
+    spark = snapshot.users.sparkSession
+    sizes = [df.agg(F.count(F.lit(1))).scalar() for df in snapshot.resources().values()]
+    total = sizes[0]
+    for s in sizes[1:]:
+        total = total + s
+    user_rows = marts["user_statistics"].limit(1).agg(F.count(F.lit(1))).scalar()
+    present = all(m in marts for m in MART_ORDER)
+    return spark.range(1).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("snapshot_not_empty").alias("gate"), (total > 0).alias("passed")),
+                F.struct(F.lit("user_statistics_not_empty").alias("gate"), (user_rows > 0).alias("passed")),
+                F.struct(F.lit("all_marts_present").alias("gate"), F.lit(present).alias("passed")),
+            )
+        )
+    )
+
+
+def mart_row_counts(marts: dict[str, DataFrame]) -> DataFrame:
+    """One (table_name, row_count) row per mart, as a union of counts."""
+    parts = [
+        marts[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in MART_ORDER
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

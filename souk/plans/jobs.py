@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from souk.operators import browse, nested, totals
 from souk.operators import market_marts as mm
 from souk.operators import message_marts as msg
+from souk.plans.reports import mart_report
 from souk.plans.snapshot import MART_COLUMNS, take_snapshot
 from souk.sources.tables import Tables
 
@@ -78,7 +79,17 @@ def most_active_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def report_recent_daily_activity(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """The latest ``days`` dates of daily message statistics, newest first."""
-    return daily_message_stats(spark, root).orderBy(F.desc("date")).limit(days)
+    return mart_report(daily_message_stats(spark, root), "recent_daily_activity", days)
+
+
+def report_top_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k users with the most live messages, with their full statistics."""
+    return mart_report(user_statistics(spark, root), "top_users", k)
+
+
+def report_busy_chats(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k chats with the most live messages, with their full statistics."""
+    return mart_report(chat_statistics(spark, root), "busy_chats", k)
 
 
 # Marketplace marts -----------------------------------------------------------
@@ -130,22 +141,27 @@ def top_sellers_live(spark: SparkSession, root: str, chat_id: int | None = None,
 
 def report_top_categories(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k categories with the most sold listings."""
-    return category_statistics(spark, root).orderBy(F.desc("sold_items"), F.asc("category_id")).limit(k)
+    return mart_report(category_statistics(spark, root), "top_categories", k)
 
 
 def report_top_listing_chats(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k chats with the most listings."""
-    return chat_marketplace_stats(spark, root).orderBy(F.desc("total_items"), F.asc("chat_id")).limit(k)
+    return mart_report(chat_marketplace_stats(spark, root), "top_listing_chats", k)
 
 
 def report_recent_marketplace_days(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """The latest ``days`` dates of daily marketplace statistics."""
-    return daily_marketplace_stats(spark, root).orderBy(F.desc("date")).limit(days)
+    return mart_report(daily_marketplace_stats(spark, root), "recent_marketplace_days", days)
 
 
 def report_top_sellers_by_sold(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k sellers with the most sold listings, with their full statistics."""
-    return seller_statistics(spark, root).orderBy(F.desc("sold_items"), F.asc("seller_id")).limit(k)
+    return mart_report(seller_statistics(spark, root), "top_sellers_by_sold", k)
+
+
+def report_seller_category_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every category with linked sellers, most sellers first."""
+    return mart_report(seller_category_stats(spark, root), "seller_category_ranking")
 
 
 def seller_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -436,3 +452,18 @@ def publish_insights(spark: SparkSession, root: str, store: str | None = None) -
     run_etl(spark, root, store)
     publish(spark, store, _now().isoformat(sep=" "))
     return read_store_mart(spark, store, "spark_busy_chats")
+
+
+def pipeline_gates(spark: SparkSession, root: str) -> DataFrame:
+    """The ETL's gates evaluated on the current tables, one (gate, passed) row each."""
+    from souk.plans.etl import build_marts, pipeline_gates as gates
+
+    s = _snap(spark, root)
+    return gates(s, build_marts(s))
+
+
+def mart_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each of the thirteen marts has on the current tables."""
+    from souk.plans.etl import build_marts, mart_row_counts as counts
+
+    return counts(build_marts(_snap(spark, root)))

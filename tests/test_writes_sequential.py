@@ -252,3 +252,120 @@ def test_dedupe_handles_repeats_and_empties(spark):
     df = spark.createDataFrame(rows, "request_id bigint, username string")
     got = {r.request_id: r.username for r in dedupe_handles(df).collect()}
     assert got == {1: "ana", 2: "ana_1", 3: "ana_1_1", 4: "_1", 5: "_2", 6: "ana_2", 7: "x" * 50, 8: "x" * 48 + "_1"}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_chat_creations_match_replay(spark, scale):
+    root = data_dir(scale)
+    valid = _valid_ids(spark, root)
+    known = set(_pd(root, "users").id)
+    next_id = int(_pd(root, "chats").id.max())
+    expected = {}
+    for r in _requests(root, "chats", "create").itertuples():
+        members = (_body(r.body) or {}).get("member_ids")
+        ok = (
+            r.request_id in valid
+            and all(m in known for m in members)
+            and len(set(members)) == len(members)
+        )
+        if ok:
+            next_id += 1
+            expected[r.request_id] = (next_id, members[0], len(members))
+        else:
+            expected[r.request_id] = (None, None, None)
+    t = Tables(spark, root)
+    got = wr.apply_chat_creations(t.chats, t.users, t.requests).outcome.toPandas()
+    actual = {
+        r.request_id: tuple(None if pd.isna(v) else int(v) for v in (r.chat_id, r.created_by, r.member_count))
+        for r in got.itertuples()
+    }
+    assert actual == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_message_posts_match_replay(spark, scale):
+    root = data_dir(scale)
+    valid = _valid_ids(spark, root)
+    chats, users = set(_pd(root, "chats").id), set(_pd(root, "users").id)
+    next_id = int(_pd(root, "messages").id.max())
+    expected = {}
+    for r in _requests(root, "messages", "create").itertuples():
+        b = _body(r.body) or {}
+        if r.request_id in valid and b.get("chat_id") in chats and b.get("sender_id") in users:
+            next_id += 1
+            expected[r.request_id] = (next_id, b.get("message_type") or "text")
+        else:
+            expected[r.request_id] = (None, None)
+    t = Tables(spark, root)
+    got = wr.apply_message_posts(t.messages, t.chats, t.users, t.requests).outcome.toPandas()
+    actual = {
+        r.request_id: (None if pd.isna(r.message_id) else int(r.message_id), r.message_type) for r in got.itertuples()
+    }
+    assert actual == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_seller_signups_match_replay(spark, scale):
+    root = data_dir(scale)
+    users = set(_pd(root, "users").id)
+    owners = set(_pd(root, "seller_profiles").user_id)
+    categories = set(_pd(root, "marketplace_categories").id)
+    next_id = int(_pd(root, "seller_profiles").id.max())
+    expected = {}
+    for r in _requests(root, "sellers", "create").itertuples():
+        b = _body(r.body)
+        uid = None if b is None else b.get("user_id")
+        if b is not None and uid in users and uid not in owners:
+            owners.add(uid)
+            next_id += 1
+            ids = sorted({c for c in (b.get("category_ids") or []) if c in categories})
+            expected[r.request_id] = (next_id, ids)
+        else:
+            expected[r.request_id] = (None, None)
+    t = Tables(spark, root)
+    got = wr.apply_seller_signups(t.seller_profiles, t.seller_categories, t.users, t.categories, t.requests).outcome
+    actual = {
+        r.request_id: (r.profile_id, None if r.category_ids is None else list(r.category_ids)) for r in got.collect()
+    }
+    assert actual == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_seller_patches_match_replay(spark, scale):
+    root = data_dir(scale)
+    profiles = _pd(root, "seller_profiles").set_index("id")
+    links = _pd(root, "seller_categories").drop_duplicates(["seller_profile_id", "category_id"])
+    categories = set(_pd(root, "marketplace_categories").id)
+    fields = ["display_name", "bio", "location", "contact_info"]
+    state = {}
+    for r in _requests(root, "sellers", "update").itertuples():
+        b = _body(r.body)
+        if b is None or pd.isna(r.target_id) or int(r.target_id) not in profiles.index:
+            continue
+        pid = int(r.target_id)
+        row = state.setdefault(
+            pid,
+            {
+                **{f: profiles.loc[pid, f] for f in fields},
+                "category_ids": sorted(links[links.seller_profile_id == pid].category_id),
+                "updated_at": profiles.loc[pid, "updated_at"],
+            },
+        )
+        for f in fields:
+            if f in b:
+                row[f] = b[f]
+        if any(f in b for f in fields):
+            row["updated_at"] = r.received_at
+        if b.get("category_ids") is not None:
+            row["category_ids"] = sorted({c for c in b["category_ids"] if c in categories})
+    t = Tables(spark, root)
+    got = wr.apply_seller_patches(t.seller_profiles, t.seller_categories, t.categories, t.requests).tables["seller_profiles"]
+    actual = {r.id: r.asDict() for r in got.collect()}
+    assert set(actual) == set(state)
+    for pid, row in state.items():
+        for f in fields:
+            want = None if row[f] is None or (not isinstance(row[f], str) and pd.isna(row[f])) else row[f]
+            assert actual[pid][f] == want, (pid, f)
+        assert list(actual[pid]["category_ids"]) == [int(c) for c in row["category_ids"]]
+        want_at = None if pd.isna(row["updated_at"]) else pd.Timestamp(row["updated_at"]).to_pydatetime()
+        assert actual[pid]["updated_at"] == want_at, pid

@@ -166,64 +166,105 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
 CASCADE_TABLES = ["users", "chats", "chat_members", "messages", "marketplace_items", "seller_profiles", "seller_categories"]
 
+# Declared delete rules: (child table, column, parent table, action).
+DELETE_RULES = [
+    ("chat_members", "user_id", "users", "cascade"),
+    ("chat_members", "chat_id", "chats", "cascade"),
+    ("messages", "sender_id", "users", "cascade"),
+    ("messages", "chat_id", "chats", "cascade"),
+    ("marketplace_items", "message_id", "messages", "cascade"),
+    ("marketplace_items", "seller_id", "users", "cascade"),
+    ("marketplace_items", "chat_id", "chats", "cascade"),
+    ("seller_profiles", "user_id", "users", "cascade"),
+    ("seller_categories", "seller_profile_id", "seller_profiles", "cascade"),
+    ("seller_categories", "category_id", "marketplace_categories", "cascade"),
+    ("chats", "created_by", "users", "set_null"),
+    ("marketplace_items", "category_id", "marketplace_categories", "set_null"),
+]
 
-def cascade_delete_users(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Delete users and apply the declared CASCADE and SET NULL rules.
+# Tables in an order where every parent comes before its children.
+DELETE_ORDER = [
+    "users",
+    "marketplace_categories",
+    "chats",
+    "messages",
+    "seller_profiles",
+    "chat_members",
+    "marketplace_items",
+    "seller_categories",
+]
 
-    Removed: the users; their memberships; messages they sent; listings they
-    sell or whose message was removed; their seller profiles and those
-    profiles' category links. Chats they created stay with ``created_by`` NULL.
-    Returns the per-table counts and the tables after the deletion.
-    """
-    rows = {name: tables[name].distinct() for name in CASCADE_TABLES}
-    gone = ids.select(F.col("requested_id").alias("_gone")).distinct()
 
-    def without(df: DataFrame, col: str, keys: DataFrame, key: str) -> DataFrame:
-        return df.join(keys, df[col] == keys[key], "left_anti")
+def cascade_delete(
+    tables: dict[str, DataFrame], entity: str, ids: DataFrame, report: list[str] | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete rows of ``entity`` by id and apply the declared delete rules.
 
-    users = without(rows["users"], "id", gone, "_gone")
-    members = without(rows["chat_members"], "user_id", gone, "_gone")
-    removed_messages = rows["messages"].join(gone, F.col("sender_id") == F.col("_gone"), "left_semi").select(
-        F.col("id").alias("_gone_message")
-    )
-    messages = without(rows["messages"], "sender_id", gone, "_gone")
-    items = without(without(rows["marketplace_items"], "seller_id", gone, "_gone"), "message_id", removed_messages, "_gone_message")
-    removed_profiles = rows["seller_profiles"].join(gone, F.col("user_id") == F.col("_gone"), "left_semi").select(
-        F.col("id").alias("_gone_profile")
-    )
-    profiles = without(rows["seller_profiles"], "user_id", gone, "_gone")
-    links = without(rows["seller_categories"], "seller_profile_id", removed_profiles, "_gone_profile")
-    hit = rows["chats"].join(gone, F.col("created_by") == F.col("_gone"), "left").withColumn(
-        "_nulled", F.col("_gone").isNotNull()
-    )
-    chats = hit.withColumn("created_by", F.when(F.col("_nulled"), F.lit(None).cast("bigint")).otherwise(F.col("created_by")))
-    after = {
-        "users": users,
-        "chats": chats.drop("_gone", "_nulled"),
-        "chat_members": members,
-        "messages": messages,
-        "marketplace_items": items,
-        "seller_profiles": profiles,
-        "seller_categories": links,
-    }
-    nulled = {"chats": _scalar(hit, F.count_if("_nulled"))}
-    spark = SparkSession.getActiveSession()
-    parts = []
-    for name in CASCADE_TABLES:
-        parts.append(
-            spark.range(1).select(
-                F.lit(name).alias("table_name"),
-                _scalar(rows[name], F.count(F.lit(1))).cast("bigint").alias("rows_before"),
-                _scalar(after[name], F.count(F.lit(1))).cast("bigint").alias("rows_after"),
-                nulled.get(name, F.lit(0)).cast("bigint").alias("rows_nulled"),
-            )
+    Tables are visited parents first. A row is removed when it is one of the
+    deleted ids or when a ``cascade`` column points at a removed parent; a
+    ``set_null`` column pointing at a removed parent becomes NULL. Returns
+    per-table counts (rows before, after, and rows whose references were set
+    to NULL) for the tables in ``report``, and every table after the delete.
+    Identical repeated rows count once.
+    """
+    present = [t for t in DELETE_ORDER if t in tables]
+    rows = {name: tables[name].distinct() for name in present}
+    removed: dict[str, DataFrame] = {}
+    after: dict[str, DataFrame] = {}
+    nulled: dict[str, Column] = {}
+    for name in present:
+        df = rows[name]
+        gone = F.lit(False)
+        if name == entity:
+            keys = ids.select(F.col("requested_id").alias("_del")).distinct()
+            df = df.join(keys, df.id == keys._del, "left").withColumn("_gone", F.col("_del").isNotNull()).drop("_del")
+            gone = F.col("_gone")
+        hits = []
+        for child, col, parent, action in DELETE_RULES:
+            if child != name or parent not in removed:
+                continue
+            tag = f"_hit_{col}_{parent}"
+            parents = removed[parent].select(F.col("id").alias(tag)).distinct()
+            df = df.join(parents, df[col] == parents[tag], "left").withColumn(tag, F.col(tag).isNotNull())
+            if action == "cascade":
+                gone = gone | F.col(tag)
+            else:
+                hits.append((col, tag))
+        df = df.withColumn("_removed", gone)
+        kept = df.filter(~F.col("_removed"))
+        if hits:
+            any_hit = F.lit(False)
+            for col, tag in hits:
+                kept = kept.withColumn(col, F.when(F.col(tag), F.lit(None).cast("bigint")).otherwise(F.col(col)))
+                any_hit = any_hit | F.col(tag)
+            nulled[name] = _scalar(kept, F.count_if(any_hit))
+        if "id" in tables[name].columns:
+            removed[name] = df.filter(F.col("_removed")).select("id")
+        after[name] = kept.select(*tables[name].columns)
+    spark = next(iter(tables.values())).sparkSession
+    parts = [
+        spark.range(1).select(
+            F.lit(name).alias("table_name"),
+            _scalar(rows[name], F.count(F.lit(1))).cast("bigint").alias("rows_before"),
+            _scalar(after[name], F.count(F.lit(1))).cast("bigint").alias("rows_after"),
+            nulled.get(name, F.lit(0)).cast("bigint").alias("rows_nulled"),
         )
+        for name in (report or present)
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out, after
 
 
+def cascade_delete_users(tables: dict[str, DataFrame], ids: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete users: their memberships, messages, listings (theirs or on removed
+    messages), seller profiles and those profiles' links go; chats they created
+    stay with ``created_by`` NULL."""
+    counts, after = cascade_delete(tables, "users", ids, CASCADE_TABLES)
+    return counts, {name: after[name] for name in CASCADE_TABLES}
+
+
 def _integrity_sql() -> str:
     parts = []
     for t in PRIMARY_KEYS:

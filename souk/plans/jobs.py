@@ -367,6 +367,26 @@ def cascade_delete_users(spark: SparkSession, root: str, ids=None, out: str | No
     return counts
 
 
+# Chats removed when no list is given: the large public group and a few low ids.
+DEFAULT_DELETED_CHATS = [1, 2, 17]
+
+
+def cascade_delete_chats(spark: SparkSession, root: str, ids=None, out: str | None = None) -> DataFrame:
+    """Delete chats with the declared cascade rules (members, messages, listings);
+    write the tables after; return per-table counts."""
+    from souk.operators.integrity import cascade_delete
+    from souk.plans.storage import run_dir
+
+    wanted = nested.id_frame(spark, DEFAULT_DELETED_CHATS if ids is None else ids)
+    counts, after = cascade_delete(
+        _raw_tables(spark, root), "chats", wanted, ["chats", "chat_members", "messages", "marketplace_items"]
+    )
+    folder = out or run_dir(spark, "cascade")
+    for name, df in after.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return counts
+
+
 def clean_users(spark: SparkSession, root: str) -> DataFrame:
     """Sign-up fields cleaned to the account table's limits."""
     from souk.operators.cleaning import clean_signups

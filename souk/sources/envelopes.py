@@ -119,10 +119,12 @@ def decode_records(parsed: DataFrame, tag: str, keep_text: tuple[str, ...] = ())
 def first_arrival(rows: DataFrame) -> DataFrame:
     """One row per id: the one with the smallest ``envelope_id``.
 
-    ``min_by`` is a partial aggregate, so a repeated id is reduced map-side.
+    Records without an id cannot be told apart from their copies and are
+    left out. ``min_by`` is a partial aggregate, so a repeated id is reduced
+    map-side.
     """
     keep = [c for c in rows.columns if c not in ("envelope_id", "id")]
-    first = rows.groupBy("id").agg(F.min_by(F.struct(*keep), F.col("envelope_id")).alias("_first"))
+    first = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min_by(F.struct(*keep), F.col("envelope_id")).alias("_first"))
     return first.select("id", "_first.*")
 
 

@@ -369,3 +369,36 @@ def test_seller_patches_match_replay(spark, scale):
         assert list(actual[pid]["category_ids"]) == [int(c) for c in row["category_ids"]]
         want_at = None if pd.isna(row["updated_at"]) else pd.Timestamp(row["updated_at"]).to_pydatetime()
         assert actual[pid]["updated_at"] == want_at, pid
+
+
+@pytest.mark.parametrize("entity,ids", [("users", [1, 2, 3, 5]), ("chats", [1, 2, 17]), ("messages", [1, 2, 3])])
+def test_cascade_delete_matches_replay(spark, entity, ids):
+    from souk.operators.integrity import cascade_delete
+    from souk.operators.nested import id_frame
+    from souk.plans.jobs import _raw_tables
+
+    root = data_dir("sf0.01")
+    frames = {t: _pd(root, t).drop_duplicates() for t in ["users", "chats", "chat_members", "messages", "marketplace_items", "seller_profiles", "seller_categories"]}
+    gone_users = set(ids) if entity == "users" else set()
+    gone_chats = set(ids) if entity == "chats" else set()
+    msgs = frames["messages"]
+    gone_msgs = set(msgs[msgs.sender_id.isin(gone_users) | msgs.chat_id.isin(gone_chats)].id)
+    if entity == "messages":
+        gone_msgs |= set(ids)
+    items = frames["marketplace_items"]
+    keep_items = items[~(items.seller_id.isin(gone_users) | items.chat_id.isin(gone_chats) | items.message_id.isin(gone_msgs))]
+    profiles = frames["seller_profiles"]
+    gone_profiles = set(profiles[profiles.user_id.isin(gone_users)].id)
+    members = frames["chat_members"]
+    expected_after = {
+        "users": len(frames["users"]) - frames["users"].id.isin(gone_users).sum(),
+        "chats": len(frames["chats"]) - frames["chats"].id.isin(gone_chats).sum(),
+        "chat_members": (~(members.user_id.isin(gone_users) | members.chat_id.isin(gone_chats))).sum(),
+        "messages": (~msgs.id.isin(gone_msgs)).sum(),
+        "marketplace_items": len(keep_items),
+        "seller_profiles": len(profiles) - len(gone_profiles),
+        "seller_categories": (~frames["seller_categories"].seller_profile_id.isin(gone_profiles)).sum(),
+    }
+    counts, _ = cascade_delete(_raw_tables(spark, root), entity, id_frame(spark, ids), list(expected_after))
+    got = {r.table_name: r.rows_after for r in counts.collect()}
+    assert got == {k: int(v) for k, v in expected_after.items()}

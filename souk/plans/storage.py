@@ -29,13 +29,10 @@ def shared_dir(spark: SparkSession) -> str:
     When the session names none (a local run), a fresh local folder is made
     and registered as the checkpoint folder, so later calls agree on it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="souk-"))
         configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="souk-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

@@ -33,7 +33,8 @@ def iso_to_utc(text: Column) -> Column:
 
 
 def weekday_name(weekday: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), weekday + 1)
+    """Three-letter name of a weekday number (0 = Monday); NULL stays NULL."""
+    return F.when(weekday.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), weekday + 1))
 
 
 def time_parts(ts: Column) -> dict[str, Column]:

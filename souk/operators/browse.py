@@ -280,3 +280,29 @@ WITH top AS (SELECT id FROM (SELECT DISTINCT id, created_at FROM chats) ORDER BY
 SELECT DISTINCT m.id, m.chat_id, m.sender_id, m.sent_at, m.content, m.message_type
 FROM messages m WHERE m.is_deleted = false AND m.chat_id IN (SELECT id FROM top)
 """
+
+LIST_CHAT_MESSAGES_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY sent_at DESC NULLS FIRST, id) AS BIGINT) AS position
+  FROM (SELECT DISTINCT * FROM messages WHERE is_deleted = false AND chat_id = 17)
+  WHERE EXISTS (SELECT 1 FROM chats WHERE id = 17)) WHERE position BETWEEN 1 AND 50
+"""
+
+LIST_SELLERS_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id) AS BIGINT) AS position
+  FROM seller_profiles) WHERE position BETWEEN 1 AND 50
+"""
+
+SEARCH_LISTINGS_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id) AS BIGINT) AS position
+  FROM (SELECT DISTINCT * FROM marketplace_items)) WHERE position BETWEEN 1 AND 50
+"""
+
+LISTING_SEARCH_PAGE_INFO_SQL = """
+SELECT CAST(1 AS INTEGER) AS page, CAST(50 AS INTEGER) AS page_size, count(*) > 50 AS has_next,
+       CAST(CASE WHEN count(*) > 50 THEN 2 END AS INTEGER) AS next_page, CAST(NULL AS INTEGER) AS prev_page,
+       CAST(NULL AS BIGINT) AS total, CAST(NULL AS BIGINT) AS total_pages
+FROM (SELECT DISTINCT id FROM marketplace_items)
+"""

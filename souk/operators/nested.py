@@ -150,3 +150,19 @@ SELECT p.id, p.user_id, p.display_name, p.created_at,
        coalesce(ids.category_ids, []) AS category_ids, coalesce(cats.categories, []) AS categories
 FROM seller_profiles p LEFT JOIN ids ON ids.seller_profile_id = p.id LEFT JOIN cats ON cats.seller_profile_id = p.id
 """
+
+LOOKUP_USERS_SQL = """
+WITH wanted AS (SELECT unnest([1, 2, 3, 5, 17, 42, 999999999]) AS requested_id)
+SELECT w.requested_id, u.id IS NOT NULL AS found, u.username, u.email, u.full_name, u.is_active, u.created_at
+FROM wanted w LEFT JOIN (SELECT DISTINCT id, username, email, full_name, is_active, created_at FROM users) u
+  ON u.id = w.requested_id
+"""
+
+LOOKUP_SELLERS_SQL = """
+WITH wanted AS (SELECT unnest([1, 2, 3, 5, 17, 42, 999999999]) AS requested_id),
+ids AS (SELECT seller_profile_id, list(DISTINCT category_id ORDER BY category_id) AS category_ids
+        FROM seller_categories GROUP BY 1)
+SELECT w.requested_id, p.id IS NOT NULL AS found, p.user_id, p.display_name,
+       CASE WHEN p.id IS NOT NULL THEN coalesce(ids.category_ids, []) END AS category_ids
+FROM wanted w LEFT JOIN seller_profiles p ON p.id = w.requested_id LEFT JOIN ids ON ids.seller_profile_id = p.id
+"""

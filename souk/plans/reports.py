@@ -30,3 +30,30 @@ def mart_report(mart: DataFrame, preset: str, k: int | None = None) -> DataFrame
     ordered = mart.orderBy(F.col(column).desc(), F.col(key).asc())
     rows = default_k if k is None else k
     return ordered if rows is None else ordered.limit(rows)
+
+
+# DuckDB statements stating what the dashboard reports return, over the raw tables.
+def _report_sql(mart_sql: str, column: str, key: str, k: int | None) -> str:
+    limit = "" if k is None else f" LIMIT {k}"
+    return f"SELECT * FROM ({mart_sql}) ORDER BY {column} DESC, {key}{limit}"
+
+
+def _sql():
+    from souk.operators import market_marts as mm
+    from souk.operators import message_marts as msg
+
+    return {
+        "report_top_users": _report_sql(msg.USER_STATISTICS_SQL, "total_messages_sent", "user_id", 10),
+        "report_busy_chats": _report_sql(msg.CHAT_STATISTICS_SQL, "total_messages", "chat_id", 10),
+        "report_recent_daily_activity": _report_sql(msg.DAILY_MESSAGE_STATS_SQL, "date", "date", 30),
+        "report_top_categories": _report_sql(mm.CATEGORY_STATISTICS_SQL, "sold_items", "category_id", 20),
+        "report_top_sellers_by_sold": _report_sql(mm.SELLER_STATISTICS_SQL, "sold_items", "seller_id", 20),
+        "report_top_listing_chats": _report_sql(mm.CHAT_MARKETPLACE_STATS_SQL, "total_items", "chat_id", 20),
+        "report_recent_marketplace_days": _report_sql(mm.DAILY_MARKETPLACE_STATS_SQL, "date", "date", 30),
+        "report_seller_category_ranking": _report_sql(mm.SELLER_CATEGORY_STATS_SQL, "sellers_count", "category_id", None),
+        "busy_chats": f"SELECT chat_name, total_messages, unique_senders FROM ({_report_sql(msg.CHAT_STATISTICS_SQL, 'total_messages', 'chat_id', 20)})",
+        "top_users": f"SELECT username, total_messages_sent FROM ({_report_sql(msg.USER_STATISTICS_SQL, 'total_messages_sent', 'user_id', 20)})",
+    }
+
+
+REPORT_SQL = _sql()

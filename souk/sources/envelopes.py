@@ -163,3 +163,36 @@ def envelope_lines(resources: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements stating what the log reader returns, over the raw log table.
+_ACCEPTED_SQL = """
+json_valid(line) AND json_type(line) = 'OBJECT'
+AND json_extract_string(line, '$.resource') IN
+    ('users', 'chats', 'messages', 'chat_messages', 'marketplace_items', 'categories', 'sellers')
+AND json_type(line, '$.data') = 'OBJECT'
+AND (json_extract_string(line, '$.resource') NOT IN ('users', 'chats', 'categories')
+     OR json_type(line, '$.data.id') IN ('UBIGINT', 'BIGINT'))
+"""
+
+READ_ENVELOPES_SQL = f"""
+SELECT envelope_id, json_extract_string(line, '$.resource') AS resource,
+       CASE WHEN json_type(line, '$.data.id') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(line, '$.data.id') AS BIGINT) END AS record_id
+FROM envelopes WHERE {_ACCEPTED_SQL}
+"""
+
+MESSAGE_TIME_PARTS_SQL = f"""
+WITH m AS (
+  SELECT envelope_id, CAST(json_extract(line, '$.data.id') AS BIGINT) AS message_id,
+         json_extract_string(line, '$.data.sent_at') AS sent_at_text
+  FROM envelopes
+  WHERE {_ACCEPTED_SQL} AND json_extract_string(line, '$.resource') = 'messages'
+    AND json_type(line, '$.data.id') IN ('UBIGINT', 'BIGINT')),
+firsts AS (SELECT message_id, first(sent_at_text ORDER BY envelope_id) AS sent_at_text FROM m GROUP BY message_id),
+t AS (SELECT message_id, sent_at_text, CAST(try_cast(sent_at_text AS TIMESTAMPTZ) AS TIMESTAMP) AS sent_at FROM firsts)
+SELECT message_id, sent_at_text, sent_at, CAST(sent_at AS DATE) AS date, CAST(hour(sent_at) AS INTEGER) AS hour,
+       CAST(isodow(sent_at) - 1 AS INTEGER) AS weekday,
+       ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][isodow(sent_at)] AS weekday_name
+FROM t
+"""

@@ -34,3 +34,9 @@ def is_json_object(body: Column) -> Column:
 
 def has_key(body: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(body_keys(body), F.lit(key)), F.lit(False))
+
+
+def url_list_sql(column: str) -> str:
+    """DuckDB expression with the same decoding as ``decode_url_list``."""
+    t = f"trim({column})"
+    return f"CASE WHEN json_valid({t}) AND json_type({t}) = 'ARRAY' THEN json_extract_string({t}, '$[*]') END"

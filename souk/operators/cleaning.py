@@ -8,8 +8,6 @@ names that can collide (see ``dedupe_handles``).
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +63,6 @@ def clean_signups(requests: DataFrame) -> DataFrame:
     )
 
 
-_SUFFIXES = re.compile(r"(_\d+)+$")
 # Names whose roots share this many leading characters are assigned together.
 ROOT_PREFIX = 40
 
@@ -115,3 +112,25 @@ def dedupe_handles(cleaned: DataFrame) -> DataFrame:
         lambda pdf: _assign(pdf[["request_id", "username"]]), "request_id bigint, username string"
     )
     return assigned.select("request_id", "username", F.concat("username", F.lit(HANDLE_EMAIL_DOMAIN)).alias("email"))
+
+
+# DuckDB statement stating what sign-up cleaning returns, over the raw request log.
+CLEAN_USERS_SQL = """
+WITH r AS (
+  SELECT request_id, json_extract_string(body, '$.username') AS username, json_extract_string(body, '$.email') AS email,
+         json_extract_string(body, '$.full_name') AS full_name, json_extract_string(body, '$.phone_number') AS phone,
+         json_extract_string(body, '$.avatar_url') AS avatar_url
+  FROM api_requests
+  WHERE resource = 'users' AND action = 'create' AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT request_id,
+       left(replace(username, ' ', '_'), 50) AS username,
+       CASE WHEN strpos(email, '@') > 0
+            THEN left(email[1:strpos(email, '@') - 1], greatest(1, 99 - length(email[strpos(email, '@') + 1:])))
+                 || '@' || email[strpos(email, '@') + 1:]
+            ELSE left(email, 100) END AS email,
+       left(full_name, 100) AS full_name,
+       nullif(left(CASE WHEN regexp_matches(phone, '^\\s*[+]') THEN '+' ELSE '' END
+                   || regexp_replace(phone, '[^0-9]', '', 'g'), 20), '') AS phone_number,
+       left(avatar_url, 500) AS avatar_url
+FROM r
+"""

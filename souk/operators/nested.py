@@ -166,3 +166,28 @@ SELECT w.requested_id, p.id IS NOT NULL AS found, p.user_id, p.display_name,
        CASE WHEN p.id IS NOT NULL THEN coalesce(ids.category_ids, []) END AS category_ids
 FROM wanted w LEFT JOIN seller_profiles p ON p.id = w.requested_id LEFT JOIN ids ON ids.seller_profile_id = p.id
 """
+
+def _listings_with_seller_sql() -> str:
+    from souk.functions.jsontext import url_list_sql
+
+    return f"""
+SELECT i.id, i.title, i.price, i.status, {url_list_sql('i.image_urls')} AS image_urls,
+       CASE WHEN u.id IS NOT NULL THEN {{'id': u.id, 'username': u.username, 'is_active': u.is_active}} END AS seller
+FROM (SELECT DISTINCT * FROM marketplace_items) i LEFT JOIN (SELECT DISTINCT id, username, is_active FROM users) u
+  ON u.id = i.seller_id
+"""
+
+
+def _normalize_listings_sql() -> str:
+    from souk.functions.jsontext import url_list_sql
+
+    decoded = url_list_sql("image_urls")
+    return f"""
+SELECT id, {decoded} AS image_urls,
+       CASE WHEN len({decoded}) > 0 THEN CAST(to_json({decoded}) AS VARCHAR) END AS image_urls_json
+FROM (SELECT DISTINCT id, image_urls FROM marketplace_items)
+"""
+
+
+LISTINGS_WITH_SELLER_SQL = _listings_with_seller_sql()
+NORMALIZE_LISTINGS_SQL = _normalize_listings_sql()

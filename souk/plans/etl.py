@@ -155,3 +155,32 @@ def mart_row_counts(marts: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _counts_sql() -> str:
+    from souk.operators import market_marts as mm
+    from souk.operators import message_marts as msg
+
+    marts = {
+        "user_statistics": msg.USER_STATISTICS_SQL,
+        "chat_statistics": msg.CHAT_STATISTICS_SQL,
+        "daily_message_stats": msg.DAILY_MESSAGE_STATS_SQL,
+        "message_type_summary": msg.MESSAGE_TYPE_SUMMARY_SQL,
+        "hourly_message_stats": msg.HOURLY_MESSAGE_STATS_SQL,
+        "weekday_message_stats": msg.WEEKDAY_MESSAGE_STATS_SQL,
+        "marketplace_statistics": mm.MARKETPLACE_STATISTICS_SQL,
+        "top_sellers": mm.TOP_SELLERS_SQL,
+        "category_statistics": mm.CATEGORY_STATISTICS_SQL,
+        "seller_statistics": mm.SELLER_STATISTICS_SQL,
+        "chat_marketplace_stats": mm.CHAT_MARKETPLACE_STATS_SQL,
+        "daily_marketplace_stats": mm.DAILY_MARKETPLACE_STATS_SQL,
+        "seller_category_stats": mm.SELLER_CATEGORY_STATS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in marts.items()
+    )
+
+
+# DuckDB statement stating the row count of every mart over the raw tables; a
+# first load into an empty store holds exactly these.
+MART_ROW_COUNTS_SQL = _counts_sql()

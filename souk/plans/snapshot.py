@@ -112,3 +112,18 @@ def read_snapshot(spark: SparkSession, path: str) -> Snapshot:
     """Scans of a snapshot staged earlier by ``stage_snapshot``."""
     return Snapshot(**{name: spark.read.parquet(f"{path.rstrip('/')}/{name}") for name in RESOURCES})
 
+
+
+# DuckDB statements stating the snapshot's per-resource rows, over the raw tables.
+SNAPSHOT_RECORDS_SQL = """
+SELECT 'users' AS resource, id AS record_id FROM (SELECT DISTINCT id FROM users WHERE is_active = true)
+UNION ALL SELECT 'chats', id FROM (SELECT DISTINCT id FROM chats)
+UNION ALL SELECT 'messages', id FROM (SELECT DISTINCT id FROM messages WHERE is_deleted = false)
+UNION ALL SELECT 'marketplace_items', id FROM (SELECT DISTINCT id FROM marketplace_items)
+UNION ALL SELECT 'categories', id FROM (SELECT DISTINCT id FROM marketplace_categories)
+UNION ALL SELECT 'sellers', id FROM (SELECT DISTINCT id FROM seller_profiles)
+"""
+
+EXTRACT_SNAPSHOT_SQL = f"""
+SELECT resource, CAST(count(*) AS BIGINT) AS row_count FROM ({SNAPSHOT_RECORDS_SQL}) GROUP BY resource
+"""

@@ -226,3 +226,21 @@ SELECT u.username, CAST(count(*) AS BIGINT) AS total_messages
 FROM (SELECT DISTINCT * FROM messages) m JOIN (SELECT DISTINCT * FROM users) u ON u.id = m.sender_id
 GROUP BY u.id, u.username ORDER BY total_messages DESC, u.id LIMIT 10
 """
+
+MART_RELOAD_TWO_RUNS_SQL = f"""
+WITH early AS (
+  SELECT u.id AS user_id FROM {ACTIVE_USERS_SQL} u WHERE u.created_at < TIMESTAMP '2024-07-01 00:00:00'),
+early_stats AS (
+  SELECT u.id AS user_id, u.username, CAST(count(m.id) AS BIGINT) AS total_messages_sent,
+         CAST(count(DISTINCT m.chat_id) AS BIGINT) AS chats_participated, max(m.sent_at) AS last_message_date,
+         u.is_active, u.created_at
+  FROM {ACTIVE_USERS_SQL} u
+  LEFT JOIN (SELECT * FROM {LIVE_MESSAGES_SQL} WHERE sent_at < TIMESTAMP '2024-07-01 00:00:00') m ON m.sender_id = u.id
+  WHERE u.created_at < TIMESTAMP '2024-07-01 00:00:00'
+  GROUP BY u.id, u.username, u.is_active, u.created_at),
+late_stats AS ({USER_STATISTICS_SQL})
+SELECT l.*, CAST(CASE WHEN e.user_id IS NOT NULL THEN 1 ELSE 2 END AS INTEGER) AS first_loaded
+FROM late_stats l LEFT JOIN early e ON e.user_id = l.user_id
+UNION ALL
+SELECT s.*, CAST(1 AS INTEGER) FROM early_stats s WHERE s.user_id NOT IN (SELECT user_id FROM late_stats)
+"""

@@ -196,3 +196,55 @@ SELECT message_id, sent_at_text, sent_at, CAST(sent_at AS DATE) AS date, CAST(ho
        ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][isodow(sent_at)] AS weekday_name
 FROM t
 """
+
+
+def _field_sql(name: str, kind: str) -> str:
+    """DuckDB expression of one ``data`` field typed the way ``decode_records`` types it."""
+    path = f"'$.data.{name}'"
+    if kind == "bigint":
+        return f"CASE WHEN json_type(line, {path}) IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(line, {path}) AS BIGINT) END"
+    if kind == "boolean":
+        return f"CASE WHEN json_type(line, {path}) = 'BOOLEAN' THEN CAST(json_extract(line, {path}) AS BOOLEAN) END"
+    if name in TIME_FIELDS:
+        return f"CAST(try_cast(json_extract_string(line, {path}) AS TIMESTAMPTZ) AS TIMESTAMP)"
+    if name in MONEY_FIELDS:
+        return f"try_cast(round(try_cast(json_extract_string(line, {path}) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))"
+    return f"json_extract_string(line, {path})"
+
+
+def records_sql(tag: str, names: list[str]) -> str:
+    """DuckDB statement of ``records``: typed fields of a tag, first arrival of each id."""
+    kinds = dict(f.split(" ", 1) for f in RECORD_DDL[tag].split(", "))
+    fields = ", ".join(f"{_field_sql(n, kinds[n])} AS {n}" for n in names)
+    firsts = ", ".join(f"first({n} ORDER BY envelope_id) AS {n}" for n in names if n != "id")
+    return f"""
+SELECT id, {firsts} FROM (
+  SELECT envelope_id, {fields} FROM envelopes
+  WHERE {_ACCEPTED_SQL} AND json_extract_string(line, '$.resource') = '{tag}')
+WHERE id IS NOT NULL GROUP BY id
+"""
+
+
+ENVELOPE_USER_STATISTICS_SQL = f"""
+WITH u AS ({records_sql("users", ["id", "username", "is_active", "created_at"])}),
+m AS ({records_sql("messages", ["id", "sender_id", "chat_id", "sent_at", "is_deleted"])})
+SELECT u.id AS user_id, u.username, CAST(count(m.id) AS BIGINT) AS total_messages_sent,
+       CAST(count(DISTINCT m.chat_id) AS BIGINT) AS chats_participated, max(m.sent_at) AS last_message_date,
+       u.is_active, u.created_at
+FROM u LEFT JOIN (SELECT * FROM m WHERE is_deleted = false) m ON m.sender_id = u.id
+WHERE u.is_active = true
+GROUP BY u.id, u.username, u.is_active, u.created_at
+"""
+
+ENVELOPE_MARKETPLACE_STATISTICS_SQL = f"""
+WITH i AS ({records_sql("marketplace_items", ["id", "price", "status"])})
+SELECT CAST(count(*) AS BIGINT) AS total_items,
+       CAST(count(*) FILTER (WHERE status = 'active') AS BIGINT) AS active_items,
+       CAST(count(*) FILTER (WHERE status = 'sold') AS BIGINT) AS sold_items,
+       CAST(count(*) FILTER (WHERE status = 'cancelled') AS BIGINT) AS cancelled_items,
+       CAST(coalesce(sum(price) FILTER (WHERE status = 'sold'), 0) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(CAST(CASE WHEN count(price) = 0 THEN 0 ELSE
+            ((2 * sum(CAST(price * 100 AS HUGEINT)) + count(price)) // (2 * count(price))) END AS DECIMAL(18,0)) / 100
+            AS DECIMAL(10,2)) AS average_price
+FROM i
+"""

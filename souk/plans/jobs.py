@@ -363,7 +363,7 @@ def cascade_delete_users(spark: SparkSession, root: str, ids=None, out: str | No
     counts, after = cascade(_raw_tables(spark, root), wanted)
     folder = out or run_dir(spark, "cascade")
     for name, df in after.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     return counts
 
 
@@ -383,7 +383,7 @@ def cascade_delete_chats(spark: SparkSession, root: str, ids=None, out: str | No
     )
     folder = out or run_dir(spark, "cascade")
     for name, df in after.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     return counts
 
 

@@ -87,7 +87,7 @@ def stage_snapshot(snapshot: Snapshot, path: str, parallel: int = 1) -> Snapshot
     def write(item):
         name, df = item
         target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         return name, df.sparkSession.read.parquet(target)
 
     items = list(snapshot.resources().items())

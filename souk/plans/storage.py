@@ -125,9 +125,13 @@ class Store:
         return any(r == run_id for _, _, r, _ in self._entries())
 
     def stage(self, table: str, df: DataFrame) -> str:
-        """Write this run's version of a table; it stays invisible until committed."""
-        path = f"{self.root}/{table}/{self.run_id}"
-        df.write.mode("overwrite").parquet(path)
+        """Write this run's version of a table into a new folder; it stays invisible until committed.
+
+        Every attempt writes a folder of its own, so a retried run never
+        replaces files; an attempt that is not committed is never read.
+        """
+        path = f"{self.root}/{table}/{self.run_id}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def commit(self, staged: dict[str, str], at: datetime | str) -> None:

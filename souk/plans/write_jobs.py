@@ -20,12 +20,11 @@ from souk.sources.tables import Tables
 def persist(spark: SparkSession, result: wr.WriteResult, purpose: str, out: str | None = None) -> str:
     """Write a result's tables and rejected requests; return the folder."""
     folder = out or run_dir(spark, purpose)
-    result.outcome.write.mode("overwrite").parquet(f"{folder}/outcome")
+    result.outcome.write.mode("errorifexists").parquet(f"{folder}/outcome")
     for name, df in result.tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/tables/{name}")
-    spark.read.parquet(f"{folder}/outcome").filter("NOT accepted").select("request_id", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/rejected")
+        df.write.mode("errorifexists").parquet(f"{folder}/tables/{name}")
+    rejected = spark.read.parquet(f"{folder}/outcome").filter("NOT accepted").select("request_id", "reason")
+    rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
     return folder
 
 

@@ -101,40 +101,48 @@ def marketplace_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per category used by listings: counts by status and mean price (unknown ids keep a NULL name)."""
     s = _snap(spark, root)
     return mm.category_statistics(s.marketplace_items, s.categories)
 
 
 def seller_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: listings by status, mean price, listed and sold value; inactive or unknown sellers are named ``User <id>``."""
     s = _snap(spark, root)
     return mm.seller_statistics(s.marketplace_items, s.users)
 
 
 def chat_marketplace_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per chat with listings: listing counts in total, active and sold."""
     s = _snap(spark, root)
     return mm.chat_marketplace_stats(s.marketplace_items, s.chats)
 
 
 def daily_marketplace_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC date: listings created, listings sold and the mean price of that day's new listings."""
     return mm.daily_marketplace_stats(_snap(spark, root).marketplace_items)
 
 
 def seller_category_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: how many seller profiles are linked to it."""
     s = _snap(spark, root)
     return mm.seller_category_stats(s.sellers, s.categories)
 
 
 def top_sellers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k sellers with the most sold listings and their revenue (the stored top_sellers mart)."""
     s = _snap(spark, root)
     return mm.top_sellers(s.marketplace_items, s.users, k)
 
 
 def top_sellers_by_listings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k sellers with the most listings of any status, reported as ``items_sold``."""
     s = _snap(spark, root)
     return mm.top_sellers_by_listings(s.marketplace_items, s.users, k)
 
 
 def top_sellers_live(spark: SparkSession, root: str, chat_id: int | None = None, k: int = 10) -> DataFrame:
+    """The k known users with the most sold listings, optionally within one chat."""
     t = Tables(spark, root)
     return mm.top_sellers_live(t.items, t.users, chat_id, k)
 
@@ -165,11 +173,13 @@ def report_seller_category_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller profile: linked category count beside the listing totals of its user."""
     t = Tables(spark, root)
     return mm.seller_overview(t.seller_profiles, t.seller_categories, t.items)
 
 
 def chat_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per chat: message activity and listing activity side by side."""
     t = Tables(spark, root)
     return mm.chat_overview(t.chats, t.live_messages, t.items)
 
@@ -177,6 +187,7 @@ def chat_overview(spark: SparkSession, root: str) -> DataFrame:
 def marketplace_summary(
     spark: SparkSession, root: str, chat_id: int | None = None, seller_id: int | None = None
 ) -> DataFrame:
+    """Listing counts (total, active, sold) under optional chat and seller filters; 0 is a real id."""
     return mm.marketplace_summary(Tables(spark, root).items, chat_id, seller_id)
 
 
@@ -184,16 +195,19 @@ def marketplace_summary(
 
 
 def platform_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Platform totals: users, active users, chats and live messages."""
     t = Tables(spark, root)
     return totals.platform_stats(t.users, t.chats, t.messages)
 
 
 def dataset_census(spark: SparkSession, root: str) -> DataFrame:
+    """Nine control counts over users, chats, messages and listings, for checking a load."""
     t = Tables(spark, root)
     return totals.dataset_census(t.users, t.chats, t.messages, t.items)
 
 
 def table_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Unfiltered record counts of users, chats and messages."""
     t = Tables(spark, root)
     return totals.table_totals(t.users, t.chats, t.messages)
 
@@ -202,53 +216,63 @@ def table_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_users(spark: SparkSession, root: str, page: int = 1, page_size: int = 50) -> DataFrame:
+    """One page of active users, newest first."""
     return browse.list_users(Tables(spark, root).users, page, page_size)
 
 
 def list_chats(
     spark: SparkSession, root: str, chat_type: str | None = None, page: int = 1, page_size: int = 50
 ) -> DataFrame:
+    """One page of chats, optionally of one exact type, newest first."""
     return browse.list_chats(Tables(spark, root).chats, chat_type, page, page_size)
 
 
 def list_messages(spark: SparkSession, root: str, page: int = 1, page_size: int = 50) -> DataFrame:
+    """One page of live messages across all chats, newest first."""
     return browse.list_messages(Tables(spark, root).messages, page, page_size)
 
 
 def list_chat_messages(
     spark: SparkSession, root: str, chat_id: int = 17, page: int = 1, page_size: int = 50
 ) -> DataFrame:
+    """One page of the live messages of one existing chat, newest first."""
     t = Tables(spark, root)
     return browse.list_chat_messages(t.messages, t.chats, chat_id, page, page_size)
 
 
 def search_listings(spark: SparkSession, root: str, page: int = 1, page_size: int = 50, **filters) -> DataFrame:
+    """One page of listings matching the given filters (chat, seller, status, category, price range, text), newest first."""
     return browse.search_listings(Tables(spark, root).items, page, page_size, **filters)
 
 
 def listing_search_page_info(
     spark: SparkSession, root: str, page: int = 1, page_size: int = 50, include_total: bool = False, **filters
 ) -> DataFrame:
+    """Paging metadata of a listing search: next and previous pages and, on request, totals."""
     return browse.listing_search_page_info(Tables(spark, root).items, page, page_size, include_total, **filters)
 
 
 def list_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every category by name (code-point order), with its position."""
     return browse.list_categories(Tables(spark, root).categories)
 
 
 def list_sellers(
     spark: SparkSession, root: str, category_id: int | None = None, page: int = 1, page_size: int = 50
 ) -> DataFrame:
+    """One page of seller profiles, optionally those linked to one category, newest first."""
     t = Tables(spark, root)
     return browse.list_sellers(t.seller_profiles, t.seller_categories, category_id, page, page_size)
 
 
 def recent_chat_messages(spark: SparkSession, root: str, max_chats: int = 500) -> DataFrame:
+    """Live messages of the ``max_chats`` most recently created chats."""
     t = Tables(spark, root)
     return browse.recent_chat_messages(t.chats, t.messages, max_chats)
 
 
 def listing_candidates(spark: SparkSession, root: str, n: int = 100, seed: int = 42) -> DataFrame:
+    """A repeatable uniform sample of n live text messages in group chats."""
     t = Tables(spark, root)
     return browse.listing_candidates(t.messages, t.chats, n, seed)
 
@@ -257,21 +281,25 @@ def listing_candidates(spark: SparkSession, root: str, n: int = 100, seed: int =
 
 
 def chats_with_members(spark: SparkSession, root: str) -> DataFrame:
+    """Each chat with its known member users nested."""
     t = Tables(spark, root)
     return nested.chats_with_members(t.chats, t.chat_members, t.users)
 
 
 def messages_with_sender(spark: SparkSession, root: str) -> DataFrame:
+    """Each message of a known sender with that user nested, deleted messages included."""
     t = Tables(spark, root)
     return nested.messages_with_sender(t.messages, t.users)
 
 
 def listings_with_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing with decoded image URLs and its seller nested."""
     t = Tables(spark, root)
     return nested.listings_with_seller(t.items, t.users)
 
 
 def sellers_with_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller profile with its linked category ids and category records nested."""
     t = Tables(spark, root)
     return nested.sellers_with_categories(t.seller_profiles, t.seller_categories, t.categories)
 
@@ -282,12 +310,14 @@ DEFAULT_LOOKUP_IDS = [1, 2, 3, 5, 17, 42, 999_999_999]
 
 
 def lookup_users(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    """Many users looked up by id at once (inactive ones included), with a ``found`` flag."""
     t = Tables(spark, root)
     wanted = nested.id_frame(spark, DEFAULT_LOOKUP_IDS if ids is None else ids)
     return nested.lookup_users(t.users, wanted)
 
 
 def lookup_sellers(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    """Many seller profiles looked up by id at once, with their category ids and a ``found`` flag."""
     t = Tables(spark, root)
     wanted = nested.id_frame(spark, DEFAULT_LOOKUP_IDS if ids is None else ids)
     return nested.lookup_sellers(t.seller_profiles, t.seller_categories, wanted)

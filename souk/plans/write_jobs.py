@@ -44,56 +44,66 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply sign-ups: usernames and emails must be free in the table and among earlier accepted requests."""
     t = Tables(spark, root)
     return _outcome(spark, wr.apply_user_signups(t.users, t.requests), "ingest-users", out)
 
 
 def ingest_chats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply chat creations: members must exist and not repeat; writes chats and membership rows."""
     t = Tables(spark, root)
     return _outcome(spark, wr.apply_chat_creations(t.chats, t.users, t.requests), "ingest-chats", out)
 
 
 def ingest_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply message posts: the chat must exist, then the sender; assigns ids and times."""
     t = Tables(spark, root)
     return _outcome(spark, wr.apply_message_posts(t.messages, t.chats, t.users, t.requests), "ingest-messages", out)
 
 
 def convert_to_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply conversions of group-chat messages into listings, once per message."""
     t = Tables(spark, root)
     result = wr.apply_listing_conversions(t.items, t.messages, t.chats, t.requests)
     return _outcome(spark, result, "convert-listings", out)
 
 
 def patch_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply partial listing updates in order; returns every changed listing's final state."""
     t = Tables(spark, root)
     result = wr.apply_listing_patches(t.items, t.requests)
     return _table(spark, result, "patch-listings", out, "marketplace_items")
 
 
 def ingest_categories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply category creations: names must be new, compared exactly."""
     t = Tables(spark, root)
     return _outcome(spark, wr.apply_category_creations(t.categories, t.requests), "ingest-categories", out)
 
 
 def patch_categories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply partial category updates in order, keeping names unique; returns every category."""
     t = Tables(spark, root)
     result = wr.apply_category_patches(t.categories, t.requests)
     return _table(spark, result, "patch-categories", out, "marketplace_categories")
 
 
 def delete_categories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply category deletions: unknown or used categories are refused; links of the rest go."""
     t = Tables(spark, root)
     result = wr.apply_category_deletions(t.categories, t.items, t.seller_categories, t.requests)
     return _outcome(spark, result, "delete-categories", out)
 
 
 def ingest_seller_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply seller sign-ups: one profile per existing user, linked to the known categories."""
     t = Tables(spark, root)
     result = wr.apply_seller_signups(t.seller_profiles, t.seller_categories, t.users, t.categories, t.requests)
     return _outcome(spark, result, "ingest-sellers", out)
 
 
 def patch_seller_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply partial profile updates, including replacing category links; returns every changed profile."""
     t = Tables(spark, root)
     result = wr.apply_seller_patches(t.seller_profiles, t.seller_categories, t.categories, t.requests)
     return _table(spark, result, "patch-sellers", out, "seller_profiles")

@@ -26,6 +26,7 @@ DIMENSIONS = {
 
 
 def dimensions(spark: SparkSession, tables_root: str, name: str) -> dict[str, DataFrame]:
+    """The dimension tables a running mart joins (active users, chats), one row per id."""
     t = Tables(spark, tables_root)
     dims = {}
     for d in DIMENSIONS[name]:

@@ -91,67 +91,88 @@ def constraint_names() -> list[str]:
     return names
 
 
+_FACT = "kind string, constraint_name string, _id bigint, _value string, _ref_table string, _ref bigint, _row struct<h1:bigint,h2:int>"
+
+
+def _facts(table: str, df: DataFrame) -> DataFrame:
+    """One narrow row per (row, constraint of this table) from a single scan.
+
+    ``kind`` is pk, not_null, unique or fk; rows that cannot violate a
+    constraint (a filled NOT NULL column, a NULL reference) emit nothing.
+    """
+    row = row_digest(df)
+    none_id = F.lit(None).cast("bigint")
+    none_text = F.lit(None).cast("string")
+    none_row = F.lit(None).cast("struct<h1:bigint,h2:int>")
+
+    def fact(kind, name, _id=none_id, value=none_text, ref_table=none_text, ref=none_id, digest=row):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            F.lit(name).alias("constraint_name"),
+            _id.alias("_id"),
+            value.alias("_value"),
+            ref_table.alias("_ref_table"),
+            ref.alias("_ref"),
+            digest.alias("_row"),
+        )
+
+    items = []
+    if table in PRIMARY_KEYS:
+        items.append(fact("pk", f"{table}.id.pk", _id=F.col("id")))
+    for t, c in NOT_NULL_COLUMNS:
+        if t == table:
+            items.append(F.when(F.col(c).isNull(), fact("not_null", f"{t}.{c}.not_null")))
+    for t, c in UNIQUE_COLUMNS:
+        if t == table:
+            items.append(
+                F.when(
+                    F.col(c).isNotNull(),
+                    fact("unique", f"{t}.{c}.unique", _id=F.col("id"), value=F.col(c).cast("string"), digest=none_row),
+                )
+            )
+    for t, c, ref in FOREIGN_KEYS:
+        if t == table:
+            items.append(
+                F.when(F.col(c).isNotNull(), fact("fk", f"{t}.{c}.fk", ref_table=F.lit(ref), ref=F.col(c).cast("bigint")))
+            )
+    if not items:
+        return df.sparkSession.createDataFrame([], _FACT)
+    return df.select(F.inline(F.array_compact(F.array(*items))))
+
+
 def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per constraint with its violation count.
 
-    ``tables`` maps table names to their raw rows. Identical copies count
-    once: each distinct row is represented by a digest of all its columns,
-    so only narrow tuples are shuffled. Each kind of constraint is one
-    grouped plan over a union of all tables, keyed by constraint name.
+    ``tables`` maps table names to their raw rows. Each table is scanned
+    once, emitting one narrow row per constraint a row is subject to; a row
+    is represented by a digest of all its columns, so identical copies
+    collapse in one shared ``distinct`` and whole rows are never shuffled.
     """
     spark = next(iter(tables.values())).sparkSession
-    digest = {t: row_digest(df) for t, df in tables.items()}
+    from souk.plans.storage import shared_dir
 
-    pk_rows = _union(
-        [
-            tables[t].select(F.lit(f"{t}.id.pk").alias("constraint_name"), F.col("id").alias("_id"), digest[t].alias("_row"))
-            for t in PRIMARY_KEYS
-        ]
-    ).distinct()
-    per_id = pk_rows.groupBy("constraint_name", "_id").agg(F.count(F.lit(1)).alias("_variants"))
+    shared_dir(spark)
+    # The four checks read the same distinct facts; a reliable checkpoint
+    # computes them once instead of once per check.
+    facts = _union([_facts(t, df) for t, df in tables.items()]).distinct().checkpoint()
+
+    per_id = facts.filter("kind = 'pk'").groupBy("constraint_name", "_id").agg(F.count(F.lit(1)).alias("_variants"))
     pk = per_id.groupBy("constraint_name").agg(
         (
             F.count_if(F.col("_id").isNotNull() & (F.col("_variants") > 1))
             + F.coalesce(F.sum(F.when(F.col("_id").isNull(), F.col("_variants"))), F.lit(0))
         ).alias("violations")
     )
-
-    null_rows = _union(
-        [
-            tables[t].filter(F.col(c).isNull()).select(F.lit(f"{t}.{c}.not_null").alias("constraint_name"), digest[t].alias("_row"))
-            for t, c in NOT_NULL_COLUMNS
-        ]
-    ).distinct()
-    not_null = null_rows.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("violations"))
-
-    holders = _union(
-        [
-            tables[t].filter(F.col(c).isNotNull()).select(
-                F.lit(f"{t}.{c}.unique").alias("constraint_name"), F.col(c).cast("string").alias("_value"), F.col("id").alias("_id")
-            )
-            for t, c in UNIQUE_COLUMNS
-        ]
+    not_null = facts.filter("kind = 'not_null'").groupBy("constraint_name").agg(F.count(F.lit(1)).alias("violations"))
+    per_value = facts.filter("kind = 'unique'").groupBy("constraint_name", "_value").agg(
+        F.count_distinct("_id").alias("_ids")
     )
-    per_value = holders.groupBy("constraint_name", "_value").agg(F.count_distinct("_id").alias("_ids"))
     unique = per_value.groupBy("constraint_name").agg(F.count_if(F.col("_ids") >= 2).alias("violations"))
-
-    refs = _union(
-        [
-            tables[t].filter(F.col(c).isNotNull()).select(
-                F.lit(f"{t}.{c}.fk").alias("constraint_name"), F.col(c).alias("_ref"), digest[t].alias("_row")
-            )
-            for t, c, _ in FOREIGN_KEYS
-        ]
-    ).distinct()
+    parents = sorted({ref for _, _, ref in FOREIGN_KEYS})
     targets = _union(
-        [
-            tables[ref].filter(F.col("id").isNotNull()).select(
-                F.lit(f"{t}.{c}.fk").alias("constraint_name"), F.col("id").alias("_ref")
-            )
-            for t, c, ref in FOREIGN_KEYS
-        ]
+        [tables[p].filter(F.col("id").isNotNull()).select(F.lit(p).alias("_ref_table"), F.col("id").alias("_ref")) for p in parents]
     ).distinct()
-    orphans = refs.join(targets, ["constraint_name", "_ref"], "left_anti")
+    orphans = facts.filter("kind = 'fk'").join(targets, ["_ref_table", "_ref"], "left_anti")
     fk = orphans.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("violations"))
 
     counts = _union([pk, not_null, unique, fk])

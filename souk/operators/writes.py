@@ -85,7 +85,7 @@ def first_wins(pending: DataFrame, keys: list[str], reasons: dict[str, str]) ->
             rest = rest.join(taken, rest[k] == taken[f"_taken_{k}"], "left")
             hit = F.col(f"_taken_{k}").isNotNull()
             reason = F.when(hit, F.lit(reasons[k])) if reason is None else reason.when(hit, F.lit(reasons[k]))
-        rest = rest.withColumn("reason", reason).drop(*[f"_taken_{k}" for k in keys]).checkpoint()
+        rest = rest.withColumn("reason", reason).drop(*[f"_taken_{k}" for k in keys])
         winners.append(won)
         losers.append(rest.filter(F.col("reason").isNotNull()))
         todo = rest.filter(F.col("reason").isNull()).drop("reason").checkpoint()

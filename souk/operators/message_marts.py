@@ -136,12 +136,18 @@ def most_active_users(users: DataFrame, messages: DataFrame, k: int = 10) -> Dat
     return named.orderBy(F.desc("total_messages"), F.asc("id")).limit(k).select("username", "total_messages")
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketches; a 5% bound
-# then holds with a wide margin.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches as log2 of their buckets: 2^14 buckets give
+# a relative standard error of about 0.8%, so a 5% bound holds at about six
+# standard errors; small counts are kept exactly.
+SKETCH_LG_K = 14
 
 
-def approx_daily_active_users(messages: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = SKETCH_LG_K):
+    """Aggregate: estimated distinct count of a column from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_daily_active_users(messages: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per UTC date: exact live message count and sketched distinct senders and chats.
 
     The sketches merge map-side, so a hot day or chat never needs its
@@ -152,17 +158,17 @@ def approx_daily_active_users(messages: DataFrame, rsd: float = APPROX_RSD) -> D
         .groupBy(F.to_date("sent_at").alias("date"))
         .agg(
             F.count(F.lit(1)).alias("total_messages"),
-            F.approx_count_distinct("sender_id", rsd).cast("double").alias("approx_unique_users"),
-            F.approx_count_distinct("chat_id", rsd).cast("double").alias("approx_unique_chats"),
+            approx_distinct("sender_id", lg_k).alias("approx_unique_users"),
+            approx_distinct("chat_id", lg_k).alias("approx_unique_chats"),
         )
     )
 
 
-def approx_chat_unique_senders(messages: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_chat_unique_senders(messages: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per chat id among live messages: exact message count and sketched distinct senders."""
     return messages.groupBy("chat_id").agg(
         F.count(F.lit(1)).alias("total_messages"),
-        F.approx_count_distinct("sender_id", rsd).cast("double").alias("approx_unique_senders"),
+        approx_distinct("sender_id", lg_k).alias("approx_unique_senders"),
     )
 
 

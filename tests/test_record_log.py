@@ -75,3 +75,27 @@ def test_export_round_trip(spark):
         + [("sellers", i) for i in (1, 2, 3)]
     )
     assert got == expected
+
+
+def test_export_values_round_trip(spark):
+    """Every exported record parses back to the same typed values."""
+    from souk.plans.snapshot import take_snapshot
+    from souk.sources.tables import Tables
+    from tests.compare import canon
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.01")
+    target = tempfile.mkdtemp(prefix="souk-log-") + "/log"
+    export_envelopes(spark, root, target)
+    lines = spark.read.text(target).select(F.monotonically_increasing_id().alias("envelope_id"), F.col("value").alias("line"))
+    parsed = env.parse_envelopes(lines)
+    snap = take_snapshot(Tables(spark, root))
+    for tag, original in [("messages", snap.messages), ("marketplace_items", snap.marketplace_items), ("users", snap.users)]:
+        back = env.records(parsed, tag)
+        cols = [c for c in original.columns if c in back.columns]
+        want = original.select(*cols)
+        if "image_urls" in cols:
+            want = want.withColumn("image_urls", F.when(F.trim("image_urls").startswith("["), F.from_json(F.trim("image_urls"), "array<string>")))
+        got = sorted((tuple(canon(v) for v in r) for r in back.select(*cols).collect()), key=repr)
+        expected = sorted((tuple(canon(v) for v in r) for r in want.select(*cols).collect()), key=repr)
+        assert got == expected, tag

@@ -85,3 +85,16 @@ def test_waves_and_restart_equal_batch(spark, name):
     expected = _batch(spark, name, wave1 + wave2, root)
     _same(result, expected)
     _same(again, expected)
+
+
+def test_raw_ndjson_files(spark):
+    """The running marts also read raw NDJSON files as they land."""
+    root = fixture.write(spark, tempfile.mkdtemp(prefix="souk-fixture-"))
+    work = tempfile.mkdtemp(prefix="souk-stream-")
+    landing = os.path.join(work, "landing")
+    wave1, wave2 = _lines(300, 10, 4), _lines(305, 10, 2)
+    spark.createDataFrame([(line,) for line in wave1], "value string").coalesce(1).write.text(os.path.join(landing, "a"))
+    running_mart(spark, "message_type_summary", os.path.join(landing, "*"), root, work=os.path.join(work, "mart"), fmt="text")
+    spark.createDataFrame([(line,) for line in wave2], "value string").coalesce(1).write.text(os.path.join(landing, "b"))
+    result = running_mart(spark, "message_type_summary", os.path.join(landing, "*"), root, work=os.path.join(work, "mart"), fmt="text")
+    _same(result, _batch(spark, "message_type_summary", wave1 + wave2, root))

@@ -65,8 +65,14 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def load_marts(store: Store, marts: dict[str, DataFrame], as_of: datetime | str) -> dict[str, str]:
-    """Stage every mart: upsert by key, or append for the snapshot log."""
+def load_marts(store: Store, marts: dict[str, DataFrame], as_of: datetime | str, mode: str = "upsert") -> dict[str, str]:
+    """Stage every mart: upsert by key (or replace the stored rows), append for the snapshot log.
+
+    ``upsert`` never deletes, so a ranking mart keeps keys from earlier runs;
+    ``replace`` stores exactly this run's rows.
+    """
+    if mode not in ("upsert", "replace"):
+        raise ValueError("mode must be upsert or replace")
     missing = [m for m in MART_ORDER if m not in marts]
     if missing:
         raise GateFailed(f"missing marts: {missing}")
@@ -74,7 +80,11 @@ def load_marts(store: Store, marts: dict[str, DataFrame], as_of: datetime | str)
     def load(name: str) -> str:
         df = conform(name, marts[name])
         keys = MART_KEYS[name]
-        return store.append(name, df, as_of) if keys is None else store.upsert(name, df, keys, as_of)
+        if keys is None:
+            return store.append(name, df, as_of)
+        if mode == "replace":
+            return store.stage(name, df.withColumn("updated_at", ntz(as_of)))
+        return store.upsert(name, df, keys, as_of)
 
     store.refresh()
     # The thirteen writes are independent Spark jobs; submitting them together
@@ -98,7 +108,11 @@ def stored_counts(store: Store, tables: list[str]) -> DataFrame:
 
 
 def run_etl(
-    spark: SparkSession, root: str, store_root: str | None = None, as_of: datetime | str | None = None
+    spark: SparkSession,
+    root: str,
+    store_root: str | None = None,
+    as_of: datetime | str | None = None,
+    mode: str = "upsert",
 ) -> DataFrame:
     """Run the whole ETL over the tables under ``root`` into the store at ``store_root``."""
     started = _now()
@@ -110,7 +124,7 @@ def run_etl(
     if sum(sizes.values()) == 0:
         raise GateFailed("empty snapshot")
     marts = build_marts(snapshot)
-    staged = load_marts(store, marts, as_of)
+    staged = load_marts(store, marts, as_of, mode)
     if spark.read.parquet(staged["user_statistics"]).limit(1).count() == 0:
         raise GateFailed("empty user_statistics")
     store.commit(staged, as_of)

@@ -48,3 +48,15 @@ def test_empty_snapshot_fails_before_publishing(spark):
     with pytest.raises(GateFailed):
         run_etl(spark, folder, store)
     assert Store(spark, store).read("user_statistics") is None
+
+
+def test_replace_mode_drops_stale_keys(spark):
+    root = data_dir("sf0.01")
+    store = tempfile.mkdtemp(prefix="souk-store-")
+    fixture_root = fixture.write(spark, tempfile.mkdtemp(prefix="souk-fixture-"))
+    run_etl(spark, root, store, "2025-01-01 00:00:00")
+    kept = {r.table_name: r.row_count for r in run_etl(spark, fixture_root, store, "2025-01-02 00:00:00").collect()}
+    replaced = {r.table_name: r.row_count for r in run_etl(spark, fixture_root, store, "2025-01-03 00:00:00", "replace").collect()}
+    assert kept["user_statistics"] > 2
+    assert replaced["user_statistics"] == 2 and replaced["top_sellers"] == 2
+    assert replaced["marketplace_statistics"] == 3

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk.operators.browse import rank_rows
 from souk.operators.requests import field, of_kind
 
 USERNAME_MAX = 50
@@ -102,15 +103,60 @@ def dedupe_handles(cleaned: DataFrame) -> DataFrame:
 
     A request keeps its cleaned username unless an earlier request took it or
     it is NULL or empty; then it takes ``base_k`` for the smallest free k,
-    with the base cut so that the result fits in 50 characters. Names can only
-    collide within a root group (the name without ``_<digits>`` tails), so
-    groups are assigned independently and in parallel. The email is derived
-    from the username.
+    with the base cut so that the result fits in 50 characters. The email is
+    derived from the username.
+
+    Most bases are independent: when no requested name equals one of
+    ``base_1 .. base_n`` (n = the base's repeats) and no cut is needed, the
+    j-th repeat simply takes ``base_j``, numbered by a distributed ranking,
+    however many repeats there are. Only name roots where a generated name
+    can meet a requested one are replayed in request order, one root group
+    per task (``applyInPandas``).
     """
-    keyed = cleaned.select("request_id", "username", name_root(F.col("username")).alias("_root"))
-    assigned = keyed.groupBy("_root").applyInPandas(
+    base = F.coalesce(F.col("username"), F.lit(""))
+    rows = cleaned.select("request_id", "username", base.alias("_base"))
+    firsts = rows.filter(F.col("_base") != "").groupBy("_base").agg(F.min("request_id").alias("_first"))
+    marked = rows.join(firsts, "_base", "left").withColumn(
+        "_repeat", (F.col("_base") == "") | (F.col("request_id") != F.col("_first"))
+    )
+    repeats = marked.groupBy("_base").agg(F.count_if("_repeat").alias("_n"))
+    # Requested names of the form prefix_k, split at their last "_digits".
+    literal = rows.filter(F.col("_base").rlike(r"_[0-9]+$")).select(
+        F.regexp_extract("_base", r"^(.*)_([0-9]+)$", 1).alias("_prefix"),
+        F.regexp_extract("_base", r"^(.*)_([0-9]+)$", 2).try_cast("decimal(38,0)").alias("_k"),
+    )
+    clashing = repeats.join(
+        literal, (repeats._base == literal._prefix) & (literal._k >= 1) & (literal._k <= repeats._n), "left_semi"
+    ).select("_base")
+    needs_cut = repeats.filter(
+        (F.col("_n") > 0) & (F.char_length("_base") + F.char_length(F.col("_n").cast("string")) + 1 > USERNAME_MAX)
+    ).select("_base")
+    # A base that is itself prefix_k can lose its name to prefix's repeats.
+    stealable = rows.select("_base").join(
+        literal.join(repeats, (literal._prefix == repeats._base) & (literal._k <= repeats._n), "left_semi")
+        .select(F.concat("_prefix", F.lit("_"), F.col("_k").cast("string")).alias("_base")),
+        "_base",
+        "left_semi",
+    )
+    hard_roots = (
+        clashing.unionByName(needs_cut).unionByName(stealable).select(name_root(F.col("_base")).alias("_root")).distinct()
+    )
+    keyed = marked.withColumn("_root", name_root(F.col("username")))
+    hard = keyed.join(hard_roots, "_root", "left_semi")
+    easy = keyed.join(hard_roots, "_root", "left_anti")
+
+    kept = easy.filter(~F.col("_repeat")).select("request_id", F.col("_base").alias("username"))
+    gens = easy.filter("_repeat").select("request_id", "_base")
+    ranked = rank_rows(gens, [F.col("_base").asc(), F.col("request_id").asc()])
+    starts = ranked.groupBy("_base").agg(F.min("position").alias("_start"))
+    numbered = ranked.join(starts, "_base").select(
+        "request_id",
+        F.concat("_base", F.lit("_"), (F.col("position") - F.col("_start") + 1).cast("string")).alias("username"),
+    )
+    replayed = hard.select("request_id", "username", "_root").groupBy("_root").applyInPandas(
         lambda pdf: _assign(pdf[["request_id", "username"]]), "request_id bigint, username string"
     )
+    assigned = kept.unionByName(numbered).unionByName(replayed)
     return assigned.select("request_id", "username", F.concat("username", F.lit(HANDLE_EMAIL_DOMAIN)).alias("email"))
 
 

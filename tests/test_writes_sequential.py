@@ -402,3 +402,33 @@ def test_cascade_delete_matches_replay(spark, entity, ids):
     counts, _ = cascade_delete(_raw_tables(spark, root), entity, id_frame(spark, ids), list(expected_after))
     got = {r.table_name: r.rows_after for r in counts.collect()}
     assert got == {k: int(v) for k, v in expected_after.items()}
+
+
+def _replay_handles(names):
+    taken, out = set(), {}
+    for rid, name in names:
+        base = name or ""
+        if base and base not in taken:
+            chosen = base
+        else:
+            k = 1
+            while True:
+                chosen = base[: 50 - len(f"_{k}")] + f"_{k}"
+                if chosen not in taken:
+                    break
+                k += 1
+        taken.add(chosen)
+        out[rid] = chosen
+    return out
+
+
+def test_dedupe_handles_mixed_groups(spark):
+    # Made-up cleaned names: a large repeated group, empties, literal clashes and long names.
+    names = [(i, "bea") for i in range(1, 400)]
+    names += [(400 + i, None if i % 2 else "") for i in range(60)]
+    names += [(500, "bea_7"), (501, "bea_1000"), (502, "cid"), (503, "cid_1"), (504, "cid"), (505, "cid")]
+    names += [(600 + i, "y" * 49) for i in range(12)]
+    names += [(700, "dan_2"), (701, "dan"), (702, "dan"), (703, "dan"), (704, "eve_x"), (705, "eve_x")]
+    df = spark.createDataFrame(names, "request_id bigint, username string")
+    got = {r.request_id: r.username for r in dedupe_handles(df).collect()}
+    assert got == _replay_handles(sorted(names))

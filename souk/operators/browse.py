@@ -63,38 +63,72 @@ def rank_rows(df: DataFrame, order: list[Column], partitions: int | None = None)
     )
 
 
-def first_rows(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+def distinct_head(df: DataFrame, order: list[Column], key: str, n: int) -> DataFrame:
+    """The first n distinct records of ``order`` from rows that may hold identical copies.
+
+    Copies are identical, so they sit next to each other in a total order.
+    The first k rows (a bounded top-k, no shuffle of the table) are widened
+    fourfold until they hold n distinct keys or the input is exhausted; one
+    small count per try is the only thing that reaches the driver.
+    """
+    k = max(n, 1)
+    while True:
+        head = df.orderBy(*order).limit(k)
+        stats = head.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")).first()
+        if stats["rows"] < k or stats["keys"] >= n:
+            return head.dropDuplicates([key])
+        k *= 4
+
+
+def first_rows(df: DataFrame, order: list[Column], n: int, key: str | None = None) -> DataFrame:
     """The first n rows of ``order`` with their ``position``."""
-    return slice_rows(df, order, 0, n)
+    return slice_rows(df, order, 0, n, key)
+
 
+def slice_rows(df: DataFrame, order: list[Column], offset: int, size: int, key: str | None = None) -> DataFrame:
+    """Rows at positions offset+1 .. offset+size of the total ``order``.
 
-def slice_rows(df: DataFrame, order: list[Column], offset: int, size: int) -> DataFrame:
-    """Rows at positions offset+1 .. offset+size of the total ``order``."""
+    With ``key``, ``df`` may hold identical copies of a record and positions
+    count records, not copies.
+    """
     end = offset + size
     if end <= TOP_K_LIMIT:
-        head = df.orderBy(*order).limit(end)
+        head = df.orderBy(*order).limit(end) if key is None else distinct_head(df, order, key, end)
         numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
-        numbered = rank_rows(df, order)
+        numbered = rank_rows(df if key is None else df.dropDuplicates([key]), order)
     return numbered.filter((F.col("position") > F.lit(offset)) & (F.col("position") <= F.lit(end)))
 
 
-def paginate(df: DataFrame, order: list[Column], page: int = 1, page_size: int = 50) -> DataFrame:
+def paginate(df: DataFrame, order: list[Column], page: int = 1, page_size: int = 50, key: str | None = None) -> DataFrame:
     """One page of ``df`` in ``order``, with each row's ``position``."""
     check_page(page, page_size)
-    return slice_rows(df, order, (page - 1) * page_size, page_size)
+    return slice_rows(df, order, (page - 1) * page_size, page_size, key)
 
 
-def page_info(df: DataFrame, page: int = 1, page_size: int = 50, include_total: bool = False) -> DataFrame:
+def page_info(
+    df: DataFrame,
+    page: int = 1,
+    page_size: int = 50,
+    include_total: bool = False,
+    key: str | None = None,
+    order: list[Column] | None = None,
+) -> DataFrame:
     """One row of paging metadata for ``df``.
 
-    Without totals, only ``offset + page_size + 1`` rows are counted, which is
-    enough to know whether a next page exists.
+    Without totals, only the first ``offset + page_size + 1`` records are
+    counted, which is enough to know whether a next page exists. With
+    ``key``, copies of a record count once.
     """
     check_page(page, page_size)
     end = page * page_size
-    counted = df if include_total else df.limit(end + 1)
-    agg = counted.agg(F.count(F.lit(1)).alias("_n"))
+    if include_total:
+        counted = df.agg((F.count(F.lit(1)) if key is None else F.count_distinct(key)).alias("_n"))
+    elif key is None:
+        counted = df.limit(end + 1).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        counted = distinct_head(df, order or [F.col(key).asc()], key, end + 1).agg(F.count(F.lit(1)).alias("_n"))
+    agg = counted
     has_next = F.col("_n") > F.lit(end)
     return agg.select(
         F.lit(page).cast("int").alias("page"),
@@ -168,31 +202,34 @@ def filter_listings(
 
 def search_listings(items: DataFrame, page: int = 1, page_size: int = 50, **filters) -> DataFrame:
     """One page of matching listings, newest first."""
-    return paginate(filter_listings(items, **filters), newest_first("created_at"), page, page_size)
+    return paginate(filter_listings(items, **filters), newest_first("created_at"), page, page_size, key="id")
 
 
 def listing_search_page_info(
     items: DataFrame, page: int = 1, page_size: int = 50, include_total: bool = False, **filters
 ) -> DataFrame:
-    return page_info(filter_listings(items, **filters), page, page_size, include_total)
+    return page_info(
+        filter_listings(items, **filters), page, page_size, include_total, key="id", order=newest_first("created_at")
+    )
 
 
 def list_users(users: DataFrame, page: int = 1, page_size: int = 50) -> DataFrame:
     """Active users, newest first."""
-    return paginate(users.filter(F.col("is_active") == F.lit(True)), newest_first("created_at"), page, page_size)
+    active = users.filter(F.col("is_active") == F.lit(True))
+    return paginate(active, newest_first("created_at"), page, page_size, key="id")
 
 
 def list_chats(chats: DataFrame, chat_type: str | None = None, page: int = 1, page_size: int = 50) -> DataFrame:
     """Chats, optionally of one exact type, newest first."""
     if not _blank(chat_type):
         chats = chats.filter(F.col("chat_type") == F.lit(chat_type))
-    return paginate(chats, newest_first("created_at"), page, page_size)
+    return paginate(chats, newest_first("created_at"), page, page_size, key="id")
 
 
 def list_messages(messages: DataFrame, page: int = 1, page_size: int = 50) -> DataFrame:
     """Live messages across all chats, newest first."""
     live = messages.filter(F.col("is_deleted") == F.lit(False))
-    return paginate(live, newest_first("sent_at"), page, page_size)
+    return paginate(live, newest_first("sent_at"), page, page_size, key="id")
 
 
 def list_chat_messages(
@@ -202,7 +239,7 @@ def list_chat_messages(
     chat = chats.filter(F.col("id") == F.lit(chat_id)).select(F.col("id").alias("known_chat"))
     live = messages.filter((F.col("chat_id") == F.lit(chat_id)) & (F.col("is_deleted") == F.lit(False)))
     present = live.join(chat, live.chat_id == chat.known_chat, "left_semi")
-    return paginate(present, newest_first("sent_at"), page, page_size)
+    return paginate(present, newest_first("sent_at"), page, page_size, key="id")
 
 
 def list_categories(categories: DataFrame) -> DataFrame:
@@ -217,21 +254,21 @@ def list_sellers(
     if category_id is not None:
         linked = links.filter(F.col("category_id") == F.lit(category_id))
         profiles = profiles.join(linked, profiles.id == linked.seller_profile_id, "left_semi")
-    return paginate(profiles, newest_first("created_at"), page, page_size)
+    return paginate(profiles, newest_first("created_at"), page, page_size, key="id")
 
 
 def recent_chat_messages(chats: DataFrame, messages: DataFrame, max_chats: int = 500) -> DataFrame:
     """Live messages of the ``max_chats`` most recently created chats (NULL times last)."""
     order = [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
-    newest = first_rows(chats.select("id", "created_at"), order, max_chats).select(F.col("id").alias("recent_id"))
+    newest = first_rows(chats.select("id", "created_at"), order, max_chats, key="id").select(F.col("id").alias("recent_id"))
     live = messages.filter(F.col("is_deleted") == F.lit(False))
     # The recent-chat list holds at most max_chats ids; it is broadcast only
     # while that bound is small, otherwise the join is left to the planner.
     if max_chats <= BROADCAST_IDS_LIMIT:
         newest = F.broadcast(newest)
-    return live.join(newest, live.chat_id == newest.recent_id, "left_semi").select(
-        "id", "chat_id", "sender_id", "sent_at", "content", "message_type"
-    )
+    # Copies of a message are dropped after the join, on the recent chats' messages only.
+    picked = live.join(newest, live.chat_id == newest.recent_id, "left_semi")
+    return picked.select("id", "chat_id", "sender_id", "sent_at", "content", "message_type").dropDuplicates(["id"])
 
 
 def listing_candidates(messages: DataFrame, chats: DataFrame, n: int, seed: int) -> DataFrame:
@@ -248,7 +285,7 @@ def listing_candidates(messages: DataFrame, chats: DataFrame, n: int, seed: int)
     keyed = eligible.select(
         F.col("id").alias("message_id"), "chat_id", "sender_id", F.xxhash64(F.lit(seed), F.col("id")).alias("_draw")
     )
-    picked = first_rows(keyed, [F.col("_draw").asc(), F.col("message_id").asc()], n)
+    picked = first_rows(keyed, [F.col("_draw").asc(), F.col("message_id").asc()], n, key="message_id")
     return picked.select("message_id", "chat_id", "sender_id")
 
 

@@ -217,19 +217,19 @@ def table_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def list_users(spark: SparkSession, root: str, page: int = 1, page_size: int = 50) -> DataFrame:
     """One page of active users, newest first."""
-    return browse.list_users(Tables(spark, root).users, page, page_size)
+    return browse.list_users(Tables(spark, root).raw("users"), page, page_size)
 
 
 def list_chats(
     spark: SparkSession, root: str, chat_type: str | None = None, page: int = 1, page_size: int = 50
 ) -> DataFrame:
     """One page of chats, optionally of one exact type, newest first."""
-    return browse.list_chats(Tables(spark, root).chats, chat_type, page, page_size)
+    return browse.list_chats(Tables(spark, root).raw("chats"), chat_type, page, page_size)
 
 
 def list_messages(spark: SparkSession, root: str, page: int = 1, page_size: int = 50) -> DataFrame:
     """One page of live messages across all chats, newest first."""
-    return browse.list_messages(Tables(spark, root).messages, page, page_size)
+    return browse.list_messages(Tables(spark, root).raw("messages"), page, page_size)
 
 
 def list_chat_messages(
@@ -237,19 +237,20 @@ def list_chat_messages(
 ) -> DataFrame:
     """One page of the live messages of one existing chat, newest first."""
     t = Tables(spark, root)
-    return browse.list_chat_messages(t.messages, t.chats, chat_id, page, page_size)
+    return browse.list_chat_messages(t.raw("messages"), t.raw("chats"), chat_id, page, page_size)
 
 
 def search_listings(spark: SparkSession, root: str, page: int = 1, page_size: int = 50, **filters) -> DataFrame:
     """One page of listings matching the given filters (chat, seller, status, category, price range, text), newest first."""
-    return browse.search_listings(Tables(spark, root).items, page, page_size, **filters)
+    return browse.search_listings(Tables(spark, root).raw("marketplace_items"), page, page_size, **filters)
 
 
 def listing_search_page_info(
     spark: SparkSession, root: str, page: int = 1, page_size: int = 50, include_total: bool = False, **filters
 ) -> DataFrame:
     """Paging metadata of a listing search: next and previous pages and, on request, totals."""
-    return browse.listing_search_page_info(Tables(spark, root).items, page, page_size, include_total, **filters)
+    items = Tables(spark, root).raw("marketplace_items")
+    return browse.listing_search_page_info(items, page, page_size, include_total, **filters)
 
 
 def list_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -262,19 +263,19 @@ def list_sellers(
 ) -> DataFrame:
     """One page of seller profiles, optionally those linked to one category, newest first."""
     t = Tables(spark, root)
-    return browse.list_sellers(t.seller_profiles, t.seller_categories, category_id, page, page_size)
+    return browse.list_sellers(t.raw("seller_profiles"), t.raw("seller_categories"), category_id, page, page_size)
 
 
 def recent_chat_messages(spark: SparkSession, root: str, max_chats: int = 500) -> DataFrame:
     """Live messages of the ``max_chats`` most recently created chats."""
     t = Tables(spark, root)
-    return browse.recent_chat_messages(t.chats, t.messages, max_chats)
+    return browse.recent_chat_messages(t.raw("chats"), t.raw("messages"), max_chats)
 
 
 def listing_candidates(spark: SparkSession, root: str, n: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of n live text messages in group chats."""
     t = Tables(spark, root)
-    return browse.listing_candidates(t.messages, t.chats, n, seed)
+    return browse.listing_candidates(t.raw("messages"), t.raw("chats"), n, seed)
 
 
 # Nested reads and lookups ----------------------------------------------------

@@ -42,22 +42,27 @@ def rank_rows(df: DataFrame, order: list[Column], partitions: int | None = None)
     plus its rank inside its own partition. The per-partition counts table has
     one row per partition, so broadcasting it is bounded by the partition count.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    # After the sort, monotonically_increasing_id is (partition << 33) + row index.
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+    from souk.plans.storage import shared_dir
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    shared_dir(spark)
+    # Range bounds come from a sample, so the partitioning is materialized
+    # once: the counts and the numbered rows must see the same partitions.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
+    # In the sorted partitions, monotonically_increasing_id is (partition << 33) + row index.
+    numbered = (
+        ranged.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), 33) + F.lit(1))
     )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = counts.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     )
     return (
-        ranged.join(F.broadcast(before), "_pid")
+        numbered.join(F.broadcast(before), "_pid")
         .withColumn("position", (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("bigint"))
         .drop("_pid", "_local", "_before", "_mid")
     )

@@ -1,11 +1,11 @@
 """Paging: top-k pages equal the distributed ranking; metadata; search patterns."""
 
 import pytest
-
-from tests.compare import duck_rows
+from pyspark.sql import functions as F
 
 from souk.operators import browse
 from souk.sources.tables import Tables
+from tests.compare import duck_rows
 from tests.conftest import data_dir
 
 
@@ -68,3 +68,18 @@ def test_zero_is_a_real_filter(spark):
     items = Tables(spark, data_dir("sf0.01")).items
     assert browse.filter_listings(items, chat_id=0).count() == 0
     assert browse.filter_listings(items, chat_id="").count() == items.count()
+
+
+def test_ranking_after_a_shuffle_is_exact(spark):
+    """Positions stay 1..n when the ranked rows come out of earlier shuffles."""
+    from souk.plans.snapshot import take_snapshot
+    from souk.sources.envelopes import envelope_lines
+
+    snap = take_snapshot(Tables(spark, data_dir("odd")))
+    ids = envelope_lines({"messages": snap.messages}).select(
+        F.get_json_object("value", "$.data.id").cast("bigint").alias("id")
+    )
+    ranked = browse.rank_rows(ids, [F.col("id").asc()])
+    stats = ranked.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("position").alias("d"), F.max("position").alias("m")).first()
+    assert stats.n == stats.d == stats.m
+    assert ranked.filter(F.col("position") == 1).first().id == ids.agg(F.min("id")).first()[0]

@@ -569,7 +569,7 @@ def apply_category_patches(categories: DataFrame, requests: DataFrame) -> WriteR
         )
         ready = marked.filter(~blocked).select("request_id", "target_id", "_name")
         taken = names.select(F.col("id").alias("_owner"), F.col("name").alias("_taken"))
-        verdict = (
+        decision = (
             ready.join(taken, (taken._taken == ready._name) & (taken._owner != ready.target_id), "left")
             .groupBy("request_id", "target_id", "_name")
             .agg(F.count("_owner").alias("_clash"))
@@ -577,8 +577,8 @@ def apply_category_patches(categories: DataFrame, requests: DataFrame) -> WriteR
             .drop("_clash")
             .checkpoint()
         )
-        decided.append(verdict)
-        last_rename = verdict.filter("_ok").groupBy(F.col("target_id").alias("_renamed")).agg(
+        decided.append(decision)
+        last_rename = decision.filter("_ok").groupBy(F.col("target_id").alias("_renamed")).agg(
             F.max_by("_name", "request_id").alias("_new_name")
         )
         names = (
@@ -586,7 +586,7 @@ def apply_category_patches(categories: DataFrame, requests: DataFrame) -> WriteR
             .select("id", F.coalesce("_new_name", "name").alias("name"))
             .checkpoint()
         )
-        todo = todo.join(verdict.select("request_id"), "request_id", "left_anti").checkpoint()
+        todo = todo.join(decision.select("request_id"), "request_id", "left_anti").checkpoint()
     refused = None
     for v in decided:
         part = v.filter(~F.col("_ok")).select("request_id")

@@ -8,13 +8,20 @@ names that can collide (see ``dedupe_handles``).
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.operators.browse import rank_rows
 from souk.operators.requests import field, of_kind
 
+# Functions of this module run inside Python workers; shipping them by value
+# means workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 USERNAME_MAX = 50
 EMAIL_MAX = 100
 NAME_MAX = 100

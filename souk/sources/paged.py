@@ -20,6 +20,8 @@ recorded copy of the service's answers.
 
 from __future__ import annotations
 
+import sys
+
 import glob
 import json
 import os
@@ -27,12 +29,17 @@ import time
 import urllib.error
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from souk.sources import envelopes as env
 
+# Functions of this module run inside Python workers; shipping them by value
+# means workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RETRY_STATUS = {429, 500, 502, 503, 504}
 ATTEMPTS = 5
 PAGE_SIZE = 250

@@ -15,6 +15,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from souk.llm.remembered import RememberedIds
 from souk.llm.staging import read_corpus
 from souk.plans.storage import run_dir
 
@@ -37,25 +39,10 @@ CHECKPOINT_STEPS = 128
 SCALE = 18
 _LOW, _WORD = np.uint64(1 << 31), np.uint64(32)
 
-# Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 400_000
-
 SEGMENTS = """part int, first bigint, doc_ids array<bigint>, lengths array<bigint>,
 symbols binary, counts binary, blocks array<binary>"""
 
 
-class Words(dict):
-    """Numbers words in the order they are first looked up."""
-
-    def __init__(self) -> None:
-        self.fresh: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.fresh.append(word)
-        return number
-
-
 class Encoder:
     """Ids of whole texts; each distinct word is tokenized once.
 
@@ -65,46 +52,24 @@ class Encoder:
     tokenized whole.
     """
 
-    FIRST = "﷐"
+    # A character that no text should hold marks a text's first word, which has no leading space.
+    FIRST = "\ufdd0"
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._whole = re.compile("|".join([r"\s ", self.FIRST, *special]))
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids = Words(), np.zeros(0, np.uint32)
-        self._starts = self._sizes = np.zeros(0, np.int64)
+        self._words = RememberedIds(lambda words: self._encode([w[1:] if w[:1] == self.FIRST else f" {w}" for w in words]))
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((x for own in ids for x in own), np.uint32, sizes.sum()), sizes
+        return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        numbers = []
-        for text in texts:
-            if self._whole.search(text):
-                numbers.append(None)
-            else:
-                words = text.split(" ")
-                words[0] = self.FIRST + words[0]
-                numbers.append(np.fromiter(map(self._words.__getitem__, words), np.int64, len(words)))
-        fresh = self._words.fresh
-        if fresh:
-            ids, sizes = self._encode([w[1:] if w[:1] == self.FIRST else f" {w}" for w in fresh])
-            self._starts = np.r_[self._starts, len(self._ids) + np.cumsum(sizes) - sizes]
-            self._sizes, self._ids = np.r_[self._sizes, sizes], np.r_[self._ids, ids]
-            fresh.clear()
-        return [self._encode([t])[0] if n is None else self._look_up(n) for t, n in zip(texts, numbers, strict=True)]
-
-    def _look_up(self, numbers: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[numbers]
-        ends = np.cumsum(sizes)
-        return self._ids[np.repeat(self._starts[numbers] - ends + sizes, sizes) + np.arange(ends[-1])]
+        whole = [bool(self._whole.search(t)) for t in texts]
+        known = iter(self._words([(self.FIRST + t).split(" ") for t, w in zip(texts, whole, strict=True) if not w]))
+        return [self._encode([t])[0] if w else next(known) for t, w in zip(texts, whole, strict=True)]
 
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

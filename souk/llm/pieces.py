@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from os.path import commonprefix
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,25 +29,30 @@ SPACE = "▁"
 # Priority of pairs that never merge.
 NEVER = float("-inf")
 
+# Stands before a word, and for endings that are no pieces.
+NO_PIECE = -1
+
 
 class PieceCodec:
     """Encodes texts as the model's library does, and decodes ids."""
 
     def __init__(self, path: str) -> None:
         model = SentencePieceProcessor(model_file=path)
-        ids = range(model.vocab_size())
-        plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self._ids = {model.id_to_piece(i): i for i in plain}
-        self._priority = {piece: model.get_score(i) for piece, i in self._ids.items()}
-        self._endings = {piece[k:] for piece in self._ids for k in range(len(piece))}
+        self._size = model.vocab_size()
+        special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
+        pieces = {model.id_to_piece(i): i for i in range(self._size) if not special(i)}
+        self._priority = {piece: model.get_score(i) for piece, i in pieces.items()}
+        # Every ending of a piece; those that are pieces themselves have their id.
+        self._endings = {piece[k:]: pieces.get(piece[k:], NO_PIECE) for piece in pieces for k in range(len(piece))}
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self._together: dict[tuple[str, str], bool] = {}
-        self._spelled = [b""] * len(ids)
-        for piece, i in self._ids.items():
-            self._spelled[i] = piece.replace(SPACE, " ").encode()
+        self._text = [""] * self._size
+        self._spelled = [b""] * self._size
+        for piece, i in pieces.items():
+            self._text[i], self._spelled[i] = piece, piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self._bytes):
             self._spelled[i] = bytes([b])
-        self._words = RememberedIds(self._encode_words)
+        self._apart: dict[int, bool] = {}
+        self._words = RememberedIds(lambda words: self._encode_words([SPACE + w for w in words]))
 
     def _merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging, first the pair of highest priority."""
@@ -63,44 +68,67 @@ class PieceCodec:
                 waiting[at] = priority(parts[at], parts[at + 1])
         return parts
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the two pieces' text yields just these two."""
-        known = self._together.get((left, right))
-        if known is None:
-            known = self._together[left, right] = self._merge(left + right) == ([left, right] if left else [right])
-        return known
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the text of two pieces yields just these two; nothing merges with an unknown character."""
+        before = [self._text[left]] if 0 <= left < self._size else []
+        return self._merge("".join(before) + self._text[right]) == [*before, self._text[right]]
+
+    def _last_piece(self, word: str, end: int, column: list[int]) -> int:
+        """The piece that ends the encoding of ``word[:end]``; ``column`` has those of all shorter prefixes.
 
-    def _last_piece(self, word: str, end: int, column: list[str]) -> str:
-        """The piece that ends the encoding of ``word[:end]``; ``column`` has those of all shorter prefixes."""
+        A character that is no piece has its code point behind the last id.
+        """
+        endings, apart = self._endings, self._apart
         for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in self._endings:
+            piece = endings.get(word[start:end])
+            if piece is None:
                 break
-            if piece in self._ids and self._stay_apart(column[start], piece):
-                return piece
-        return word[end - 1]
+            if piece >= 0:
+                pair = min(column[start], self._size) * self._size + piece
+                known = apart.get(pair)
+                if known is None:
+                    known = apart[pair] = self._stay_apart(column[start], piece)
+                if known:
+                    return piece
+        return self._size + ord(word[end - 1])
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found: dict[str, list[int]] = {}
-        column, before = [""], ""
+        column, before, size = [NO_PIECE], "", self._size
         for word in sorted(words):
-            del column[len(commonprefix((before, word))) + 1 :]
-            for end in range(len(column), len(word) + 1):
+            shared = 0
+            for a, b in zip(before, word, strict=False):
+                if a != b:
+                    break
+                shared += 1
+            del column[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
                 column.append(self._last_piece(word, end, column))
             before, at, ids = word, len(word), []
             while at:
                 piece = column[at]
-                own = self._ids.get(piece)
-                ids += [own] if own is not None else [self._bytes[b] for b in reversed(piece.encode("utf-8", "replace"))]
-                at -= len(piece)
-            found[word] = ids[::-1]
-        sizes = np.array([len(found[w]) for w in words], np.int64)
-        return np.fromiter((i for w in words for i in found[w]), np.uint32, sizes.sum()), sizes
+                if piece < size:
+                    ids.append(piece)
+                    at -= len(self._text[piece])
+                else:
+                    ids += [self._bytes[b] for b in reversed(chr(piece - size).encode("utf-8", "replace"))]
+                    at -= 1
+            ids.reverse()
+            found[word] = ids
+        every = [found[w] for w in words]
+        sizes = np.fromiter(map(len, every), np.int64, len(every))
+        return np.fromiter(chain.from_iterable(every), np.uint32, sizes.sum()), sizes
+
+    def _split(self, text: str) -> list[str]:
+        """Words without the mark that each of them begins with."""
+        if SPACE not in text and "  " not in text and text[:1] not in ("", " "):
+            return text.split(" ")
+        marked = f"{SPACE}{text}".replace(" ", SPACE) if text else ""
+        return [word[1:] for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", marked)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
-        marked = [f"{SPACE}{t}".replace(" ", SPACE) if t else "" for t in texts]
-        return self._words([re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", t) for t in marked])
+        return self._words([self._split(t) for t in texts])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the space that encoding put before it."""

@@ -8,7 +8,7 @@ no more than any other row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,24 +52,36 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, characters, ""))
 
 
-def _repeated_places(words: Column, packed: Column) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once.
+
+    A column that is named inside a function over array elements would be
+    worked out anew for each element wherever the optimizer puts its
+    expression in place of the name.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated_places(words: Column) -> Column:
     """First positions, in order, of 3-word windows that occur twice or more.
 
-    ``packed`` holds one sorted number per window: hash bits above, position
-    below. Windows whose hash stands alone are unique and drop out; only the
+    Each window becomes a number: hash bits above, position below. In sorted
+    order, windows whose hash stands alone are unique and drop out; only the
     few others are compared as text, so the answer is exact.
     """
+    window = lambda i: [F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)]
+    places = F.when(F.size(words) > 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array().cast("array<int>"))
+    number = lambda i: F.shiftleft(F.xxhash64(*window(i)), POSITION_BITS).bitwiseOR(i.cast("bigint"))
     same = lambda x, y: F.coalesce(F.shiftright(x, POSITION_BITS) == F.shiftright(y, POSITION_BITS), F.lit(False))
-    maybe = F.filter(packed, lambda x, k: same(x, F.get(packed, k - 1)) | same(x, F.get(packed, k + 1)))
-    place = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
-    gram = lambda i: F.struct(F.concat_ws(" ", F.slice(words, i + 1, 3)).alias("text"), i.alias("place"))
-    # One-element arrays bind the sorted windows to a name, so they are built once.
-    bound = F.array(F.sort_array(F.transform(maybe, lambda x: gram(place(x)))))
-    equal = lambda x, y: x["text"].eqNullSafe(y["text"])
-    twice = F.transform(
-        bound, lambda g: F.filter(g, lambda x, k: equal(x, F.get(g, k - 1)) | equal(x, F.get(g, k + 1)))
+    twice = lambda items, equal: F.filter(
+        items, lambda x, k: equal(x, F.get(items, k - 1)) | equal(x, F.get(items, k + 1))
     )
-    return F.sort_array(F.transform(F.get(twice, F.lit(0)), lambda x: x["place"]))
+    place = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+    gram = lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("text"), i.alias("place"))
+    maybe = _bind(F.sort_array(F.transform(places, number)), lambda numbers: twice(numbers, same))
+    grams = F.sort_array(F.transform(maybe, lambda x: gram(place(x))))
+    found = _bind(grams, lambda g: twice(g, lambda x, y: x["text"].eqNullSafe(y["text"])))
+    return F.sort_array(F.transform(found, lambda x: x["place"]))
 
 
 def _covered_words(places: Column) -> Column:
@@ -97,23 +109,18 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     split = docs.select(row, body.alias("body"), words.alias("words"), lines.alias("lines"))
 
     w = F.col("words")
-    places = F.when(F.size(w) > 3, F.sequence(F.lit(0), F.size(w) - 3)).otherwise(F.array().cast("array<int>"))
-    window_hash = lambda i: F.xxhash64(F.slice(w, i + 1, 3))
-    packed = F.transform(places, lambda i: F.shiftleft(window_hash(i), POSITION_BITS).bitwiseOR(i.cast("bigint")))
-    hashed = split.select("*", F.sort_array(packed).alias("packed"))
-
-    count = lambda c: c.cast("bigint")
     counts = {
         "n_words": F.size(w),
         "word_chars": F.length(F.array_join(w, "")),
         "n_symbols": _count(F.col("body"), "[#*$%&|<>]+"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _covered_words(_repeated_places(w, F.col("packed"))),
+        "n_repeat_words": _covered_words(_bind(w, _repeated_places)),
         "n_lines": F.size("lines"),
         "n_stop_words": F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))),
         "n_capitals": _count(F.col("body"), "[A-Z]+"),
     }
-    return hashed.select("row", F.struct(*[count(c).alias(k) for k, c in counts.items()]).alias("measures"))
+    count = lambda c: c.cast("bigint")
+    return split.select("row", F.struct(*[count(c).alias(k) for k, c in counts.items()]).alias("measures"))
 
 
 def judge(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -148,4 +155,5 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    return judge(docs).filter("kept").select("row.*")
+    # As a generator the verdict stays above the counts; a filter would be worked out below them again.
+    return judge(docs).select(F.inline(F.when(F.col("kept"), F.array("row"))))

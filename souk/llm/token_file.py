@@ -35,6 +35,9 @@ BLOCK_TOKENS = 1 << 18
 LANES = 512
 CHECKPOINT_STEPS = 128
 
+# Words that are tokenized in one row.
+JOINED = 1000
+
 # Frequencies of a table add up to 2^SCALE; states stay in [2^31, 2^63).
 SCALE = 18
 _LOW, _WORD = np.uint64(1 << 31), np.uint64(32)
@@ -59,13 +62,36 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._whole = re.compile("|".join([r"\s ", self.FIRST, *special]))
-        self._words = RememberedIds(lambda words: self._encode([w[1:] if w[:1] == self.FIRST else f" {w}" for w in words]))
+        vocabulary = self._tokenizer.get_vocab()
+        # The vocabulary spells every byte as one character.
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._words = RememberedIds(self._encode_words)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and counts for words as ``__call__`` cuts them.
+
+        Words that end in text are tokenized in rows of JOINED, which costs
+        half as much, and their ids told apart by the bytes they spell.
+        """
+        alone = np.array([w[:1] == self.FIRST or not w or w[-1].isspace() for w in words])
+        marked = [w[1:] if w[:1] == self.FIRST else f" {w}" for w in words]
+        rest = [w for w, single in zip(marked, alone, strict=True) if not single]
+        ids, _ = self._encode(["".join(rest[k : k + JOINED]) for k in range(0, len(rest), JOINED)])
+        ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(w.encode()) for w in rest], dtype=np.int64)) + 1
+        own_ids, own_sizes = self._encode([w for w, single in zip(marked, alone, strict=True) if single])
+        sizes = np.zeros(len(words), np.int64)
+        sizes[~alone], sizes[alone] = np.diff(ends, prepend=0), own_sizes
+        every = np.zeros(sizes.sum(), np.uint32)
+        owner = np.repeat(alone, sizes)
+        every[~owner], every[owner] = ids, own_ids
+        return every, sizes
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         whole = [bool(self._whole.search(t)) for t in texts]
         known = iter(self._words([(self.FIRST + t).split(" ") for t, w in zip(texts, whole, strict=True) if not w]))
@@ -160,6 +186,8 @@ def _segment(part: int, first: int, doc_ids: list, ids: list[np.ndarray]) -> dic
 
 def _writer(tokenizer: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Spark runs a task per core; more threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
         first, size, doc_ids, ids = 0, 0, [], []
         for batch in batches:

@@ -28,8 +28,14 @@ def body_keys(body: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.trim(body).startswith("{") & (F.json_object_keys(body).isNotNull()), F.lit(False))
+    """True when the whole text is one JSON object.
+
+    The parser stops at the end of the first value. Inside an outer object,
+    text behind that value breaks the outer one, whose last field then is lost.
+    """
+    whole = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"ended":true}')), "body string, ended boolean")
+    is_object = F.trim(body).startswith("{") & F.json_object_keys(body).isNotNull()
+    return F.coalesce(is_object & whole.getField("ended"), F.lit(False))
 
 
 def has_key(body: Column, key: str) -> Column:

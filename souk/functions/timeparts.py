@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 _LOCAL = r"^\s*(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)"
-_OFFSET = r"(Z|z|[+-]\d{2}(?::?\d{2})?)\s*$"
-_WHOLE = _LOCAL + r"\s*" + r"(?:Z|z|[+-]\d{2}(?::?\d{2})?)?\s*$"
+# An offset stands only behind a time and is at most 18 hours, as in ISO 8601 libraries.
+_ZONE = r"(?:Z|z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?|[+-]18(?::?00)?)"
+_OFFSET = r":\d{2}(?:\.\d+)?\s*(" + _ZONE + r")\s*\z"
+_WHOLE = r"^\s*\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*" + _ZONE + r"?)?\s*\z"
 
 
 def iso_to_utc(text: Column) -> Column:

@@ -76,8 +76,13 @@ ROOT_PREFIX = 40
 
 
 def name_root(name: Column) -> Column:
-    """Group key of names that can collide: the name without ``_<digits>`` tails, cut to 40."""
-    return _cut(F.regexp_replace(F.coalesce(name, F.lit("")), r"(_\d+)+$", ""), ROOT_PREFIX)
+    """Group key of names that can collide: the first 40 characters without ``_<digits>`` tails.
+
+    A generated name keeps the first 40 characters of its base or adds a tail
+    within them. Cutting before removing tails, and removing unfinished ones,
+    gives both the same key.
+    """
+    return F.regexp_replace(_cut(F.coalesce(name, F.lit("")), ROOT_PREFIX), r"(_\d*)+\z", "")
 
 
 def _assign(group: pd.DataFrame) -> pd.DataFrame:

@@ -70,8 +70,10 @@ def _scalar(df: DataFrame, agg) -> Column:
 
 def row_digest(df: DataFrame) -> Column:
     """A 96-bit digest of the whole row, so differing rows can be told apart
-    without shuffling wide rows (two independent hashes of all columns)."""
-    cols = [F.col(c) for c in df.columns]
+    without shuffling wide rows (two independent hashes of all columns).
+
+    The hashes skip NULLs, so which columns are NULL is hashed as well."""
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
 
 

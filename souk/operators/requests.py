@@ -28,7 +28,7 @@ LISTING_STATUSES = ["active", "sold", "cancelled", "pending"]
 # Chat kinds the service accepts at creation.
 CHAT_TYPES = ["private", "group"]
 # Address shape: one '@', no white space, a local part, and a dot inside the domain.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def with_body(requests: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ calls; the operators they compose live in ``souk.operators``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from souk.operators import browse, nested, totals
 from souk.operators import market_marts as mm
 from souk.operators import message_marts as msg
+from souk.plans.etl import conform
 from souk.plans.reports import mart_report
 from souk.plans.snapshot import MART_COLUMNS, take_snapshot
+from souk.plans.storage import Store, run_dir
+from souk.schemas import MART_KEYS
 from souk.sources.tables import Tables
 
 
@@ -25,50 +28,62 @@ def _snap(spark: SparkSession, root: str):
     return take_snapshot(Tables(spark, root), MART_COLUMNS)
 
 
+def _load(spark: SparkSession, name: str, mart: DataFrame, store: str | None, replace: bool = False) -> DataFrame:
+    """Load a mart into the reporting store at ``store`` and return the stored rows.
+
+    Keys of earlier loads stay, unless ``replace`` is set. A new store is made
+    where none is given.
+    """
+    target, as_of = Store(spark, store or run_dir(spark, "store")), datetime.now(timezone.utc).replace(tzinfo=None)
+    if replace:
+        path = target.stage(name, mart)
+    else:
+        path = target.upsert(name, conform(name, mart), MART_KEYS[name], as_of)
+    target.commit({name: path}, as_of)
+    return target.read(name).select(mart.columns)
+
+
 # Message marts ---------------------------------------------------------------
 
 
-def user_statistics(spark: SparkSession, root: str) -> DataFrame:
+def user_statistics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per active user: live messages sent, chats written in, last message time."""
     s = _snap(spark, root)
-    return msg.user_statistics(s.users, s.messages)
+    return _load(spark, "user_statistics", msg.user_statistics(s.users, s.messages), store)
 
 
-def chat_statistics(spark: SparkSession, root: str) -> DataFrame:
+def chat_statistics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per chat: live messages, distinct senders, first and last message time."""
     s = _snap(spark, root)
-    return msg.chat_statistics(s.chats, s.messages)
+    return _load(spark, "chat_statistics", msg.chat_statistics(s.chats, s.messages), store)
 
 
-def daily_message_stats(spark: SparkSession, root: str) -> DataFrame:
+def daily_message_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per UTC date: live messages, distinct senders and chats, private and group traffic."""
     s = _snap(spark, root)
-    return msg.daily_message_stats(s.messages, s.chats)
+    return _load(spark, "daily_message_stats", msg.daily_message_stats(s.messages, s.chats), store)
 
 
-def message_type_summary(spark: SparkSession, root: str) -> DataFrame:
+def message_type_summary(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Live messages per message type."""
-    return msg.message_type_summary(_snap(spark, root).messages)
+    return _load(spark, "message_type_summary", msg.message_type_summary(_snap(spark, root).messages), store)
 
 
-def hourly_message_stats(spark: SparkSession, root: str) -> DataFrame:
+def hourly_message_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Live messages per UTC hour of day."""
-    return msg.hourly_message_stats(_snap(spark, root).messages)
+    return _load(spark, "hourly_message_stats", msg.hourly_message_stats(_snap(spark, root).messages), store)
 
 
-def weekday_message_stats(spark: SparkSession, root: str) -> DataFrame:
+def weekday_message_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Live messages, senders and chats per weekday; always seven rows."""
-    return msg.weekday_message_stats(_snap(spark, root).messages)
+    return _load(spark, "weekday_message_stats", msg.weekday_message_stats(_snap(spark, root).messages), store)
 
 
-def busy_chats(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k chats with the most live messages, for the insight table ``spark_busy_chats``."""
-    stats = chat_statistics(spark, root)
-    return (
-        stats.orderBy(F.desc("total_messages"), F.asc("chat_id"))
-        .limit(k)
-        .select("chat_name", "total_messages", "unique_senders")
-    )
+def busy_chats(spark: SparkSession, root: str, k: int = 20, store: str | None = None) -> DataFrame:
+    """The k chats with the most live messages, written over the insight table ``spark_busy_chats``."""
+    store = store or run_dir(spark, "store")
+    busiest = chat_statistics(spark, root, store).orderBy(F.desc("total_messages"), F.asc("chat_id")).limit(k)
+    return _load(spark, "spark_busy_chats", busiest.select("chat_name", "total_messages", "unique_senders"), store, replace=True)
 
 
 def most_active_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -95,44 +110,48 @@ def report_busy_chats(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 # Marketplace marts -----------------------------------------------------------
 
 
-def marketplace_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """One summary row over all listings."""
-    return mm.marketplace_statistics(_snap(spark, root).marketplace_items)
+def marketplace_statistics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One summary row over all listings, appended to the store's log of such rows."""
+    target, as_of = Store(spark, store or run_dir(spark, "store")), datetime.now(timezone.utc).replace(tzinfo=None)
+    row = mm.marketplace_statistics(_snap(spark, root).marketplace_items)
+    path = target.append("marketplace_statistics", conform("marketplace_statistics", row), as_of)
+    target.commit({"marketplace_statistics": path}, as_of)
+    return target.read("marketplace_statistics").orderBy(F.desc("id")).limit(1).select(row.columns)
 
 
-def category_statistics(spark: SparkSession, root: str) -> DataFrame:
+def category_statistics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per category used by listings: counts by status and mean price (unknown ids keep a NULL name)."""
     s = _snap(spark, root)
-    return mm.category_statistics(s.marketplace_items, s.categories)
+    return _load(spark, "category_statistics", mm.category_statistics(s.marketplace_items, s.categories), store)
 
 
-def seller_statistics(spark: SparkSession, root: str) -> DataFrame:
+def seller_statistics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per seller: listings by status, mean price, listed and sold value; inactive or unknown sellers are named ``User <id>``."""
     s = _snap(spark, root)
-    return mm.seller_statistics(s.marketplace_items, s.users)
+    return _load(spark, "seller_statistics", mm.seller_statistics(s.marketplace_items, s.users), store)
 
 
-def chat_marketplace_stats(spark: SparkSession, root: str) -> DataFrame:
+def chat_marketplace_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per chat with listings: listing counts in total, active and sold."""
     s = _snap(spark, root)
-    return mm.chat_marketplace_stats(s.marketplace_items, s.chats)
+    return _load(spark, "chat_marketplace_stats", mm.chat_marketplace_stats(s.marketplace_items, s.chats), store)
 
 
-def daily_marketplace_stats(spark: SparkSession, root: str) -> DataFrame:
+def daily_marketplace_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per UTC date: listings created, listings sold and the mean price of that day's new listings."""
-    return mm.daily_marketplace_stats(_snap(spark, root).marketplace_items)
+    return _load(spark, "daily_marketplace_stats", mm.daily_marketplace_stats(_snap(spark, root).marketplace_items), store)
 
 
-def seller_category_stats(spark: SparkSession, root: str) -> DataFrame:
+def seller_category_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per category: how many seller profiles are linked to it."""
     s = _snap(spark, root)
-    return mm.seller_category_stats(s.sellers, s.categories)
+    return _load(spark, "seller_category_stats", mm.seller_category_stats(s.sellers, s.categories), store)
 
 
-def top_sellers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_sellers(spark: SparkSession, root: str, k: int = 10, store: str | None = None) -> DataFrame:
     """The k sellers with the most sold listings and their revenue (the stored top_sellers mart)."""
     s = _snap(spark, root)
-    return mm.top_sellers(s.marketplace_items, s.users, k)
+    return _load(spark, "top_sellers", mm.top_sellers(s.marketplace_items, s.users, k), store)
 
 
 def top_sellers_by_listings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -461,11 +480,12 @@ def mart_reload_two_runs(spark: SparkSession, root: str, cutoff: str = "2024-07-
 # Insights --------------------------------------------------------------------
 
 
-def top_users(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k users with the most live messages, for the insight table ``spark_top_users``."""
+def top_users(spark: SparkSession, root: str, k: int = 20, store: str | None = None) -> DataFrame:
+    """The k users with the most live messages, written over the insight table ``spark_top_users``."""
     from souk.plans.insights import top_users as rank
 
-    return rank(user_statistics(spark, root), k)
+    store = store or run_dir(spark, "store")
+    return _load(spark, "spark_top_users", rank(user_statistics(spark, root, store), k), store, replace=True)
 
 
 def read_mart_database(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -30,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     and registered as the checkpoint folder, so later calls agree on it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="souk-"))
         configured = spark.sparkContext.getCheckpointDir()

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.jsontext import decode_url_list
+from souk.functions.jsontext import decode_url_list, is_json_object
 from souk.functions.timeparts import iso_to_utc
 
 # Record tags the log may carry.
@@ -63,12 +63,12 @@ def parse_envelopes(log: DataFrame) -> DataFrame:
     parsed = log.select("envelope_id", "line", head.alias("_h"))
     data = F.col("_h.data")
     record_id = F.from_json(data, "id bigint").getField("id")
-    is_object = F.trim(F.col("line")).startswith("{") & F.json_object_keys(F.col("line")).isNotNull()
+    is_object = is_json_object(F.col("line"))
     data_is_object = F.coalesce(F.trim(data).startswith("{") & F.json_object_keys(data).isNotNull(), F.lit(False))
     resource = F.col("_h.resource")
     reason = (
         F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), F.lit("empty line"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("not a JSON object"))
+        .when(~is_object, F.lit("not a JSON object"))
         .when(resource.isNull() | ~resource.isin(TAGS), F.lit("unknown resource"))
         .when(~data_is_object, F.lit("data is not an object"))
         .when(resource.isin(ID_REQUIRED) & record_id.isNull(), F.lit("record without id"))
@@ -119,13 +119,12 @@ def decode_records(parsed: DataFrame, tag: str, keep_text: tuple[str, ...] = ())
 def first_arrival(rows: DataFrame) -> DataFrame:
     """One row per id: the one with the smallest ``envelope_id``.
 
-    Records without an id cannot be told apart from their copies and are
-    left out. ``min_by`` is a partial aggregate, so a repeated id is reduced
-    map-side.
+    Only a repeated id marks a copy, so every record without an id stays.
+    ``min_by`` is a partial aggregate, so a repeated id is reduced map-side.
     """
     keep = [c for c in rows.columns if c not in ("envelope_id", "id")]
     first = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min_by(F.struct(*keep), F.col("envelope_id")).alias("_first"))
-    return first.select("id", "_first.*")
+    return first.select("id", "_first.*").unionByName(rows.filter(F.col("id").isNull()).select("id", *keep))
 
 
 def records(parsed: DataFrame, tag: str, keep_text: tuple[str, ...] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ planned, to learn ``total_pages``; the remaining pages are split into input
 partitions of consecutive page ranges, so executors fetch them in parallel.
 Transient failures (HTTP 429, 500, 502, 503, 504) are retried with
 exponential backoff, five attempts in all; a page that still fails fails the
-task (or is skipped with ``on_error=skip``).
+task (or, with ``on_error=skip``, leaves a row with its number and no item).
 
 The source only moves bytes: it yields each item as JSON text, and
 ``read_paged`` types the items with Spark SQL (``from_json``, UTC times,
@@ -91,7 +91,7 @@ def fetch_page(url: str, endpoint: str, page: int, page_size: int = PAGE_SIZE, t
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    def __init__(self, first: int, last: int | None):
         super().__init__((first, last))
         self.first = first
         self.last = last
@@ -110,21 +110,28 @@ class PagedReader(DataSourceReader):
         total_pages = first.get("total_pages")
         if total_pages is None:
             total = first.get("total")
-            total_pages = -(-int(total) // self.page_size) if total is not None else 1
+            if total is None:
+                # Without totals only ``has_next`` tells where the list ends, so one task follows it.
+                return [PageRange(1, None)]
+            total_pages = -(-int(total) // self.page_size)
         total_pages = max(int(total_pages), 1)
         step = self.pages_per_partition
         return [PageRange(p, min(p + step - 1, total_pages)) for p in range(1, total_pages + 1, step)]
 
     def read(self, partition: PageRange):
-        for page in range(partition.first, partition.last + 1):
+        for page in range(partition.first, (partition.last or sys.maxsize) + 1):
             try:
                 body = fetch_page(self.url, self.endpoint, page, self.page_size)
             except Exception:
-                if self.skip_errors:
+                # What follows a failed page is unknown where only ``has_next`` leads on.
+                if self.skip_errors and partition.last is not None:
+                    yield (page, None)
                     continue
                 raise
             for item in body.get("items") or []:
                 yield (page, json.dumps(item, ensure_ascii=False))
+            if partition.last is None and not body.get("has_next"):
+                return
 
 
 class PagedSource(DataSource):
@@ -158,5 +165,5 @@ def read_paged(spark: SparkSession, url: str, resource: str, page_size: int = PA
     )
     ddl = env.RECORD_DDL[resource]
     names = [f.split()[0] for f in ddl.split(", ")]
-    decoded = raw.select(F.from_json("item", ddl).alias("r"))
+    decoded = raw.filter("item is not null").select(F.from_json("item", ddl).alias("r"))
     return decoded.select(*[env.typed_field(n, F.col(f"r.{n}")) for n in names])

@@ -291,8 +291,10 @@ def read_log_stream(spark: SparkSession, folder: str, fmt: str = "parquet", file
 def record_stream(spark: SparkSession, folder: str, tag: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
     """Typed records of one tag, each id once across all micro-batches."""
     parsed = env.parse_envelopes(read_log_stream(spark, folder, fmt, files_per_batch))
-    typed = env.decode_records(parsed, tag).drop("envelope_id")
-    return typed.filter(F.col("id").isNotNull()).dropDuplicates(["id"])
+    # Only a repeated id marks a copy; records without one are told apart by a key of their own.
+    own = F.coalesce(F.concat(F.lit("line "), F.col("envelope_id").cast("string")), F.uuid())
+    keyed = env.decode_records(parsed, tag).withColumn("_copy_of", F.coalesce(F.col("id").cast("string"), own))
+    return keyed.dropDuplicates(["_copy_of"]).drop("_copy_of", "envelope_id")
 
 
 def _now() -> str:

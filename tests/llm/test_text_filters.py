@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def test_decontamination_finds_windows_and_original_places(spark, docs):
     more = docs.unionByName(spark.createDataFrame([(50, text, None, None)], docs.schema))
     found = {r["row"]["doc_id"]: r for r in decontaminate.find_leaks(more, bench).collect()}
     assert (found[50]["n_words"], found[50]["hits"], found[50]["items"]) == (12, list(range(1, 11)), ["1"])
-    start, end = decontaminate.original_spans(text, __import__("numpy").array(found[50]["hits"]))[0]
+    start, end = decontaminate.original_spans(text, np.array(found[50]["hits"]))[0]
     assert text[start:end] == "W1 w2, w3 w4 w5 w6 w7 w8 w9 w10"
     assert len(found[8]["hits"]) == 8000 and found[8]["items"] == ["2"]
     assert found[None]["hits"] == [0, 1] and found[None]["items"] == []

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from souk.llm.remembered import RememberedIds
+from souk.llm.remembered import RememberedIds, once_per_worker
 from souk.llm.staging import read_corpus
 
 SPACE = "▁"
@@ -51,6 +51,7 @@ class PieceCodec:
             self._text[i], self._spelled[i] = piece, piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self._bytes):
             self._spelled[i] = bytes([b])
+        self._lengths = list(map(len, self._text))
         self._apart: dict[int, bool] = {}
         self._words = RememberedIds(lambda words: self._encode_words([SPACE + w for w in words]))
 
@@ -73,43 +74,42 @@ class PieceCodec:
         before = [self._text[left]] if 0 <= left < self._size else []
         return self._merge("".join(before) + self._text[right]) == [*before, self._text[right]]
 
-    def _last_piece(self, word: str, end: int, column: list[int]) -> int:
-        """The piece that ends the encoding of ``word[:end]``; ``column`` has those of all shorter prefixes.
+    def _extend(self, word: str, column: list[int]) -> None:
+        """Complete ``column``, the last pieces of the shortest prefixes of ``word``, up to the whole word.
 
         A character that is no piece has its code point behind the last id.
         """
-        endings, apart = self._endings, self._apart
-        for start in range(end - 1, -1, -1):
-            piece = endings.get(word[start:end])
-            if piece is None:
-                break
-            if piece >= 0:
-                pair = min(column[start], self._size) * self._size + piece
-                known = apart.get(pair)
-                if known is None:
-                    known = apart[pair] = self._stay_apart(column[start], piece)
-                if known:
-                    return piece
-        return self._size + ord(word[end - 1])
+        endings, apart, size = self._endings, self._apart, self._size
+        for end in range(len(column), len(word) + 1):
+            last = size + ord(word[end - 1])
+            for start in range(end - 1, -1, -1):
+                piece = endings.get(word[start:end])
+                if piece is None:
+                    break
+                if piece >= 0:
+                    left = column[start]
+                    pair = (left if left < size else size) * size + piece
+                    known = apart.get(pair)
+                    if known is None:
+                        known = apart[pair] = self._stay_apart(left, piece)
+                    if known:
+                        last = piece
+                        break
+            column.append(last)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found: dict[str, list[int]] = {}
-        column, before, size = [NO_PIECE], "", self._size
+        column, before, size, lengths = [NO_PIECE], "", self._size, self._lengths
         for word in sorted(words):
-            shared = 0
-            for a, b in zip(before, word, strict=False):
-                if a != b:
-                    break
-                shared += 1
+            shared = len(os.path.commonprefix((before, word)))
             del column[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                column.append(self._last_piece(word, end, column))
+            self._extend(word, column)
             before, at, ids = word, len(word), []
             while at:
                 piece = column[at]
                 if piece < size:
                     ids.append(piece)
-                    at -= len(self._text[piece])
+                    at -= lengths[piece]
                 else:
                     ids += [self._bytes[b] for b in reversed(chr(piece - size).encode("utf-8", "replace"))]
                     at -= 1
@@ -135,28 +135,22 @@ class PieceCodec:
         return b"".join(map(self._spelled.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode_column(text: Column, model: str) -> Column:
-    """Piece ids of a text column as ``array<int>``; NULL and empty texts have none."""
+def coded_column(text: Column, model: str) -> Column:
+    """``struct<ids, decoded>`` of a text column: its piece ids, and the text decoded from them.
+
+    NULL and empty texts have no ids and decode to an empty text.
+    """
+    worker_codec = once_per_worker(lambda: PieceCodec(model))
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model)
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = worker_codec()
         for texts in batches:
             # Slices keep the working set small where texts are long.
             slices = (texts.iloc[k : k + 256] for k in range(0, len(texts), 256))
-            yield pd.Series([ids.astype(np.int32) for own in slices for ids in codec.encode([t or "" for t in own])])
-
-    return F.pandas_udf(encode, "array<int>")(text)
-
-
-def decode_column(ids: Column, model: str) -> Column:
-    """Texts of a column of piece ids; NULL stays NULL."""
-
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model)
-        for rows in batches:
-            yield pd.Series([None if own is None else codec.decode(own) for own in rows], dtype=object)
+            ids = [own.astype(np.int32) for some in slices for own in codec.encode([t or "" for t in some])]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(codec.decode, ids), dtype=object)})
 
-    return F.pandas_udf(decode, "string")(ids)
+    return F.pandas_udf(code, "ids array<int>, decoded string")(text)
 
 
 def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -166,8 +160,8 @@ def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
     space. NULL texts count as empty; repeated rows have equal results.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = docs.select("doc_id", encode_column(F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), decode_column(F.col("ids"), model).alias("decoded"))
+    coded = docs.select("doc_id", coded_column(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").cast("bigint").alias("n_ids"), "coded.decoded")
 
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:

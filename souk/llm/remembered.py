@@ -3,13 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import SparkSession
 
-# Words a task remembers; beyond that it starts anew.
+T = TypeVar("T")
+
+# Words a worker remembers; beyond that it starts anew.
 REMEMBERED_WORDS = 400_000
 
 
+def once_per_worker(make: Callable[[], T]) -> Callable[[], T]:
+    """A function for use in tasks that returns ``make()``, which runs once in each Python worker.
+
+    A worker keeps its own copy of a broadcast value from task to task, so a
+    later task finds what an earlier one put there.
+    """
+    kept = SparkSession.active().sparkContext.broadcast({})
+
+    def get() -> T:
+        if "made" not in kept.value:
+            kept.value["made"] = make()
+        return kept.value["made"]
+
+    return get
+
+
 class _Numbers(dict):
     """Numbers words in the order they are first looked up."""
 

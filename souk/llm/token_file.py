@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from souk.llm.remembered import RememberedIds
+from souk.llm.remembered import RememberedIds, once_per_worker
 from souk.llm.staging import read_corpus
 from souk.plans.storage import run_dir
 
@@ -35,9 +35,12 @@ BLOCK_TOKENS = 1 << 18
 LANES = 512
 CHECKPOINT_STEPS = 128
 
-# Words that are tokenized in one row.
+# Other than plain words, this many are tokenized in one row.
 JOINED = 1000
 
+# Latin letters, then marks: the vocabulary's splitting rule cuts such a word between the two.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+
 # Frequencies of a table add up to 2^SCALE; states stay in [2^31, 2^63).
 SCALE = 18
 _LOW, _WORD = np.uint64(1 << 31), np.uint64(32)
@@ -46,6 +49,17 @@ SEGMENTS = """part int, first bigint, doc_ids array<bigint>, lengths array<bigin
 symbols binary, counts binary, blocks array<binary>"""
 
 
+def byte_characters() -> dict[int, str]:
+    """The visible character by which byte-level vocabularies spell each byte.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for the
+    characters from U+0100 on, in order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = (b for b in range(256) if b not in visible)
+    return {b: chr(b) for b in visible} | {b: chr(0x100 + k) for k, b in enumerate(hidden)}
+
+
 class Encoder:
     """Ids of whole texts; each distinct word is tokenized once.
 
@@ -66,6 +80,9 @@ class Encoder:
         # The vocabulary spells every byte as one character.
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._model = self._tokenizer.model
+        self._characters = byte_characters()
+        self._space, self._marks = self._characters[ord(" ")], {}
         self._words = RememberedIds(self._encode_words)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,24 +90,46 @@ class Encoder:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
 
+    def _spell(self, text: str) -> list[int]:
+        """Ids of a text that the splitting rule leaves whole."""
+        spelled = text.replace(" ", self._space) if text.isascii() else text.encode().decode("latin-1").translate(self._characters)
+        return [token.id for token in self._model.tokenize(spelled)]
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts for words as ``__call__`` cuts them.
 
-        Words that end in text are tokenized in rows of JOINED, which costs
-        half as much, and their ids told apart by the bytes they spell.
+        Plain words go straight to the model. Others that end in text are
+        tokenized in rows of JOINED, and their ids told apart by the bytes they
+        spell.
         """
-        alone = np.array([w[:1] == self.FIRST or not w or w[-1].isspace() for w in words])
+        found: list[list[int] | None] = []
+        for word in words:
+            plain = _PLAIN.fullmatch(word)
+            if plain is None:
+                found.append(None)
+                continue
+            letters, marks = plain.groups()
+            ids = self._spell(f" {letters}")
+            if marks:
+                if marks not in self._marks:
+                    self._marks[marks] = self._spell(marks)
+                ids += self._marks[marks]
+            found.append(ids)
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(others, self._encode_others([words[k] for k in others]), strict=True):
+            found[k] = ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
+    def _encode_others(self, words: list[str]) -> list[np.ndarray]:
+        alone = [w[:1] == self.FIRST or not w or w[-1].isspace() for w in words]
         marked = [w[1:] if w[:1] == self.FIRST else f" {w}" for w in words]
         rest = [w for w, single in zip(marked, alone, strict=True) if not single]
         ids, _ = self._encode(["".join(rest[k : k + JOINED]) for k in range(0, len(rest), JOINED)])
         ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(w.encode()) for w in rest], dtype=np.int64)) + 1
         own_ids, own_sizes = self._encode([w for w, single in zip(marked, alone, strict=True) if single])
-        sizes = np.zeros(len(words), np.int64)
-        sizes[~alone], sizes[alone] = np.diff(ends, prepend=0), own_sizes
-        every = np.zeros(sizes.sum(), np.uint32)
-        owner = np.repeat(alone, sizes)
-        every[~owner], every[owner] = ids, own_ids
-        return every, sizes
+        joined, own = iter(np.split(ids, ends[:-1])), iter(np.split(own_ids, np.cumsum(own_sizes)[:-1]))
+        return [next(own) if single else next(joined) for single in alone]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         whole = [bool(self._whole.search(t)) for t in texts]
@@ -185,10 +224,12 @@ def _segment(part: int, first: int, doc_ids: list, ids: list[np.ndarray]) -> dic
 
 
 def _writer(tokenizer: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    worker_encoder = once_per_worker(lambda: Encoder(tokenizer))
+
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Spark runs a task per core; more threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(), TaskContext.get().partitionId()
         first, size, doc_ids, ids = 0, 0, [], []
         for batch in batches:
             for k in range(0, len(batch), 256):

@@ -38,8 +38,10 @@ CHECKPOINT_STEPS = 128
 # Other than plain words, this many are tokenized in one row.
 JOINED = 1000
 
-# Latin letters, then marks: the vocabulary's splitting rule cuts such a word between the two.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+_SPACE_AFTER_SPACE = re.compile(r"\s ")
+
+# Latin letters, then ASCII marks other than apostrophes: the vocabulary's splitting rule cuts such a word between the two.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
 # Frequencies of a table add up to 2^SCALE; states stay in [2^31, 2^63).
 SCALE = 18
@@ -74,8 +76,7 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([r"\s ", self.FIRST, *special]))
+        self._never_cut = [self.FIRST, *[t.content for t in self._tokenizer.get_added_tokens_decoder().values()]]
         vocabulary = self._tokenizer.get_vocab()
         # The vocabulary spells every byte as one character.
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -132,14 +133,16 @@ class Encoder:
         return [next(own) if single else next(joined) for single in alone]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [bool(self._whole.search(t)) for t in texts]
+        whole = [any(map(t.__contains__, self._never_cut)) or _SPACE_AFTER_SPACE.search(t) is not None for t in texts]
         known = iter(self._words([(self.FIRST + t).split(" ") for t, w in zip(texts, whole, strict=True) if not w]))
         return [self._encode([t])[0] if w else next(known) for t, w in zip(texts, whole, strict=True)]
 
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids and their shares of 2^SCALE, at least 1 each."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     share = np.maximum(1, (counts * (1 << SCALE)) // counts.sum())
     excess = int(share.sum()) - (1 << SCALE)
     if excess > 0:
@@ -211,7 +214,9 @@ def decode_block(block: bytes, share: np.ndarray) -> np.ndarray:
 def _segment(part: int, first: int, doc_ids: list, ids: list[np.ndarray]) -> dict:
     joined = np.concatenate(ids)
     symbols, share = frequency_table(joined)
-    places = np.searchsorted(symbols, joined)
+    place_of = np.zeros(int(symbols[-1]) + 1, np.int32)
+    place_of[symbols] = np.arange(len(symbols))
+    places = place_of[joined]
     return {
         "part": part,
         "first": first,

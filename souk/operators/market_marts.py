@@ -268,13 +268,18 @@ def chat_overview(chats: DataFrame, messages: DataFrame, items: DataFrame, label
     )
 
 
-def marketplace_summary(items: DataFrame, chat_id: int | None = None, seller_id: int | None = None) -> DataFrame:
-    """One row of listing counts (total, active, sold) under optional chat and seller filters."""
+def listings_of(items: DataFrame, chat_id: int | None = None, seller_id: int | None = None) -> DataFrame:
+    """Listings of one chat, of one seller, or both; all of them by default."""
     if chat_id is not None:
         items = items.filter(F.col("chat_id") == F.lit(chat_id))
     if seller_id is not None:
         items = items.filter(F.col("seller_id") == F.lit(seller_id))
-    return items.agg(
+    return items
+
+
+def marketplace_summary(items: DataFrame, chat_id: int | None = None, seller_id: int | None = None) -> DataFrame:
+    """One row of listing counts (total, active, sold) under optional chat and seller filters."""
+    return listings_of(items, chat_id, seller_id).agg(
         F.count(F.lit(1)).alias("total_items"),
         _count_status("active", "active_items"),
         _count_status("sold", "sold_items"),

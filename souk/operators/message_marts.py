@@ -172,6 +172,24 @@ def approx_chat_unique_senders(messages: DataFrame, lg_k: int = SKETCH_LG_K) ->
     )
 
 
+def user_retention(users: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per sign-up month and months since: the month's users and how many of them wrote live messages then.
+
+    ``users`` has one row per id; repeated messages change nothing. Users
+    without a sign-up time and activity before the sign-up month are left out.
+    """
+    month = lambda time: F.trunc(F.col(time).cast("date"), "month")
+    cohorts = users.filter("created_at is not null").select("id", month("created_at").alias("cohort_month"))
+    live = messages.filter("is_deleted = false and sent_at is not null")
+    # One row per sender and month leaves little to join, whatever a busy sender writes.
+    months = live.select("sender_id", month("sent_at").alias("active_month")).distinct()
+    since = F.months_between("active_month", "cohort_month").cast("int").alias("months_since")
+    active = months.join(cohorts, months.sender_id == cohorts.id).filter("active_month >= cohort_month")
+    counted = active.groupBy("cohort_month", since).agg(F.count("*").alias("active_users"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
+    return counted.join(sizes, "cohort_month").select("cohort_month", "months_since", "cohort_users", "active_users")
+
+
 # DuckDB statements stating what the message marts return, over the raw tables.
 LIVE_MESSAGES_SQL = "(SELECT DISTINCT * FROM messages WHERE is_deleted = false)"
 ACTIVE_USERS_SQL = "(SELECT DISTINCT * FROM users WHERE is_active = true)"
@@ -250,3 +268,14 @@ FROM late_stats l LEFT JOIN early e ON e.user_id = l.user_id
 UNION ALL
 SELECT s.*, CAST(1 AS INTEGER) FROM early_stats s WHERE s.user_id NOT IN (SELECT user_id FROM late_stats)
 """
+
+USER_RETENTION_SQL = """
+WITH u AS (SELECT DISTINCT id, CAST(date_trunc('month', created_at) AS DATE) AS cohort_month FROM users WHERE created_at IS NOT NULL),
+a AS (SELECT DISTINCT sender_id, CAST(date_trunc('month', sent_at) AS DATE) AS active_month
+      FROM messages WHERE is_deleted = false AND sent_at IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS n FROM u GROUP BY cohort_month)
+SELECT u.cohort_month, CAST(date_diff('month', u.cohort_month, a.active_month) AS INTEGER) AS months_since,
+       CAST(any_value(s.n) AS BIGINT) AS cohort_users, CAST(count(*) AS BIGINT) AS active_users
+FROM u JOIN a ON a.sender_id = u.id JOIN sizes s ON s.cohort_month = u.cohort_month
+WHERE a.active_month >= u.cohort_month GROUP BY 1, 2
+"""

@@ -115,7 +115,8 @@ def lookup_users(users: DataFrame, ids: DataFrame) -> DataFrame:
 def lookup_sellers(profiles: DataFrame, links: DataFrame, ids: DataFrame) -> DataFrame:
     """One row per requested id: whether a profile has it, its user, name and category ids."""
     wanted = profiles.join(ids, profiles.id == ids.requested_id, "left_semi")
-    with_ids = seller_category_ids(wanted.select("id", "user_id", "display_name"), links)
+    own_links = links.join(ids, links.seller_profile_id == ids.requested_id, "left_semi")
+    with_ids = seller_category_ids(wanted.select("id", "user_id", "display_name"), own_links)
     return ids.join(with_ids, ids.requested_id == with_ids.id, "left").select(
         "requested_id",
         F.col("id").isNotNull().alias("found"),

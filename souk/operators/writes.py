@@ -15,7 +15,9 @@ reproduce that order-dependent outcome over a DataFrame of requests:
   names the field (``max_by`` on ``request_id``), so absent and ``null`` differ.
 
 Every ``apply_*`` returns a ``WriteResult``: one outcome row per request plus
-the rows to append or the tables' new state.
+the rows to append (new records) or the whole tables in their new state
+(updates and deletions). ``changed_listings``, ``changed_profiles`` and
+``category_states`` pick from an updated table what its patches touched.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.jsontext import decode_url_list, encode_url_list
 from souk.operators.browse import rank_rows
+from souk.operators.nested import seller_category_ids
 from souk.operators.requests import cents, field, of_kind, present
 
 
@@ -306,20 +309,20 @@ def _last_values(patches: DataFrame, target: str, fields: dict[str, Column]) ->
 
 
 def _patched(base: DataFrame, last: DataFrame, key: str, target: str, names: list[str]) -> DataFrame:
-    """Rows of ``base`` that have patches, with each patched field replaced.
+    """All rows of ``base``, with each patched field replaced.
 
     Extra columns of ``last`` (other than the per-field markers) are kept.
     """
-    joined = base.join(last, base[key] == last[target], "inner")
+    joined = base.join(last, base[key] == last[target], "left")
     extra = [c for c in last.columns if c != target and not c.startswith(("_set_", "_new_"))]
-    return joined.select(
-        *[base[c] for c in base.columns if c not in names],
-        *[
-            F.when(F.coalesce(F.col(f"_set_{n}"), F.lit(False)), F.col(f"_new_{n}")).otherwise(base[n]).alias(n)
-            for n in names
-        ],
-        *extra,
-    )
+    replaced = {n: F.when(F.coalesce(F.col(f"_set_{n}"), F.lit(False)), F.col(f"_new_{n}")).otherwise(base[n]).alias(n) for n in names}
+    return joined.select(*[replaced.get(c, base[c]) for c in base.columns], *extra)
+
+
+def _touched(table: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Rows of an updated table that an accepted request targeted."""
+    targets = outcome.filter("accepted").select(F.col("target_id").alias("_target"))
+    return table.join(targets, table.id == targets._target, "left_semi")
 
 
 LISTING_PATCH_FIELDS = ["title", "description", "price", "current_price", "is_negotiable", "status", "image_urls"]
@@ -344,11 +347,13 @@ def apply_listing_patches(items: DataFrame, requests: DataFrame) -> WriteResult:
         "image_urls": encode_url_list(decode_url_list(field("image_urls"))),
     }
     last = _last_values(good, "target_id", values)
-    changed = _patched(items, last, "id", "target_id", LISTING_PATCH_FIELDS).select(
-        "id", "title", "description", "price", "current_price", "is_negotiable", "status", "image_urls", "sold_at"
-    )
     outcome = checked.select("request_id", F.col("reason").isNull().alias("accepted"), "reason", "target_id")
-    return WriteResult(outcome, {"marketplace_items": changed})
+    return WriteResult(outcome, {"marketplace_items": _patched(items, last, "id", "target_id", LISTING_PATCH_FIELDS)})
+
+
+def changed_listings(items: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Final state of every listing with an accepted patch."""
+    return _touched(items, outcome).select("id", *LISTING_PATCH_FIELDS, "sold_at")
 
 
 def apply_category_creations(categories: DataFrame, requests: DataFrame) -> WriteResult:
@@ -488,38 +493,29 @@ def apply_seller_patches(profiles: DataFrame, links: DataFrame, categories: Data
         good.groupBy("target_id").agg(
             F.max_by(F.when(touches_profile, F.col("received_at")), F.when(touches_profile, F.col("request_id"))).alias("_touched_at"),
             F.max_by(F.when(sets_links, field("category_ids")), F.when(sets_links, F.col("request_id"))).alias("_link_ids"),
+            F.max(F.when(sets_links, F.struct("request_id", "received_at"))).getField("received_at").alias("_linked_at"),
             F.max(sets_links).alias("_sets_links"),
         ),
         "target_id",
     )
-    changed = _patched(profiles, last, "id", "target_id", PROFILE_PATCH_FIELDS)
-    replaced = changed.filter(F.col("_sets_links")).select("id", F.col("_link_ids").alias("category_ids"))
+    patched = _patched(profiles, last, "id", "target_id", PROFILE_PATCH_FIELDS)
+    replaced = patched.filter("_sets_links").select("id", F.col("_link_ids").alias("category_ids"), "_linked_at")
     new_ids = _known_category_ids(replaced, "id", categories)
-    current = links.groupBy(F.col("seller_profile_id").alias("id")).agg(
-        F.sort_array(F.collect_set("category_id")).alias("_old_ids")
-    )
-    final = (
-        changed.join(new_ids, "id", "left")
-        .join(current, "id", "left")
-        .select(
-            "id", *PROFILE_PATCH_FIELDS,
-            F.when(F.col("_sets_links"), F.coalesce("_kept_ids", F.array().cast("array<bigint>")))
-            .otherwise(F.coalesce("_old_ids", F.array().cast("array<bigint>")))
-            .alias("category_ids"),
-            F.coalesce("_touched_at", "updated_at").alias("updated_at"),
-        )
+    gone = replaced.select(F.col("id").alias("_replaced"))
+    kept_links = links.join(gone, links.seller_profile_id == gone._replaced, "left_anti")
+    added_links = new_ids.join(replaced.select("id", "_linked_at"), "id").select(
+        F.col("id").alias("seller_profile_id"), F.explode("_kept_ids").alias("category_id"), F.col("_linked_at").alias("linked_at")
     )
-    replaced_ids = changed.filter(F.col("_sets_links")).select(F.col("id").alias("_replaced"))
-    kept_links = links.join(replaced_ids, links.seller_profile_id == replaced_ids._replaced, "left_anti")
-    added_links = new_ids.select(F.col("id").alias("seller_profile_id"), F.explode("_kept_ids").alias("category_id"))
     outcome = checked.select("request_id", F.col("reason").isNull().alias("accepted"), "reason", "target_id")
-    return WriteResult(
-        outcome,
-        {
-            "seller_profiles": final,
-            "seller_categories": kept_links.select("seller_profile_id", "category_id").unionByName(added_links),
-        },
-    )
+    updated = patched.withColumn("updated_at", F.coalesce("_touched_at", "updated_at")).select(profiles.columns)
+    return WriteResult(outcome, {"seller_profiles": updated, "seller_categories": kept_links.unionByName(added_links)})
+
+
+def changed_profiles(profiles: DataFrame, links: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Final state of every seller profile with an accepted patch, with its category ids."""
+    touched = _touched(profiles, outcome)
+    own_links = links.join(touched, links.seller_profile_id == touched.id, "left_semi")
+    return seller_category_ids(touched, own_links).select("id", *PROFILE_PATCH_FIELDS, "category_ids", "updated_at")
 
 
 def apply_category_patches(categories: DataFrame, requests: DataFrame) -> WriteResult:
@@ -601,11 +597,12 @@ def apply_category_patches(categories: DataFrame, requests: DataFrame) -> WriteR
         )
     accepted = final_rows.filter(F.col("reason").isNull())
     last = _last_values(accepted, "target_id", {"name": field("name"), "description": field("description")})
-    changed = _patched(categories, last, "id", "target_id", ["name", "description"]).select(
-        "id", "name", "description", F.lit(True).alias("changed")
-    )
-    untouched = categories.join(last, categories.id == last.target_id, "left_anti").select(
-        "id", "name", "description", F.lit(False).alias("changed")
-    )
     outcome = final_rows.select("request_id", F.col("reason").isNull().alias("accepted"), "reason", "target_id")
-    return WriteResult(outcome, {"marketplace_categories": changed.unionByName(untouched)})
+    return WriteResult(outcome, {"marketplace_categories": _patched(categories, last, "id", "target_id", ["name", "description"])})
+
+
+def category_states(categories: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Every category, and whether an accepted patch touched it."""
+    targets = outcome.filter("accepted").select(F.col("target_id").alias("_target")).distinct()
+    marked = categories.join(targets, categories.id == targets._target, "left")
+    return marked.select("id", "name", "description", F.col("_target").isNotNull().alias("changed"))

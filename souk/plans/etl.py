@@ -115,11 +115,15 @@ def run_etl(
     mode: str = "upsert",
 ) -> DataFrame:
     """Run the whole ETL over the tables under ``root`` into the store at ``store_root``."""
-    started = _now()
+    return load_snapshot(take_snapshot(Tables(spark, root), MART_COLUMNS), store_root or run_dir(spark, "store"), as_of, mode)
+
+
+def load_snapshot(snapshot: Snapshot, store_root: str, as_of: datetime | str | None = None, mode: str = "upsert") -> DataFrame:
+    """Build all marts from a snapshot, load them in one commit and return the stored row counts."""
+    spark, started = snapshot.users.sparkSession, _now()
     as_of = as_of or started
-    store_root = store_root or run_dir(spark, "store")
     store = Store(spark, store_root)
-    snapshot = stage_snapshot(take_snapshot(Tables(spark, root), MART_COLUMNS), f"{run_dir(spark, 'snapshot')}", PARALLEL_WRITES)
+    snapshot = stage_snapshot(snapshot, f"{run_dir(spark, 'snapshot')}", PARALLEL_WRITES)
     sizes = {name: df.count() for name, df in snapshot.resources().items()}
     if sum(sizes.values()) == 0:
         raise GateFailed("empty snapshot")

@@ -8,6 +8,7 @@ calls; the operators they compose live in ``souk.operators``.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +17,26 @@ from pyspark.sql import functions as F
 from souk.operators import browse, nested, totals
 from souk.operators import market_marts as mm
 from souk.operators import message_marts as msg
-from souk.plans.etl import conform
+from souk.plans.etl import conform, load_snapshot
 from souk.plans.reports import mart_report
 from souk.plans.snapshot import MART_COLUMNS, take_snapshot
-from souk.plans.storage import Store, run_dir
+from souk.plans.storage import Store, ntz, run_dir
 from souk.schemas import MART_KEYS
-from souk.sources.tables import Tables
+from souk.sources.tables import Tables, distinct_records
 
 
 def _snap(spark: SparkSession, root: str):
     return take_snapshot(Tables(spark, root), MART_COLUMNS)
 
 
-def _load(spark: SparkSession, name: str, mart: DataFrame, store: str | None, replace: bool = False) -> DataFrame:
+def _load(spark: SparkSession, name: str, mart: DataFrame, store: str | None, overwrite: bool = False) -> DataFrame:
     """Load a mart into the reporting store at ``store`` and return the stored rows.
 
-    Keys of earlier loads stay, unless ``replace`` is set. A new store is made
+    Keys of earlier loads stay, unless ``overwrite`` is set. A new store is made
     where none is given.
     """
     target, as_of = Store(spark, store or run_dir(spark, "store")), datetime.now(timezone.utc).replace(tzinfo=None)
-    if replace:
+    if overwrite:
         path = target.stage(name, mart)
     else:
         path = target.upsert(name, conform(name, mart), MART_KEYS[name], as_of)
@@ -83,7 +84,7 @@ def busy_chats(spark: SparkSession, root: str, k: int = 20, store: str | None =
     """The k chats with the most live messages, written over the insight table ``spark_busy_chats``."""
     store = store or run_dir(spark, "store")
     busiest = chat_statistics(spark, root, store).orderBy(F.desc("total_messages"), F.asc("chat_id")).limit(k)
-    return _load(spark, "spark_busy_chats", busiest.select("chat_name", "total_messages", "unique_senders"), store, replace=True)
+    return _load(spark, "spark_busy_chats", busiest.select("chat_name", "total_messages", "unique_senders"), store, overwrite=True)
 
 
 def most_active_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -163,7 +164,9 @@ def top_sellers_by_listings(spark: SparkSession, root: str, k: int = 10) -> Data
 def top_sellers_live(spark: SparkSession, root: str, chat_id: int | None = None, k: int = 10) -> DataFrame:
     """The k known users with the most sold listings, optionally within one chat."""
     t = Tables(spark, root)
-    return mm.top_sellers_live(t.items, t.users, chat_id, k)
+    # Filters go below the removal of copies, so they reach the scan.
+    sold = mm.listings_of(t.raw("marketplace_items"), chat_id).filter("status = 'sold'")
+    return mm.top_sellers_live(distinct_records(sold, "marketplace_items"), t.users, chat_id, k)
 
 
 def report_top_categories(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -186,6 +189,39 @@ def report_top_sellers_by_sold(spark: SparkSession, root: str, k: int = 20) -> D
     return mart_report(seller_statistics(spark, root), "top_sellers_by_sold", k)
 
 
+def report_top_sellers(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00", store: str | None = None) -> DataFrame:
+    """The whole stored ``top_sellers`` mart, most sold listings first, after two loads.
+
+    The first load ranks the listings made before ``cutoff``, the second all
+    others. Sellers that only the first one ranks stay stored.
+    """
+    s, store = _snap(spark, root), store or run_dir(spark, "store")
+    early = F.coalesce(F.col("created_at") < ntz(cutoff), F.lit(False))
+    _load(spark, "top_sellers", mm.top_sellers(s.marketplace_items.filter(early), s.users), store)
+    stored = _load(spark, "top_sellers", mm.top_sellers(s.marketplace_items.filter(~early), s.users), store)
+    return mart_report(stored, "top_sellers")
+
+
+def stored_mart_row_counts(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00", store: str | None = None) -> DataFrame:
+    """Rows of each stored mart after two ETL runs into one store.
+
+    The first run sees messages and listings before ``cutoff``, the second only
+    the others, as after a purge; keys of the first run stay stored.
+    """
+    snapshot, store = _snap(spark, root), store or run_dir(spark, "store")
+    sent, created = (F.coalesce(F.col(c) < ntz(cutoff), F.lit(False)) for c in ("sent_at", "created_at"))
+    early = replace(snapshot, messages=snapshot.messages.filter(sent), marketplace_items=snapshot.marketplace_items.filter(created))
+    late = replace(snapshot, messages=snapshot.messages.filter(~sent), marketplace_items=snapshot.marketplace_items.filter(~created))
+    load_snapshot(early, store)
+    return load_snapshot(late, store)
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per sign-up month: how many of its users still write messages in each later month."""
+    t = Tables(spark, root)
+    return msg.user_retention(t.users, t.raw("messages"))
+
+
 def report_seller_category_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Every category with linked sellers, most sellers first."""
     return mart_report(seller_category_stats(spark, root), "seller_category_ranking")
@@ -207,7 +243,8 @@ def marketplace_summary(
     spark: SparkSession, root: str, chat_id: int | None = None, seller_id: int | None = None
 ) -> DataFrame:
     """Listing counts (total, active, sold) under optional chat and seller filters; 0 is a real id."""
-    return mm.marketplace_summary(Tables(spark, root).items, chat_id, seller_id)
+    matching = mm.listings_of(Tables(spark, root).raw("marketplace_items"), chat_id, seller_id)
+    return mm.marketplace_summary(distinct_records(matching, "marketplace_items"))
 
 
 # Control counts --------------------------------------------------------------
@@ -216,7 +253,7 @@ def marketplace_summary(
 def platform_stats(spark: SparkSession, root: str) -> DataFrame:
     """Platform totals: users, active users, chats and live messages."""
     t = Tables(spark, root)
-    return totals.platform_stats(t.users, t.chats, t.messages)
+    return totals.platform_stats(t.users, t.chats, t.live_messages)
 
 
 def dataset_census(spark: SparkSession, root: str) -> DataFrame:
@@ -333,14 +370,16 @@ def lookup_users(spark: SparkSession, root: str, ids=None) -> DataFrame:
     """Many users looked up by id at once (inactive ones included), with a ``found`` flag."""
     t = Tables(spark, root)
     wanted = nested.id_frame(spark, DEFAULT_LOOKUP_IDS if ids is None else ids)
-    return nested.lookup_users(t.users, wanted)
+    users = t.raw("users")
+    found = users.join(wanted, users.id == wanted.requested_id, "left_semi")
+    return nested.lookup_users(distinct_records(found, "users"), wanted)
 
 
 def lookup_sellers(spark: SparkSession, root: str, ids=None) -> DataFrame:
     """Many seller profiles looked up by id at once, with their category ids and a ``found`` flag."""
     t = Tables(spark, root)
     wanted = nested.id_frame(spark, DEFAULT_LOOKUP_IDS if ids is None else ids)
-    return nested.lookup_sellers(t.seller_profiles, t.seller_categories, wanted)
+    return nested.lookup_sellers(t.seller_profiles, t.raw("seller_categories"), wanted)
 
 
 def normalize_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -485,7 +524,7 @@ def top_users(spark: SparkSession, root: str, k: int = 20, store: str | None = N
     from souk.plans.insights import top_users as rank
 
     store = store or run_dir(spark, "store")
-    return _load(spark, "spark_top_users", rank(user_statistics(spark, root, store), k), store, replace=True)
+    return _load(spark, "spark_top_users", rank(user_statistics(spark, root, store), k), store, overwrite=True)
 
 
 def read_mart_database(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

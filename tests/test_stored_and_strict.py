@@ -10,10 +10,13 @@ from souk.functions.jsontext import is_json_object
 from souk.functions.timeparts import iso_to_utc
 from souk.operators.cleaning import dedupe_handles
 from souk.operators.integrity import row_digest
+from souk.operators.market_marts import top_sellers
 from souk.operators.requests import EMAIL_PATTERN
 from souk.plans import jobs
-from souk.plans.storage import Store, run_dir
+from souk.plans.snapshot import take_snapshot
+from souk.plans.storage import Store, ntz, run_dir
 from souk.sources import envelopes, paged
+from souk.sources.tables import Tables
 from tests.conftest import data_dir
 
 
@@ -86,3 +89,22 @@ def test_a_second_load_keeps_old_keys_and_first_times(spark):
     assert jobs.marketplace_statistics(spark, root, store).count() == 1
     assert Store(spark, store).read("marketplace_statistics").count() == 2
     assert jobs.busy_chats(spark, root, 3, store).count() == Store(spark, store).read("spark_busy_chats").count() == 3
+
+
+def test_top_sellers_of_both_loads_stay_stored(spark):
+    root, cutoff = data_dir("sf0.01"), datetime(2024, 7, 1)
+    snapshot, expected = take_snapshot(Tables(spark, root)), {}
+    early = F.coalesce(F.col("created_at") < ntz(cutoff), F.lit(False))
+    for part in (early, ~early):
+        expected |= {r["seller_id"]: r for r in top_sellers(snapshot.marketplace_items.filter(part), snapshot.users).collect()}
+    rows = jobs.report_top_sellers(spark, root).collect()
+    assert len(rows) > 10 and rows == sorted(expected.values(), key=lambda r: (-r["items_sold"], r["seller_id"]))
+
+
+def test_stored_counts_keep_keys_of_both_runs(spark, tmp_path):
+    root = data_dir("sf0.001")
+    stored = dict(jobs.stored_mart_row_counts(spark, root, store=f"{tmp_path}/store").collect())
+    fresh = dict(jobs.mart_row_counts(spark, root).collect())
+    assert stored["marketplace_statistics"] == 2 and stored["top_sellers"] >= fresh["top_sellers"]
+    whole = ["user_statistics", "chat_statistics", "daily_message_stats", "seller_statistics", "daily_marketplace_stats", "weekday_message_stats"]
+    assert {m: stored[m] for m in whole} == {m: fresh[m] for m in whole}

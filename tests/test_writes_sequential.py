@@ -123,7 +123,8 @@ def test_category_patches_match_replay(spark, scale):
                 state[target][f] = b[f]
         changed.add(target)
     t = Tables(spark, root)
-    got = wr.apply_category_patches(t.categories, t.requests).tables["marketplace_categories"].toPandas()
+    result = wr.apply_category_patches(t.categories, t.requests)
+    got = wr.category_states(result.tables["marketplace_categories"], result.outcome).toPandas()
     actual = {int(r.id): (r.name, None if pd.isna(r.description) else r.description, bool(r.changed)) for r in got.itertuples()}
     expected = {
         cid: (c["name"], None if c["description"] is None or pd.isna(c["description"]) else c["description"], cid in changed)
@@ -203,7 +204,8 @@ def test_listing_patches_match_replay(spark, scale):
             if f in b:
                 row[f] = b[f]
     t = Tables(spark, root)
-    got = wr.apply_listing_patches(t.items, t.requests).tables["marketplace_items"].toPandas().set_index("id")
+    result = wr.apply_listing_patches(t.items, t.requests)
+    got = wr.changed_listings(result.tables["marketplace_items"], result.outcome).toPandas().set_index("id")
     assert set(got.index) == set(state)
 
     def same(a, b):
@@ -359,7 +361,8 @@ def test_seller_patches_match_replay(spark, scale):
         if b.get("category_ids") is not None:
             row["category_ids"] = sorted({c for c in b["category_ids"] if c in categories})
     t = Tables(spark, root)
-    got = wr.apply_seller_patches(t.seller_profiles, t.seller_categories, t.categories, t.requests).tables["seller_profiles"]
+    result = wr.apply_seller_patches(t.seller_profiles, t.seller_categories, t.categories, t.requests)
+    got = wr.changed_profiles(result.tables["seller_profiles"], result.tables["seller_categories"], result.outcome)
     actual = {r.id: r.asDict() for r in got.collect()}
     assert set(actual) == set(state)
     for pid, row in state.items():

@@ -22,6 +22,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.llm.remembered import REMEMBERED_WORDS
 from souk.llm.staging import read_corpus, stage
 
 # Labelled documents to learn from; more change the scores very little.
@@ -65,13 +66,25 @@ def stems(word: str) -> list[str]:
     return [word, *[f"{word[:n]}*" for n in BEGINNINGS if n <= len(word)]]
 
 
-def features(text: str | None, lexicon: Lexicon, label: int | None = None) -> list[float]:
+class WordWeights(dict):
+    """Weight of each word's heaviest entry, looked up in the lexicon once; ``label`` is that of a document to leave out."""
+
+    def __init__(self, lexicon: Lexicon, label: int | None = None) -> None:
+        self._lexicon, self._label = lexicon, label
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = weight = max(self._lexicon.weight(s, self._label) for s in stems(word))
+        return weight
+
+
+def features(text: str | None, weights: WordWeights) -> list[float]:
     """Dense features of a text; all zero without words."""
     text = text or ""
     words = _WORD.findall(text.lower())
     if not words:
         return [0.0] * 9
-    weights = {w: max(lexicon.weight(s, label) for s in stems(w)) for w in set(words)}
     hits = [k for k, w in enumerate(words) if weights[w] > 0]
     near = sum(any(w in SECOND_PERSON for w in words[max(0, k - NEAR) : k + NEAR + 1]) for k in hits)
     found = {words[k] for k in hits}
@@ -138,8 +151,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         return Model(lexicon, None, None, float(lexicon.toxic > 0))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weights = WordWeights(lexicon, 0), WordWeights(lexicon, 1)
         for batch in batches:
-            values = [features(t, lexicon, int(y)) for t, y in zip(batch["text"], batch["label"], strict=True)]
+            values = [features(t, weights[int(y)]) for t, y in zip(batch["text"], batch["label"], strict=True)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"].astype(float), "values": values})
 
     measured = stage(labelled.mapInPandas(measure, f"doc_id bigint, label double, values {_FEATURES}").coalesce(1), "toxicity")
@@ -169,8 +183,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     lexicon = model.lexicon
 
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        weights = WordWeights(lexicon)
         for texts in batches:
-            yield pd.Series([features(t, lexicon) for t in texts], dtype=object)
+            yield pd.Series([features(t, weights) for t in texts], dtype=object)
 
     measured = docs.select(row, array_to_vector(F.pandas_udf(measure, _FEATURES)("text")).alias("features"))
     scored = model.trees.transform(measured).select("row", _margin().alias("margin"))

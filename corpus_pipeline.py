@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.llm import decontaminate, near_duplicates, pieces, quality, toxicity
 from souk.llm.staging import read_corpus, stage
 
+# Documents that share this percentage of their shingles are copies of one text.
+NEAR_PERCENT = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
@@ -25,7 +28,7 @@ def toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.keep_one_each(docs)
+    return near_duplicates.keep_one_each(docs, NEAR_PERCENT)
 
 
 def benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

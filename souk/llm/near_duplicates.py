@@ -12,7 +12,7 @@ overlap, so
 3. inside a group, the joint likelihood of two sketches rules out pairs that
    cannot reach the threshold, and the rest are confirmed on full sets.
 
-A pair at the threshold misses all bands about once in a million pairs; the
+A pair at the threshold misses all bands at most once in a million pairs; the
 likelihood test drops a true pair with a chance below 7 * exp(-20).
 """
 
@@ -33,8 +33,8 @@ from souk.llm.words import spaced_words
 SHINGLE = 5
 PERCENT = 85
 
-# Registers: BANDS keys of ROWS one-byte registers each.
-BANDS, ROWS = 36, 7
+# One-byte registers of a sketch; ``band_rows`` tells how many make a band.
+REGISTERS = 252
 BASE, RATE, TOP = 1.2, 20.0, 255
 
 # Shingles of one block of a group; larger groups are compared block by block.
@@ -77,12 +77,12 @@ class Shingler:
 
 
 class Sketcher:
-    """Turns non-empty sets of hashes into SetSketches of BANDS * ROWS one-byte registers."""
+    """Turns non-empty sets of hashes into SetSketches of REGISTERS one-byte registers."""
 
     def __init__(self) -> None:
         rng = np.random.default_rng(20210)
-        self._factors = rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self._offsets = rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
+        self._factors = rng.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self._offsets = rng.integers(0, 1 << 63, REGISTERS, dtype=np.uint64)
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         least = np.full(len(self._factors), np.iinfo(np.uint64).max, np.uint64)
@@ -94,20 +94,26 @@ class Sketcher:
         return np.clip(np.floor(1 - np.log(np.maximum(exponential, 1e-300)) / np.log(BASE)), 0, TOP).astype(np.uint8)
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """One number per band: its registers below, its place above."""
-    keys = np.zeros((BANDS, 8), np.uint8)
-    keys[:, :ROWS] = sketch.reshape(BANDS, ROWS)
-    keys[:, 7] = np.arange(BANDS)
+def band_rows(percent: int) -> int:
+    """Registers of a band: as many as let a pair at the threshold miss all bands at most once in a million."""
+    equal = 1 - _fall(1 - percent / 100)
+    return next((n for n in (7, 6, 4, 3, 2) if (1 - equal**n) ** (REGISTERS // n) < 1e-6), 1)
+
+
+def band_keys(sketch: np.ndarray, rows: int) -> np.ndarray:
+    """One number per band of ``rows`` registers: the registers below, its place above."""
+    keys = np.zeros((REGISTERS // rows, 8), np.uint8)
+    keys[:, :rows] = sketch.reshape(-1, rows)
+    keys[:, 7] = np.arange(len(keys))
     return keys.reshape(-1).view("<i8")
 
 
 def sketch_of(keys: np.ndarray) -> np.ndarray:
     """The registers that ``band_keys`` packed."""
-    return np.asarray(keys, "<i8").view(np.uint8).reshape(BANDS, 8)[:, :ROWS].reshape(-1)
+    return np.asarray(keys, "<i8").view(np.uint8).reshape(-1, 8)[:, : REGISTERS // len(keys)].reshape(-1)
 
 
-def _sketch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch_batches(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
     shingler, sketcher = Shingler(), Sketcher()
     for batch in batches:
         sets = [shingler(t) for t in batch["text"]]
@@ -116,7 +122,7 @@ def _sketch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(s) for s in sets],
                 "digest": [digest(s) for s in sets],
-                "bands": [band_keys(sketcher(s)) if len(s) else None for s in sets],
+                "bands": [band_keys(sketcher(s), rows) if len(s) else None for s in sets],
             }
         )
 
@@ -130,7 +136,7 @@ def _fall(x: np.ndarray) -> np.ndarray:
     return -np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
 
 
-def plausible(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def plausible(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Which of ``sketches`` may reach the threshold with ``sketch``.
 
     Compares the joint likelihood of the registers at the threshold with that
@@ -138,7 +144,7 @@ def plausible(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.nda
     likely.
     """
     above, below = (sketch > sketches).sum(1), (sketch < sketches).sum(1)
-    equal = BANDS * ROWS - above - below
+    equal = REGISTERS - above - below
     share = size / (size + sizes)
 
     def likelihood(similarity: float) -> np.ndarray:
@@ -146,11 +152,11 @@ def plausible(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.nda
         log = lambda p: np.log(np.maximum(p, 1e-12))
         return above * log(up) + below * log(down) + equal * log(1 - up - down)
 
-    at = likelihood(PERCENT / 100)
-    return np.max([likelihood(s) for s in (0.0, 0.2, 0.35, 0.5, 0.6, 0.7, 0.77)], axis=0) - at < 20
+    lower = [s for s in (0.0, 0.2, 0.35, 0.5, 0.6, 0.7, 0.77) if 100 * s < percent]
+    return np.max([likelihood(s) for s in lower], axis=0) - likelihood(percent / 100) < 20
 
 
-def link_group(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray) -> np.ndarray:
+def link_group(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the smallest id that confirmed links reach within the group.
 
     Shared shingles are counted through postings, so a member meets only sets
@@ -168,20 +174,20 @@ def link_group(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray) ->
         open_pairs = label != label[i]
         if not open_pairs.any():
             break
-        if not (plausible(sketches[i], sizes[i], sketches[open_pairs], sizes[open_pairs])).any():
+        if not plausible(sketches[i], sizes[i], sketches[open_pairs], sizes[open_pairs], percent).any():
             continue
         start, end = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], side="right")
         length = end - start
         places = np.repeat(start - np.r_[0, np.cumsum(length)[:-1]], length) + np.arange(length.sum())
         shared = np.bincount(owner[places], minlength=len(sets))
-        linked = open_pairs & (100 * shared >= PERCENT * (sizes[i] + sizes - shared))
+        linked = open_pairs & (100 * shared >= percent * (sizes[i] + sizes - shared))
         if linked.any():
             joined = np.unique(np.r_[label[linked], label[i]])
             label[np.isin(label, joined)] = joined[0]
     return ids[order][label]
 
 
-def _link_blocks(group: pd.DataFrame) -> pd.DataFrame:
+def _link_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Confirmed links (a, b) of one pair of blocks, as few as hold its members together."""
     shingler = Shingler()
     sets = [shingler(t) for t in group["text"]]
@@ -190,7 +196,7 @@ def _link_blocks(group: pd.DataFrame) -> pd.DataFrame:
     kept = group.index[group["own"] & ~group.duplicated(["digest", "own"])]
     sketches = np.array([sketch_of(b) for b in group["bands"][kept]])
     ids = group["doc_id"][kept].to_numpy()
-    return pd.DataFrame({"a": ids, "b": link_group(ids, [sets[k] for k in kept], sketches)}).query("a != b")
+    return pd.DataFrame({"a": ids, "b": link_group(ids, [sets[k] for k in kept], sketches, percent)}).query("a != b")
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:
@@ -200,7 +206,7 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     return connected_components(keyed.join(heads, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
 
 
-def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between sets of a candidate group, confirmed on the full sets.
 
     A group whose shingles exceed a block's is dealt to blocks, and every pair
@@ -218,25 +224,25 @@ def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> Dat
     paired = paired.select(
         "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "text", "digest", "bands"
     )
-    return paired.groupBy("component", "x", "y").applyInPandas(_link_blocks, "a bigint, b bigint")
+    return paired.groupBy("component", "x", "y").applyInPandas(lambda group: _link_blocks(group, percent), "a bigint, b bigint")
 
 
-def find_near_duplicates(docs: DataFrame) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs(doc_id, text)``.
 
-    Documents are linked when their sets share at least PERCENT percent of
+    Documents are linked when their sets share at least ``percent`` percent of
     their union; ``component_id`` is the smallest ``doc_id`` that links reach,
     and only that document is kept. Texts without words have an empty set and
     are linked with nothing. Rows that repeat a ``doc_id`` are judged by their
     own texts. A row without ``doc_id`` can't name a component: it gets none
     and is kept.
     """
-    docs = docs.select("doc_id", "text")
-    sketched = stage(docs.mapInPandas(_sketch_batches, SKETCHED), "sketches")
+    docs, rows = docs.select("doc_id", "text"), band_rows(percent)
+    sketched = stage(docs.mapInPandas(lambda batches: _sketch_batches(batches, rows), SKETCHED), "sketches")
     usable = sketched.filter("n_shingles > 0 and doc_id is not null")
     sets = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
     sets = stage(sets.select("digest", "first.*"), "sketches")
-    links = _confirmed_links(docs, sets, stage(_candidate_groups(sets), "candidates"))
+    links = _confirmed_links(docs, sets, stage(_candidate_groups(sets), "candidates"), percent)
     groups = connected_components(links)
     named = sets.join(groups, sets["doc_id"] == groups["node"], "left")
     named = named.select("digest", F.coalesce("component", "doc_id").alias("component"))
@@ -250,8 +256,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return find_near_duplicates(read_corpus(spark, root, "documents"))
 
 
-def keep_one_each(docs: DataFrame) -> DataFrame:
+def keep_one_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near duplicates, with the columns it came with."""
-    kept = find_near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
+    kept = find_near_duplicates(docs, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
     named = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.filter("doc_id is null"))

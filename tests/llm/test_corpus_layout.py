@@ -9,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from souk.llm import derivatives, near_duplicates, pieces, reshard, token_file, toxicity
 from souk.llm.components import connected_components
 
@@ -53,6 +54,27 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert kept.columns == table.columns and kept.count() == len(set(label.values())) + 1
 
 
+def test_corpus_keeps_one_of_copies_from_80_percent_on(spark, tmp_path):
+    words = random_text(random.Random(5), 104).split()
+    # Made-up copies: 2 changed words leave 90 of 110 shingles shared, 3 leave 85 of 115.
+    two, three = list(words), list(words)
+    for k in (20, 50, 80):
+        three[k] = "changed"
+    two[20] = two[50] = "altered"
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(two)), (3, " ".join(three))], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.duplicates(spark, docs, str(tmp_path)).collect()} == {1, 3}
+    assert near_duplicates.keep_one_each(docs).count() == 3
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_hold_all_registers_and_rarely_miss(percent):
+    rows = near_duplicates.band_rows(percent)
+    sketch = np.arange(near_duplicates.REGISTERS).astype(np.uint8)
+    assert (near_duplicates.sketch_of(near_duplicates.band_keys(sketch, rows)) == sketch).all()
+    equal = 1 - near_duplicates._fall(1 - percent / 100)
+    assert (1 - equal**rows) ** (near_duplicates.REGISTERS // rows) < 1e-6
+
+
 def test_token_file_reads_back_what_the_library_encodes(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame([(9 - k, t) for k, t in enumerate(TEXTS)], "doc_id bigint, text string")

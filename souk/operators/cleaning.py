@@ -2,8 +2,8 @@
 usernames unique within a batch.
 
 Lengths are in Unicode characters. The cleaning rules are column
-expressions; the handle assignment is order-dependent and runs per group of
-names that can collide (see ``dedupe_handles``).
+expressions; the handle assignment is order-dependent where names can collide
+(see ``dedupe_handles``).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.operators.browse import rank_rows
@@ -74,6 +74,13 @@ def clean_signups(requests: DataFrame) -> DataFrame:
 # Names whose roots share this many leading characters are assigned together.
 ROOT_PREFIX = 40
 
+# Requests of one root that a single task replays; larger roots are settled in rounds.
+REPLAYED = 100_000
+# Rows that one task scans for a running maximum.
+CHUNK = 100_000
+# Runs of up to 2^(RUN_LEVELS - 1) requested names are passed in one step.
+RUN_LEVELS = 24
+
 
 def name_root(name: Column) -> Column:
     """Group key of names that can collide: the first 40 characters without ``_<digits>`` tails.
@@ -110,6 +117,76 @@ def _assign(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"request_id": group["request_id"].to_numpy(), "username": out})
 
 
+def _stem(base: Column, k: Column) -> Column:
+    """What is left of a base before ``_k`` when the result has to fit."""
+    return F.substring(base, F.lit(1), F.lit(USERNAME_MAX - 1) - F.char_length(k.cast("string")))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Raise ``k`` until it grows with ``request_id`` among requests that try the same names.
+
+    Those have one base, or bases that are cut to one stem from this length of
+    ``k`` on. The running maximum is taken chunk by chunk, so a hot name isn't
+    gathered in one task.
+    """
+    digits = F.char_length(F.col("k").cast("string"))
+    is_cut = F.char_length("_base") >= USERNAME_MAX - 1 - digits
+    line = F.struct(_stem(F.col("_base"), F.col("k")).alias("stem"), F.when(is_cut, digits).otherwise(0).alias("digits"))
+    ranked = rank_rows(rows.withColumn("_line", line), [F.col("_line").asc(), F.col("request_id").asc()])
+    ahead = F.struct("_line", (F.col("k") - F.col("position")).alias("by"))
+    chunked = ranked.select("*", ahead.alias("_ahead"), F.floor(F.col("position") / CHUNK).alias("_chunk"))
+    most = chunked.groupBy("_chunk").agg(F.max("_ahead").alias("_most"))
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    most = most.select("_chunk", F.max("_most").over(earlier).alias("_before"))
+    so_far = F.max("_ahead").over(Window.partitionBy("_chunk").orderBy("position"))
+    spread = chunked.withColumn("_ahead", so_far).join(F.broadcast(most), "_chunk")
+    k = F.col("position") + F.greatest("_ahead", "_before")["by"]
+    return spread.select("request_id", "_base", k.alias("k"))
+
+
+def _requested_runs(rows: DataFrame) -> DataFrame:
+    """Aligned runs of 2^level numbers whose names ``stem_k`` are all requested, and when the last one is."""
+    parts = r"(?s)^(.*)_([1-9][0-9]{0,17})$"
+    names = rows.filter("k = 0").filter(F.col("_base").rlike(parts)).select(
+        F.regexp_extract("_base", parts, 1).alias("stem"),
+        F.regexp_extract("_base", parts, 2).cast("bigint").alias("number"),
+        "request_id",
+        F.explode(F.sequence(F.lit(0), F.lit(RUN_LEVELS - 1))).alias("level"),
+    )
+    runs = names.groupBy("stem", "level", F.expr("shiftright(number, level)").alias("run"))
+    return runs.agg(F.count("*").alias("n"), F.max("request_id").alias("requested")).filter("n = shiftleft(1L, level)")
+
+
+def _settle(rows: DataFrame) -> DataFrame:
+    """Sequential assignment of ``rows(request_id, _base, _repeat)`` in rounds over all requests at once.
+
+    ``k`` is the number a request tries, 0 for its own name. Of the requests
+    that try one name the earliest holds it, and the others go on to a later
+    number. A number is only passed when an earlier request has it, so once no
+    two requests try the same name, each has what it gets one at a time.
+    """
+    rows = rows.select("request_id", "_base", F.col("_repeat").cast("bigint").alias("k")).checkpoint()
+    runs = _requested_runs(rows).checkpoint()
+    while True:
+        rows = rows.filter("k = 0").unionByName(_spread(rows.filter("k > 0")))
+        stem = _stem(F.col("_base"), F.col("k"))
+        name = F.when(F.col("k") == 0, F.col("_base")).otherwise(F.concat(stem, F.lit("_"), F.col("k").cast("string")))
+        rows = rows.withColumn("username", name).checkpoint()
+        clashes = rows.groupBy("username").agg(F.min("request_id").alias("_holder"), F.count("*").alias("n")).filter("n > 1")
+        losers = rows.join(clashes, "username").filter("request_id <> _holder").select("request_id", "_base", "k").checkpoint()
+        if losers.isEmpty():
+            return rows.select("request_id", "username")
+        levels = F.explode(F.sequence(F.lit(0), F.lit(RUN_LEVELS - 1))).alias("level")
+        tried = losers.filter("k > 0").select(F.col("request_id").alias("_id"), "_base", "k", stem.alias("stem"), levels)
+        passed = tried.withColumn("run", F.expr("shiftright(k, level)")).join(runs, ["stem", "level", "run"])
+        end = F.expr("shiftleft(run + 1, level)")
+        passed = passed.filter((F.col("requested") < F.col("_id")) & (_stem(F.col("_base"), end - 1) == F.col("stem")))
+        ends = passed.groupBy("_id").agg(F.max(end).alias("_end"))
+        moved = losers.join(ends, losers["request_id"] == ends["_id"], "left")
+        moved = moved.select("request_id", "_base", F.greatest(F.col("k") + 1, "_end").alias("k"))
+        rows = rows.drop("username").join(losers, "request_id", "left_anti").unionByName(moved)
+
+
 def dedupe_handles(cleaned: DataFrame) -> DataFrame:
     """Unique usernames in request order, with ``_k`` suffixes for repeats and empties.
 
@@ -123,8 +200,12 @@ def dedupe_handles(cleaned: DataFrame) -> DataFrame:
     j-th repeat simply takes ``base_j``, numbered by a distributed ranking,
     however many repeats there are. Only name roots where a generated name
     can meet a requested one are replayed in request order, one root group
-    per task (``applyInPandas``).
+    per task (``applyInPandas``), and roots of more than REPLAYED requests are
+    settled in distributed rounds with the same result.
     """
+    from souk.plans.storage import shared_dir
+
+    shared_dir(cleaned.sparkSession)
     base = F.coalesce(F.col("username"), F.lit(""))
     rows = cleaned.select("request_id", "username", base.alias("_base"))
     firsts = rows.filter(F.col("_base") != "").groupBy("_base").agg(F.min("request_id").alias("_first"))
@@ -154,8 +235,10 @@ def dedupe_handles(cleaned: DataFrame) -> DataFrame:
         clashing.unionByName(needs_cut).unionByName(stealable).select(name_root(F.col("_base")).alias("_root")).distinct()
     )
     keyed = marked.withColumn("_root", name_root(F.col("username")))
-    hard = keyed.join(hard_roots, "_root", "left_semi")
-    easy = keyed.join(hard_roots, "_root", "left_anti")
+    sizes = keyed.join(hard_roots, "_root", "left_semi").groupBy("_root").agg(F.count("*").alias("_size")).checkpoint()
+    large = sizes.filter(F.col("_size") > REPLAYED)
+    hard = keyed.join(sizes.filter(F.col("_size") <= REPLAYED), "_root", "left_semi")
+    easy = keyed.join(sizes, "_root", "left_anti")
 
     kept = easy.filter(~F.col("_repeat")).select("request_id", F.col("_base").alias("username"))
     gens = easy.filter("_repeat").select("request_id", "_base")
@@ -169,6 +252,8 @@ def dedupe_handles(cleaned: DataFrame) -> DataFrame:
         lambda pdf: _assign(pdf[["request_id", "username"]]), "request_id bigint, username string"
     )
     assigned = kept.unionByName(numbered).unionByName(replayed)
+    if not large.isEmpty():
+        assigned = assigned.unionByName(_settle(keyed.join(large, "_root", "left_semi")))
     return assigned.select("request_id", "username", F.concat("username", F.lit(HANDLE_EMAIL_DOMAIN)).alias("email"))
 
 

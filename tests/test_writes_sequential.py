@@ -7,10 +7,12 @@ Spark operators must reach the same outcome on whole batches.
 
 import json
 import os
+import random
 
 import pandas as pd
 import pytest
 
+from souk.operators import cleaning
 from souk.operators import writes as wr
 from souk.operators.cleaning import clean_signups, dedupe_handles
 from souk.operators.requests import validate
@@ -435,3 +437,16 @@ def test_dedupe_handles_mixed_groups(spark):
     df = spark.createDataFrame(names, "request_id bigint, username string")
     got = {r.request_id: r.username for r in dedupe_handles(df).collect()}
     assert got == _replay_handles(sorted(names))
+
+
+def test_large_clashing_name_groups_are_settled_without_one_task(spark, monkeypatch):
+    # Made-up cleaned names: hot names among requested names with numbers, long ones that are cut, and empties.
+    rng = random.Random(7)
+    pool = ["", "a", "a", "a", "a_1", "a_7", "a_1_1", "a_01", "_2", "b" * 50, "b" * 49, "b" * 48 + "_1", "b" * 47 + "_10"]
+    names = [f"u_{k}" for k in range(1, 40)] + ["u"] * 60 + [rng.choice(pool) for _ in range(400)]
+    rows = [(i, n or None) for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, "request_id bigint, username string")
+    monkeypatch.setattr(cleaning, "REPLAYED", 0)
+    monkeypatch.setattr(cleaning, "CHUNK", 50)
+    monkeypatch.setattr(cleaning, "_assign", None)
+    assert {r.request_id: r.username for r in dedupe_handles(df).collect()} == _replay_handles(rows)

@@ -40,7 +40,8 @@ NOTICES = {
 
 TAG = "spdx license identifier"
 TAGGED = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+TOKEN = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?")
+SPACED_TOKEN = re.compile(r"[ \t]*(" + TOKEN.pattern + ")")
 BINDS = {"with": 3, "and": 2, "or": 1}
 
 PERMISSIVE = frozenset(["mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "cc-by-4.0", "unlicense", "zlib"])
@@ -77,6 +78,23 @@ def to_postfix(expression: str) -> list[str] | None:
     return out + waiting[::-1]
 
 
+def leading_expression(line: str) -> str:
+    """The longest well-formed expression that ``line`` starts with; what follows it is no part of the tag."""
+    at = end = depth = 0
+    operand_next = True
+    while found := SPACED_TOKEN.match(line, at):
+        token, at = found[1].lower(), found.end()
+        if (token == "(" or token not in BINDS and token != ")") != operand_next:
+            break
+        depth += (token == "(") - (token == ")")
+        if depth < 0:
+            break
+        operand_next = token == "(" or token in BINDS
+        if not operand_next and not depth:
+            end = at
+    return line[:end]
+
+
 def is_permitted(postfix: list[str], allowed: Set[str] = PERMISSIVE) -> bool:
     """Whether the licences in ``allowed`` satisfy the expression; an exception never narrows its licence."""
     values: list[bool] = []
@@ -116,7 +134,7 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             labels.add(label)
             score = max(score, 0.9 if base_label else 0.7)
         else:
-            for expression in map(to_postfix, TAGGED.findall(text)):
+            for expression in map(to_postfix, map(leading_expression, TAGGED.findall(text))):
                 if expression:
                     licences = [t for k, t in enumerate(expression) if t not in BINDS and expression[k + 1 : k + 2] != ["with"]]
                     labels.update(licences)

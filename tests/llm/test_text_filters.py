@@ -87,6 +87,16 @@ def test_expressions(expression, postfix):
     assert licenses.to_postfix(expression) == postfix
 
 
+@pytest.mark.parametrize(
+    ("line", "expression"),
+    [("MIT -->", "MIT"), ("MIT-->", "MIT"), ("MIT Copyright 2020", "MIT"), ("(MIT OR ISC) AND (GPL", "(MIT OR ISC)"), ("GPL-2.0+ WITH x */", "GPL-2.0+ WITH x"), ("MIT) x", "MIT"), ("MIT, ISC", "MIT"), ("(MIT", ""), ("--", "")],
+)
+def test_tags_end_where_their_expression_ends(line, expression):
+    assert licenses.leading_expression(line) == expression
+    found = licenses.scan(f"<!-- SPDX-License-Identifier: {line}", licenses._automaton())
+    assert found[6] == (1.0 if expression else 0.0)
+
+
 def test_url_rules_and_aliases(spark):
     addresses = [
         "HTTP://A.Example.com/en/x?y", "http://www.example.com/en/1", "http://q.com", "http://b.net/es/1", "https://c.org/1", "d.org", None, "http://e.org/a#b", "http://c.org/1.html",

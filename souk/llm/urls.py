@@ -36,8 +36,9 @@ RULES = (
 )
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-CANONICAL_LINK = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*\bhref\s*=\s*["']?(https?://[^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?(https?://[^"'\s>]+)"""
+# Whole tags; a ``>`` inside a quoted value doesn't end them.
+LINKING_TAG = r"""(?i)<(?:link|meta|base)\b(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+REFRESH_TARGET = r"""(?i)\burl\s*=\s*["']?\s*([^"'\s]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -61,13 +62,56 @@ def plain_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(\.html?|/)$", "")))
 
 
-def alias_links(pages: DataFrame) -> DataFrame:
-    """Edges (a, b) between plain addresses that canonical links or refreshes in ``html`` join."""
-    target = lambda pattern: F.regexp_extract("html", pattern, 1)
-    found = pages.select(
-        plain_address(F.col("url")).alias("a"), F.explode(F.array(target(CANONICAL_LINK), target(REFRESH))).alias("to")
+def attribute(tag: Column, name: str) -> Column:
+    """An attribute's value, wherever it stands in the tag; empty without one."""
+    value = r"""(?:"([^"]*+)"|'([^']*+)'|([^\s"'>][^\s>]*+))"""
+    others = rf"(?:[\s/]*+(?!{name}\s*=)[^\s=>/]++(?:\s*+=\s*+{value.replace('([', '(?:[')})?+)*+"
+    pattern = rf"(?i)^<\w++{others}[\s/]*+{name}\s*+=\s*+{value}"
+    return F.trim(F.concat(*[F.regexp_extract(tag, pattern, k) for k in (1, 2, 3)]))
+
+
+def without_dots(path: Column) -> Column:
+    """The path without ``.`` and ``..`` segments."""
+    parts = F.split(path, "/")
+    open_end = F.when(F.element_at(parts, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    up = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    step = lambda kept, x: F.when(x == ".", kept).when(x == "..", up(kept)).otherwise(F.array_append(kept, x))
+    kept = F.aggregate(parts, F.array().cast("array<string>"), step)
+    return F.array_join(F.concat(kept, open_end), "/")
+
+
+def resolve(target: Column, page: Column) -> Column:
+    """The http address that ``target`` means on ``page``; NULL for other schemes."""
+    origin, path = F.concat(F.lit("http://"), host_of(page)), path_of(page)
+    folder = F.concat(F.lit("/"), F.regexp_replace(path, r"^/|[^/]*$", ""))
+    plain = F.regexp_extract(target, r"^[^?#]*", 0)
+    return (
+        F.when(target.rlike("(?i)^https?://"), target)
+        .when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), F.lit(None).cast("string"))
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(plain == "", page)
+        .when(target.startswith("/"), F.concat(origin, without_dots(plain)))
+        .otherwise(F.concat(origin, without_dots(F.concat(folder, plain))))
     )
-    return found.filter("to <> ''").select("a", plain_address(F.col("to")).alias("b"))
+
+
+def alias_links(pages: DataFrame) -> DataFrame:
+    """Edges (a, b) between plain addresses that canonical links or refreshes in ``html`` join.
+
+    Relative targets are resolved against the page's ``<base>``, or else its address.
+    """
+    tags = F.regexp_extract_all("html", F.lit(LINKING_TAG), F.lit(0))
+    told = F.filter(tags, lambda t: t.rlike("(?i)canonical|refresh"))
+    base = F.get(F.filter(tags, lambda t: t.rlike(r"(?is)^<base\b.*\bhref\s*=")), F.lit(0))
+    found = pages.select("url", told.alias("told"), base.alias("base")).filter(F.size("told") > 0)
+    found = found.select("url", F.coalesce(resolve(attribute(F.col("base"), "href"), F.col("url")), "url").alias("from"), F.explode("told").alias("tag"))
+    tag = F.col("tag")
+    canonical = tag.rlike(r"(?i)^<link\b") & attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
+    refresh = tag.rlike(r"(?i)^<meta\b") & (F.lower(attribute(tag, "http-equiv")) == "refresh")
+    to = F.when(canonical, attribute(tag, "href")).when(refresh, F.regexp_extract(attribute(tag, "content"), REFRESH_TARGET, 1))
+    found = found.select("url", "from", to.alias("to")).filter("to <> ''")
+    edges = found.select(plain_address(F.col("url")).alias("a"), plain_address(resolve(F.col("to"), F.col("from"))).alias("b"))
+    return edges.filter("a is not null and b is not null")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:

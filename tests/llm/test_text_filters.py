@@ -111,3 +111,23 @@ def test_url_rules_and_aliases(spark):
     assert rows[4][3] == rows[7][3] == rows[8][3] == "block"
     allowed = pages.unionByName(spark.createDataFrame([(20, "http://q.com/ok")], pages.schema))
     assert {r["page_id"]: r["verdict"] for r in urls.judge_urls(allowed, links).filter(F.col("page_id").isin(3, 4)).collect()} == {3: "block", 4: "allow"}
+
+
+@pytest.mark.parametrize(
+    ("html", "target"),
+    [
+        ("<link rel='canonical' href='https://b.net/es/1'>", "b.net/es/1"),
+        ('<LINK href="/es/1?x" title="a > b" rel=canonical>', "a.org/es/1"),
+        ('<link href=../up/./1.html rel="x canonical"/>', "a.org/up/1"),
+        ("<link rel=canonical href=next>", "a.org/d/next"),
+        ('<meta content="0; URL=//www.c.com/z" http-equiv="Refresh">', "c.com/z"),
+        ("<base href='/other/'><link href='1' rel='canonical'>", "a.org/other/1"),
+        ("<link title='rel=canonical' href='/es/1' rel='next'>", None),
+        ("<link rel=canonical href='mailto:x'>", None),
+        (None, None),
+    ],
+)
+def test_links_are_read_in_any_order_and_resolved(spark, html, target):
+    # Made-up pages.
+    pages = spark.createDataFrame([("http://www.a.org/d/page?q", html)], "url string, html string")
+    assert [tuple(r) for r in urls.alias_links(pages).collect()] == ([("a.org/d/page", target)] if target else [])

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.components import connected_components
@@ -44,7 +44,7 @@ BLOCK_SHINGLES = 1_000_000
 FACTOR = 0x5851F42D4C957F2D
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
-SKETCHED = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
+SKETCHED = "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, bands array<bigint>"
 
 
 class Shingler:
@@ -120,6 +120,7 @@ def _sketch_batches(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.D
         yield pd.DataFrame(
             {
                 "doc_id": batch["doc_id"],
+                "text_key": batch["text_key"],
                 "n_shingles": [len(s) for s in sets],
                 "digest": [digest(s) for s in sets],
                 "bands": [band_keys(sketcher(s), rows) if len(s) else None for s in sets],
@@ -195,15 +196,24 @@ def _link_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     group["own"] = [digest(s) == d for s, d in zip(sets, group["digest"], strict=True)]
     kept = group.index[group["own"] & ~group.duplicated(["digest", "own"])]
     sketches = np.array([sketch_of(b) for b in group["bands"][kept]])
-    ids = group["doc_id"][kept].to_numpy()
-    return pd.DataFrame({"a": ids, "b": link_group(ids, [sets[k] for k in kept], sketches, percent)}).query("a != b")
+    a = group.loc[kept, ["doc_id", "part"]].reset_index(drop=True)
+    order = a.sort_values(["doc_id", "part"]).index.to_numpy()
+    place = np.argsort(order)
+    b = a.iloc[order[link_group(place, [sets[k] for k in kept], sketches, percent)]].reset_index(drop=True)
+    links = pd.DataFrame({"a_id": a["doc_id"], "a_part": a["part"], "b_id": b["doc_id"], "b_part": b["part"]})
+    return links.query("a_id != b_id or a_part != b_part")
+
+
+def _node() -> Column:
+    """Names a set by its doc_id; ``part`` tells sets apart whose rows repeat one."""
+    return F.struct("doc_id", F.xxhash64("digest").alias("part"))
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:
     """(``node``, ``component``) of sets that agree in some band with another."""
-    keyed = sets.select("doc_id", F.explode("bands").alias("band"))
-    heads = keyed.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    return connected_components(keyed.join(heads, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
+    keyed = sets.select(_node().alias("node"), F.explode("bands").alias("band"))
+    heads = keyed.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
+    return connected_components(keyed.join(heads, "band").select(F.col("node").alias("a"), F.col("head").alias("b")))
 
 
 def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -212,19 +222,40 @@ def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, percen
     A group whose shingles exceed a block's is dealt to blocks, and every pair
     of blocks is compared by a task of its own, so no group is gathered whole.
     """
-    members = groups.join(sets, groups["node"] == sets["doc_id"]).drop("node")
+    members = groups.join(sets.withColumn("node", _node()), "node").withColumn("part", F.col("node.part")).drop("node")
     sizes = members.groupBy("component").agg(
         F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
     )
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "component").select("doc_id", "component", "digest", "bands", "blocks", block.alias("block"))
+    placed = members.join(sizes, "component").select("doc_id", "part", "component", "digest", "bands", "blocks", block.alias("block"))
     texts = docs.select("doc_id", "text").join(placed, "doc_id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     paired = texts.select("*", other)
     paired = paired.select(
-        "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "text", "digest", "bands"
+        "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "part", "text", "digest", "bands"
     )
-    return paired.groupBy("component", "x", "y").applyInPandas(lambda group: _link_blocks(group, percent), "a bigint, b bigint")
+    links = paired.groupBy("component", "x", "y").applyInPandas(
+        lambda group: _link_blocks(group, percent), "a_id bigint, a_part bigint, b_id bigint, b_part bigint"
+    )
+    end = lambda x: F.struct(F.col(f"{x}_id").alias("doc_id"), F.col(f"{x}_part").alias("part")).alias(x)
+    return links.select(end("a"), end("b"))
+
+
+def _judge(docs: DataFrame, percent: int) -> DataFrame:
+    """Result of ``find_near_duplicates`` with each row's ``text_key`` and the ``digest`` of its set."""
+    docs, rows = docs.select("doc_id", "text"), band_rows(percent)
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    sketched = stage(keyed.mapInPandas(lambda batches: _sketch_batches(batches, rows), SKETCHED), "sketches")
+    usable = sketched.filter("n_shingles > 0 and doc_id is not null")
+    sets = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
+    sets = stage(sets.select("digest", "first.*"), "sketches")
+    groups = connected_components(_confirmed_links(docs, sets, stage(_candidate_groups(sets), "candidates"), percent))
+    named = sets.select("digest", _node().alias("node")).join(groups, "node", "left")
+    named = named.select("digest", F.coalesce("component", "node").alias("component"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component.doc_id", "doc_id"))
+    kept = F.col("doc_id").isNull() | F.coalesce(_node() == F.col("component"), F.lit(True))
+    out = sketched.join(named, "digest", "left")
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "text_key", "digest")
 
 
 def find_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -237,18 +268,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     own texts. A row without ``doc_id`` can't name a component: it gets none
     and is kept.
     """
-    docs, rows = docs.select("doc_id", "text"), band_rows(percent)
-    sketched = stage(docs.mapInPandas(lambda batches: _sketch_batches(batches, rows), SKETCHED), "sketches")
-    usable = sketched.filter("n_shingles > 0 and doc_id is not null")
-    sets = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
-    sets = stage(sets.select("digest", "first.*"), "sketches")
-    links = _confirmed_links(docs, sets, stage(_candidate_groups(sets), "candidates"), percent)
-    groups = connected_components(links)
-    named = sets.join(groups, sets["doc_id"] == groups["node"], "left")
-    named = named.select("digest", F.coalesce("component", "doc_id").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    out = sketched.join(named, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
-    return out.select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    return _judge(docs, percent).drop("text_key", "digest")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +277,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One document of each group of near duplicates, with the columns it came with."""
-    kept = find_near_duplicates(docs, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null"))
+    """One document of each group of near duplicates, with the columns it came with.
+
+    Different texts that share a ``doc_id`` are documents of their own.
+    """
+    kept = _judge(docs, percent).filter("kept and doc_id is not null").groupBy("doc_id", "digest").agg(F.min("text_key").alias("text_key"))
+    keyed = docs.filter("doc_id is not null").withColumn("text_key", F.xxhash64("text"))
+    named = keyed.join(kept, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return named.select(*[f"`{c}`" for c in docs.columns]).unionByName(docs.filter("doc_id is null"))

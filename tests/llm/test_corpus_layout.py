@@ -66,6 +66,16 @@ def test_corpus_keeps_one_of_copies_from_80_percent_on(spark, tmp_path):
     assert near_duplicates.keep_one_each(docs).count() == 3
 
 
+def test_texts_that_share_a_doc_id_are_kept_apart(spark):
+    rng = random.Random(9)
+    one, two, three = (random_text(rng, 60) for _ in range(3))
+    # Made-up rows: 5 names two texts, of which one is a near copy of 3's; 7 names a text and its near copy.
+    rows = [(3, one), (5, one + " end"), (5, two), (5, two), (7, three), (7, three + " end"), (8, two + " end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted((r["doc_id"], r["text"]) for r in near_duplicates.keep_one_each(docs).collect())
+    assert kept[:2] == [(3, one), (5, two)] and [d for d, _ in kept[2:]] == [7]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
 def test_bands_hold_all_registers_and_rarely_miss(percent):
     rows = near_duplicates.band_rows(percent)

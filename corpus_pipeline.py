@@ -32,8 +32,8 @@ def duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    return decontaminate.drop_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
+    """Drop documents that hold passages of benchmark items; a few common words are no passage."""
+    return decontaminate.drop_leaks(docs, read_corpus(spark, sf_dir, "benchmark"), shortest=decontaminate.WINDOW)
 
 
 def token_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,12 +30,12 @@ _ORIGINAL_WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+")
 FOUND = "n_words bigint, hits array<int>, items array<string>"
 
 
-def build_automaton(items: list[tuple[str | None, str | None]]) -> ahocorasick.Automaton:
-    """Windows of all items; a window leads to its word count and the ids of the items that hold it."""
+def build_automaton(items: list[tuple[str | None, str | None]], shortest: int = 1) -> ahocorasick.Automaton:
+    """Windows of all items with ``shortest`` words or more; a window leads to its word count and the ids of the items that hold it."""
     windows: dict[str, tuple[int, set[str]]] = {}
     for item_id, text in items:
         words = plain_words(text)
-        for k in range(max(1, len(words) - WINDOW + 1) if words else 0):
+        for k in range(max(1, len(words) - WINDOW + 1) if len(words) >= max(1, shortest) else 0):
             window = words[k : k + WINDOW]
             windows.setdefault(searchable(window), (len(window), set()))[1].update([] if item_id is None else [item_id])
     automaton = ahocorasick.Automaton()
@@ -74,9 +74,9 @@ def original_spans(text: str, hits: np.ndarray) -> list[tuple[int, int]]:
     return [(places[a][0], places[b][1]) for a, b in zip(hits[np.r_[0, breaks + 1]], hits[np.r_[breaks, -1]], strict=True)]
 
 
-def _scanner(items: list[tuple[str | None, str | None]]) -> Callable[..., Column]:
+def _scanner(items: list[tuple[str | None, str | None]], shortest: int) -> Callable[..., Column]:
     def scan_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = build_automaton(items)
+        automaton = build_automaton(items, shortest)
         for texts in batches:
             found = [scan(t, automaton) for t in texts]
             yield pd.DataFrame([(n, hits, sorted(ids)) for n, hits, ids in found], columns=["n_words", "hits", "items"])
@@ -84,12 +84,13 @@ def _scanner(items: list[tuple[str | None, str | None]]) -> Callable[..., Column
     return F.pandas_udf(scan_batches, FOUND)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
     """``row`` (the columns of ``docs``), ``n_words``, ``hits`` and ``items`` of every row.
 
     ``hits`` holds the places of words inside any window of ``benchmark(item_id,
     text)``, counted from 0 in order, ``items`` the sorted ids of the items with
-    windows there. An item of fewer than WINDOW words is one window. NULL and
+    windows there. An item of fewer than WINDOW words is one window;
+    items of fewer than ``shortest`` words are not looked for. NULL and
     empty texts have no words; an empty benchmark finds nothing; items without
     an id count for hits only.
 
@@ -103,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.select(row, F.array().cast(f"array<struct<{FOUND}>>").alias("found"))
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        scanned = _scanner([(r["item_id"], r["text"]) for r in rows])
+        scanned = _scanner([(r["item_id"], r["text"]) for r in rows], shortest)
         found = found.select("row", F.array_append("found", scanned(F.col("row.text"))).alias("found"))
         if part < parts - 1:
             found = stage(found, "leaks")
@@ -127,6 +128,6 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, with the columns they came with."""
-    return find_leaks(docs, benchmark).filter(F.size("hits") == 0).select("row.*")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
+    """The documents without any window of items of ``shortest`` words or more, with the columns they came with."""
+    return find_leaks(docs, benchmark, shortest).filter(F.size("hits") == 0).select("row.*")

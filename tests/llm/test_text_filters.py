@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from souk.llm import decontaminate, licenses, quality, urls
 
 # Made-up texts: odd white space, repeated words, NULL, empty and very long ones.
@@ -62,6 +63,14 @@ def test_decontamination_finds_windows_and_original_places(spark, docs):
     assert clean.columns == docs.columns and clean.count() == 13 - 3
 
 
+def test_corpus_keeps_documents_that_share_only_a_short_item(spark, tmp_path):
+    # Made-up items: a one-word answer and a full window.
+    window = " ".join(f"w{k}" for k in range(10))
+    spark.createDataFrame([(1, "Paris"), (2, window)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "a week in Paris"), (2, f"see {window}")], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.benchmark_text(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_parts_of_a_large_benchmark_give_the_same_result(spark, docs, monkeypatch):
     bench = spark.createDataFrame([(k, t) for k, t in enumerate(["cat sat", "mat the", "one"])], "item_id bigint, text string")
     read = lambda: sorted(map(str, decontaminate.find_leaks(docs, bench).collect()))

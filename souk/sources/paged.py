@@ -152,10 +152,9 @@ class PagedSource(DataSource):
 ENDPOINTS = {"users": "users", "chats": "chats", "messages": "messages", "marketplace_items": "marketplace"}
 
 
-def read_paged(spark: SparkSession, url: str, resource: str, page_size: int = PAGE_SIZE, on_error: str = "fail") -> DataFrame:
-    """Every item of one resource's endpoint, typed like the operational table."""
+def _raw_items(spark: SparkSession, url: str, resource: str, page_size: int, on_error: str) -> DataFrame:
     spark.dataSource.register(PagedSource)
-    raw = (
+    return (
         spark.read.format("souk_paged")
         .option("url", url)
         .option("endpoint", ENDPOINTS[resource])
@@ -163,7 +162,27 @@ def read_paged(spark: SparkSession, url: str, resource: str, page_size: int = PA
         .option("on_error", on_error)
         .load()
     )
+
+
+def _typed(raw: DataFrame, resource: str) -> DataFrame:
     ddl = env.RECORD_DDL[resource]
     names = [f.split()[0] for f in ddl.split(", ")]
     decoded = raw.filter("item is not null").select(F.from_json("item", ddl).alias("r"))
     return decoded.select(*[env.typed_field(n, F.col(f"r.{n}")) for n in names])
+
+
+def read_paged(spark: SparkSession, url: str, resource: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every item of one resource's endpoint, typed like the operational table; a page that fails fails the read."""
+    return _typed(_raw_items(spark, url, resource, page_size, "fail"), resource)
+
+
+def read_paged_or_skip(spark: SparkSession, url: str, resource: str, page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The items of the pages that could be read, as in ``read_paged``, and the numbers (``page``) of the others.
+
+    Pages are fetched once and kept, so both tables tell of the same fetch.
+    """
+    from souk.plans.storage import shared_dir
+
+    shared_dir(spark)
+    raw = _raw_items(spark, url, resource, page_size, "skip").checkpoint()
+    return _typed(raw, resource), raw.filter("item is null").select("page")

@@ -108,3 +108,13 @@ def test_stored_counts_keep_keys_of_both_runs(spark, tmp_path):
     assert stored["marketplace_statistics"] == 2 and stored["top_sellers"] >= fresh["top_sellers"]
     whole = ["user_statistics", "chat_statistics", "daily_message_stats", "seller_statistics", "daily_marketplace_stats", "weekday_message_stats"]
     assert {m: stored[m] for m in whole} == {m: fresh[m] for m in whole}
+
+
+def test_skipped_pages_are_named_beside_the_records(spark, tmp_path):
+    # Made-up pages; the second of three is missing.
+    for n in (1, 3):
+        (tmp_path / "users" / f"page={n}").mkdir(parents=True)
+        (tmp_path / "users" / f"page={n}" / "body.json").write_text(json.dumps({"items": [{"id": n}], "total_pages": 3}))
+    records, skipped = paged.read_paged_or_skip(spark, str(tmp_path), "users")
+    assert sorted(r[0] for r in records.select(records.columns[0]).collect()) == [1, 3]
+    assert [r["page"] for r in skipped.collect()] == [2]

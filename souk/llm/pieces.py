@@ -29,6 +29,12 @@ SPACE = "▁"
 # Priority of pairs that never merge.
 NEVER = float("-inf")
 
+# Pairs of pieces whose answer is remembered.
+PAIRS = 1 << 18
+
+# Texts that are encoded and handed on together.
+SLICE = 256
+
 # Stands before a word, and for endings that are no pieces.
 NO_PIECE = -1
 
@@ -91,6 +97,8 @@ class PieceCodec:
                     pair = (left if left < size else size) * size + piece
                     known = apart.get(pair)
                     if known is None:
+                        if len(apart) >= PAIRS:
+                            apart.clear()
                         known = apart[pair] = self._stay_apart(left, piece)
                     if known:
                         last = piece
@@ -145,10 +153,9 @@ def coded_column(text: Column, model: str) -> Column:
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = worker_codec()
         for texts in batches:
-            # Slices keep the working set small where texts are long.
-            slices = (texts.iloc[k : k + 256] for k in range(0, len(texts), 256))
-            ids = [own.astype(np.int32) for some in slices for own in codec.encode([t or "" for t in some])]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(codec.decode, ids), dtype=object)})
+            for k in range(0, len(texts), SLICE):
+                ids = [own.astype(np.int32) for own in codec.encode([t or "" for t in texts.iloc[k : k + SLICE]])]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(codec.decode, ids), dtype=object)})
 
     return F.pandas_udf(code, "ids array<int>, decoded string")(text)
 

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from souk.llm.remembered import RememberedIds, once_per_worker
+from souk.llm.remembered import Remembered, RememberedIds, once_per_worker
 from souk.llm.staging import read_corpus
 from souk.plans.storage import run_dir
 
@@ -32,16 +34,20 @@ END_ID = 0
 
 SEGMENT_TOKENS = 1 << 21
 BLOCK_TOKENS = 1 << 18
-LANES = 512
+LANES = 2048
 CHECKPOINT_STEPS = 128
 
+# Words that a worker remembers the ids of.
+REMEMBERED = 700_000
+
 # Other than plain words, this many are tokenized in one row.
 JOINED = 1000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 
-# Latin letters, then ASCII marks other than apostrophes: the vocabulary's splitting rule cuts such a word between the two.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# The vocabulary's splitting rule cuts a word of Latin letters from ASCII marks behind it, if they hold no apostrophe.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_MARKS = string.punctuation.replace("'", "")
 
 # Frequencies of a table add up to 2^SCALE; states stay in [2^31, 2^63).
 SCALE = 18
@@ -83,44 +89,48 @@ class Encoder:
         self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._model = self._tokenizer.model
         self._characters = byte_characters()
-        self._space, self._marks = self._characters[ord(" ")], {}
-        self._words = RememberedIds(self._encode_words)
+        self._runs = Remembered(self._spell, REMEMBERED)
+        self._words = RememberedIds(self._encode_words, REMEMBERED)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
 
-    def _spell(self, text: str) -> list[int]:
-        """Ids of a text that the splitting rule leaves whole."""
-        spelled = text.replace(" ", self._space) if text.isascii() else text.encode().decode("latin-1").translate(self._characters)
-        return [token.id for token in self._model.tokenize(spelled)]
+    def _spell(self, text: str) -> bytes:
+        """Packed ids of a text that the splitting rule leaves whole."""
+        spelled = text.encode().decode("latin-1").translate(self._characters)
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+
+    def _compose(self, word: str, lead: str = " ") -> bytes | None:
+        """Packed ids of a word from those of its runs of letters and marks; None if it has other parts."""
+        letters = word.rstrip(_MARKS)
+        if not (letters.isascii() and letters.isalpha()) and not _LETTERS.fullmatch(letters):
+            return self._compose_lines(word) if word[:1] == self.FIRST or "\n" in word else None
+        if len(letters) == len(word):
+            return self._runs[lead + letters]
+        return self._runs[lead + letters] + self._runs[word[len(letters) :]]
+
+    def _compose_lines(self, word: str) -> bytes | None:
+        """The rule cuts a line break off on both sides, and what follows one has no leading space."""
+        first = word[:1] == self.FIRST
+        lines = word[first:].split("\n")
+        parts = [self._compose(line, "" if k or first else " ") for k, line in enumerate(lines)]
+        return None if None in parts else self._runs["\n"].join(parts)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts for words as ``__call__`` cuts them.
 
-        Plain words go straight to the model. Others that end in text are
-        tokenized in rows of JOINED, and their ids told apart by the bytes they
-        spell.
+        Plain words are put together from runs that are tokenized once. Others
+        that end in text are tokenized in rows of JOINED, and their ids told apart
+        by the bytes they spell.
         """
-        found: list[list[int] | None] = []
-        for word in words:
-            plain = _PLAIN.fullmatch(word)
-            if plain is None:
-                found.append(None)
-                continue
-            letters, marks = plain.groups()
-            ids = self._spell(f" {letters}")
-            if marks:
-                if marks not in self._marks:
-                    self._marks[marks] = self._spell(marks)
-                ids += self._marks[marks]
-            found.append(ids)
+        found = list(map(self._compose, words))
         others = [k for k, ids in enumerate(found) if ids is None]
         for k, ids in zip(others, self._encode_others([words[k] for k in others]), strict=True):
-            found[k] = ids
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+            found[k] = ids.tobytes()
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), np.uint32), sizes
 
     def _encode_others(self, words: list[str]) -> list[np.ndarray]:
         alone = [w[:1] == self.FIRST or not w or w[-1].isspace() for w in words]

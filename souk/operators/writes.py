@@ -42,6 +42,26 @@ class WriteResult:
         return self.outcome.filter(~F.col("accepted")).select("request_id", "reason")
 
 
+# In a table whose rows come and go during the log, the requests that created and deleted a row; NULL if none did.
+SINCE, UNTIL = "_since", "_until"
+
+
+def with_found(df: DataFrame, column: str, table: DataFrame, found: str, *others: Column) -> DataFrame:
+    """``df`` with ``found``: the id that ``column`` names, if ``table`` held that row when the request came.
+
+    ``others`` are further columns of the row found. Tables without SINCE and
+    UNTIL hold their rows all the time.
+    """
+    marks = [c for c in (SINCE, UNTIL) if c in table.columns]
+    rows = table.select(F.col("id").alias(found), *[F.col(c).alias(found + c) for c in marks], *others).distinct()
+    there = F.col(column) == F.col(found)
+    if SINCE in marks:
+        there &= F.coalesce(F.col(found + SINCE) < F.col("request_id"), F.lit(True))
+    if UNTIL in marks:
+        there &= F.coalesce(F.col(found + UNTIL) > F.col("request_id"), F.lit(True))
+    return df.join(rows, there, "left").drop(*[found + c for c in marks])
+
+
 def number_after(accepted: DataFrame, existing: DataFrame, id_col: str = "id", out: str = "new_id") -> DataFrame:
     """Give accepted requests ids after the greatest stored id, in ``request_id`` order."""
     base = F.coalesce(existing.agg(F.max(id_col)).scalar(), F.lit(0))
@@ -160,8 +180,7 @@ def apply_chat_creations(chats: DataFrame, users: DataFrame, requests: DataFrame
     )
     valid = rows.filter(F.col("reason").isNull())
     members = valid.select("request_id", F.explode("member_ids").alias("member_id"))
-    known = users.select(F.col("id").alias("known_id")).distinct()
-    flagged = members.join(known, members.member_id == known.known_id, "left")
+    flagged = with_found(members, "member_id", users, "known_id")
     per_request = flagged.groupBy("request_id").agg(
         F.count_if(F.col("known_id").isNull()).alias("_unknown"),
         F.count_distinct("member_id").alias("_distinct"),
@@ -210,17 +229,11 @@ def apply_message_posts(messages: DataFrame, chats: DataFrame, users: DataFrame,
         "request_id", "received_at", "reason", field("chat_id").alias("chat_id"), field("sender_id").alias("sender_id"),
         field("content").alias("content"), field("message_type").alias("message_type"),
     )
-    known_chats = chats.select(F.col("id").alias("_chat")).distinct()
-    known_users = users.select(F.col("id").alias("_user")).distinct()
-    checked = (
-        rows.join(known_chats, rows.chat_id == known_chats._chat, "left")
-        .join(known_users, F.col("sender_id") == F.col("_user"), "left")
-        .withColumn(
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("reason"))
-            .when(F.col("_chat").isNull(), F.lit("chat not found"))
-            .when(F.col("_user").isNull(), F.lit("sender not found")),
-        )
+    checked = with_found(with_found(rows, "chat_id", chats, "_chat"), "sender_id", users, "_user").withColumn(
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("_chat").isNull(), F.lit("chat not found"))
+        .when(F.col("_user").isNull(), F.lit("sender not found")),
     )
     won = checked.filter(F.col("reason").isNull())
     numbered = number_after(won, messages, out="message_id")
@@ -252,12 +265,10 @@ def apply_listing_conversions(
         cents("price").alias("price"), field("currency").alias("currency"), field("category_id").alias("category_id"),
         field("image_urls").alias("image_urls_text"), field("is_negotiable").alias("is_negotiable"),
     )
-    msgs = messages.select(F.col("id").alias("_msg"), F.col("chat_id").alias("_msg_chat"), F.col("sender_id").alias("seller_id"))
-    kinds = chats.select(F.col("id").alias("_chat"), F.col("chat_type").alias("_chat_type"))
     listed = items.select(F.col("message_id").alias("_listed")).filter(F.col("_listed").isNotNull()).distinct()
+    rows = with_found(rows, "message_id", messages, "_msg", F.col("chat_id").alias("_msg_chat"), F.col("sender_id").alias("seller_id"))
     checked = (
-        rows.join(msgs, rows.message_id == msgs._msg, "left")
-        .join(kinds, F.col("chat_id") == F.col("_chat"), "left")
+        with_found(rows, "chat_id", chats, "_chat", F.col("chat_type").alias("_chat_type"))
         .join(listed, F.col("message_id") == F.col("_listed"), "left")
         .withColumn(
             "reason",
@@ -331,8 +342,7 @@ LISTING_PATCH_FIELDS = ["title", "description", "price", "current_price", "is_ne
 def apply_listing_patches(items: DataFrame, requests: DataFrame) -> WriteResult:
     """marketplace_items/update: per field, the last accepted patch that names it wins."""
     rows = of_kind(requests, "marketplace_items", "update")
-    known = items.select(F.col("id").alias("_item")).distinct()
-    checked = rows.join(known, rows.target_id == known._item, "left").withColumn(
+    checked = with_found(rows, "target_id", items, "_item").withColumn(
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("_item").isNull(), F.lit("listing not found")),
     )
@@ -416,10 +426,9 @@ def apply_category_deletions(categories: DataFrame, items: DataFrame, links: Dat
 
 
 def _known_category_ids(ids_of: DataFrame, key: str, categories: DataFrame) -> DataFrame:
-    """Per ``key``: distinct requested category ids that exist, ascending."""
-    exploded = ids_of.select(key, F.explode("category_ids").alias("cid"))
-    known = categories.select(F.col("id").alias("_kc")).distinct()
-    kept = exploded.join(known, exploded.cid == known._kc, "left_semi")
+    """Per ``key``: distinct requested category ids that existed when the request came, ascending."""
+    exploded = ids_of.select(*{key, "request_id"}, F.explode("category_ids").alias("cid"))
+    kept = with_found(exploded, "cid", categories, "_kc").filter("_kc is not null")
     return kept.groupBy(key).agg(F.sort_array(F.collect_set("cid")).alias("_kept_ids"))
 
 
@@ -432,10 +441,9 @@ def apply_seller_signups(
         field("display_name").alias("display_name"), field("bio").alias("bio"), field("location").alias("location"),
         field("contact_info").alias("contact_info"), field("category_ids").alias("category_ids"),
     )
-    known_users = users.select(F.col("id").alias("_user")).distinct()
     has_profile = profiles.select(F.col("user_id").alias("_owner")).distinct()
     checked = (
-        rows.join(known_users, rows.user_id == known_users._user, "left")
+        with_found(rows, "user_id", users, "_user")
         .join(has_profile, F.col("user_id") == F.col("_owner"), "left")
         .withColumn(
             "reason",
@@ -479,8 +487,7 @@ PROFILE_PATCH_FIELDS = ["display_name", "bio", "location", "contact_info"]
 def apply_seller_patches(profiles: DataFrame, links: DataFrame, categories: DataFrame, requests: DataFrame) -> WriteResult:
     """sellers/update: partial profile changes and replacement of category links."""
     rows = of_kind(requests, "sellers", "update")
-    known = profiles.select(F.col("id").alias("_profile")).distinct()
-    checked = rows.join(known, rows.target_id == known._profile, "left").withColumn(
+    checked = with_found(rows, "target_id", profiles, "_profile").withColumn(
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("_profile").isNull(), F.lit("profile not found")),
     )
@@ -493,13 +500,15 @@ def apply_seller_patches(profiles: DataFrame, links: DataFrame, categories: Data
         good.groupBy("target_id").agg(
             F.max_by(F.when(touches_profile, F.col("received_at")), F.when(touches_profile, F.col("request_id"))).alias("_touched_at"),
             F.max_by(F.when(sets_links, field("category_ids")), F.when(sets_links, F.col("request_id"))).alias("_link_ids"),
-            F.max(F.when(sets_links, F.struct("request_id", "received_at"))).getField("received_at").alias("_linked_at"),
+            F.max(F.when(sets_links, F.struct("request_id", "received_at"))).alias("_linked"),
             F.max(sets_links).alias("_sets_links"),
         ),
         "target_id",
     )
     patched = _patched(profiles, last, "id", "target_id", PROFILE_PATCH_FIELDS)
-    replaced = patched.filter("_sets_links").select("id", F.col("_link_ids").alias("category_ids"), "_linked_at")
+    replaced = patched.filter("_sets_links").select(
+        "id", F.col("_link_ids").alias("category_ids"), "_linked.request_id", F.col("_linked.received_at").alias("_linked_at")
+    )
     new_ids = _known_category_ids(replaced, "id", categories)
     gone = replaced.select(F.col("id").alias("_replaced"))
     kept_links = links.join(gone, links.seller_profile_id == gone._replaced, "left_anti")

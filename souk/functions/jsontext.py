@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Text in single quotes is no JSON, though Spark reads it unless told otherwise.
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def decode_url_list(text: Column) -> Column:
     """JSON array text to ``array<string>``.
 
@@ -33,7 +37,7 @@ def is_json_object(body: Column) -> Column:
     The parser stops at the end of the first value. Inside an outer object,
     text behind that value breaks the outer one, whose last field then is lost.
     """
-    whole = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"ended":true}')), "body string, ended boolean")
+    whole = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"ended":true}')), "body string, ended boolean", STRICT)
     is_object = F.trim(body).startswith("{") & F.json_object_keys(body).isNotNull()
     return F.coalesce(is_object & whole.getField("ended"), F.lit(False))
 

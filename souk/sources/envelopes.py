@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.jsontext import decode_url_list, is_json_object
+from souk.functions.jsontext import STRICT, decode_url_list, is_json_object
 from souk.functions.timeparts import iso_to_utc
 
 # Record tags the log may carry.
@@ -64,7 +64,8 @@ def parse_envelopes(log: DataFrame) -> DataFrame:
     data = F.col("_h.data")
     record_id = F.from_json(data, "id bigint").getField("id")
     is_object = is_json_object(F.col("line"))
-    data_is_object = F.coalesce(F.trim(data).startswith("{") & F.json_object_keys(data).isNotNull(), F.lit(False))
+    # Read as a map, an object has entries, and text that looks like one is NULL.
+    data_is_object = F.from_json("line", "data map<string,string>", STRICT).getField("data").isNotNull()
     resource = F.col("_h.resource")
     reason = (
         F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), F.lit("empty line"))

@@ -14,6 +14,7 @@ Stages and their boundaries:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -118,8 +119,17 @@ def run_etl(
     return load_snapshot(take_snapshot(Tables(spark, root), MART_COLUMNS), store_root or run_dir(spark, "store"), as_of, mode)
 
 
-def load_snapshot(snapshot: Snapshot, store_root: str, as_of: datetime | str | None = None, mode: str = "upsert") -> DataFrame:
-    """Build all marts from a snapshot, load them in one commit and return the stored row counts."""
+def load_snapshot(
+    snapshot: Snapshot,
+    store_root: str,
+    as_of: datetime | str | None = None,
+    mode: str = "upsert",
+    hand_over: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = lambda marts: marts,
+) -> DataFrame:
+    """Build all marts from a snapshot, load them in one commit and return the stored row counts.
+
+    ``hand_over`` takes the built marts and returns those to load, if they go through other files first.
+    """
     spark, started = snapshot.users.sparkSession, _now()
     as_of = as_of or started
     store = Store(spark, store_root)
@@ -127,7 +137,7 @@ def load_snapshot(snapshot: Snapshot, store_root: str, as_of: datetime | str | N
     sizes = {name: df.count() for name, df in snapshot.resources().items()}
     if sum(sizes.values()) == 0:
         raise GateFailed("empty snapshot")
-    marts = build_marts(snapshot)
+    marts = hand_over(build_marts(snapshot))
     staged = load_marts(store, marts, as_of, mode)
     if spark.read.parquet(staged["user_statistics"]).limit(1).count() == 0:
         raise GateFailed("empty user_statistics")

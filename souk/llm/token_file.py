@@ -300,7 +300,7 @@ def _with_starts(read: DataFrame, segments: DataFrame) -> DataFrame:
     # One row per part file, whatever the size of the corpus.
     parts = segments.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return read.join(parts.select("part", before.alias("before")), "part").withColumn("start", F.col("start") + F.col("before"))
+    return read.join(F.broadcast(parts.select("part", before.alias("before"))), "part").withColumn("start", F.col("start") + F.col("before"))
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:

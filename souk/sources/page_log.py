@@ -9,17 +9,22 @@ travel in the rows themselves, so no service is needed.
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from souk.plans.storage import run_dir
 from souk.sources.paged import ENDPOINTS, PAGE_SIZE, RETRY_STATUS, _typed
 
+# Requests run inside Python workers, which need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PageSource = Callable[[Row, int], tuple[int, list[str] | None]]
 
 # A request that may succeed when tried again is repeated so often.

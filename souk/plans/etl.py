@@ -119,6 +119,24 @@ def run_etl(
     return load_snapshot(take_snapshot(Tables(spark, root), MART_COLUMNS), store_root or run_dir(spark, "store"), as_of, mode)
 
 
+def filled_sizes(snapshot: Snapshot) -> dict[str, int]:
+    """Rows of each staged resource; a snapshot without any row fails the run."""
+    sizes = {name: df.count() for name, df in snapshot.resources().items()}
+    if sum(sizes.values()) == 0:
+        raise GateFailed("empty snapshot")
+    return sizes
+
+
+def run_record(spark: SparkSession, started: datetime, finished: datetime, sizes: dict[str, int]) -> DataFrame:
+    """The ``etl_runs`` row of a successful run, without its id."""
+    return spark.range(1).select(
+        ntz(started).alias("started_at"),
+        ntz(finished).alias("finished_at"),
+        F.lit("success").alias("status"),
+        F.lit(f"snapshot rows: {sizes}").alias("notes"),
+    )
+
+
 def load_snapshot(
     snapshot: Snapshot,
     store_root: str,
@@ -134,22 +152,14 @@ def load_snapshot(
     as_of = as_of or started
     store = Store(spark, store_root)
     snapshot = stage_snapshot(snapshot, f"{run_dir(spark, 'snapshot')}", PARALLEL_WRITES)
-    sizes = {name: df.count() for name, df in snapshot.resources().items()}
-    if sum(sizes.values()) == 0:
-        raise GateFailed("empty snapshot")
+    sizes = filled_sizes(snapshot)
     marts = hand_over(build_marts(snapshot))
     staged = load_marts(store, marts, as_of, mode)
     if spark.read.parquet(staged["user_statistics"]).limit(1).count() == 0:
         raise GateFailed("empty user_statistics")
     store.commit(staged, as_of)
     finished = _now()
-    run_row = spark.range(1).select(
-        ntz(started).alias("started_at"),
-        ntz(finished).alias("finished_at"),
-        F.lit("success").alias("status"),
-        F.lit(f"snapshot rows: {sizes}").alias("notes"),
-    )
-    store.commit({"etl_runs": store.append("etl_runs", run_row)}, finished)
+    store.commit({"etl_runs": store.append("etl_runs", run_record(spark, started, finished, sizes))}, finished)
     return stored_counts(store, MART_ORDER)
 
 

@@ -6,10 +6,14 @@ appends the manifest rows of all its tables, so readers see either all marts
 of a run or none of them. Older versions stay on disk for readers that
 started earlier.
 
+A load may also write only the rows it changes. Such a part names the key
+columns by which its rows replace earlier ones, and readers lay the parts over
+the last whole version in the order of their commits.
+
 Layout under the store root::
 
-    {root}/{table}/v{version}/   one Parquet folder per loaded version
-    {root}/_manifest/            (table, version, run_id, committed_at) rows
+    {root}/{table}/{run}-{attempt}/   one Parquet folder per loaded version or part
+    {root}/_manifest/                 (table, path, run_id, seq, keys, committed_at) rows
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,6 +79,12 @@ def upsert(old: DataFrame | None, new: DataFrame, keys: list[str], as_of: dateti
     )
 
 
+# Parts laid over one whole version before the table is written whole again.
+MOST_PARTS = 8
+
+_MANIFEST = "table string, path string, run_id string, seq bigint, keys string"
+
+
 class Store:
     """A folder of versioned reporting tables with a run manifest.
 
@@ -87,19 +98,20 @@ class Store:
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
         self.run_id = run_id or uuid.uuid4().hex[:16]
-        self._cache: list[tuple[str, str, str, int]] | None = None
+        self._cache: list[tuple[str, str, str, int, str | None]] | None = None
+        self._part_keys: dict[str, str] = {}
 
-    def _entries(self) -> list[tuple[str, str, str, int]]:
-        """Committed (table, path, run_id, seq) entries, read once per Store.
+    def _entries(self) -> list[tuple[str, str, str, int, str | None]]:
+        """Committed (table, path, run_id, seq, keys) entries, read once per Store.
 
         The manifest holds a few rows per run, so it is read to the driver.
         """
         if self._cache is None:
             try:
-                rows = self.spark.read.parquet(self.manifest_path).select("table", "path", "run_id", "seq").collect()
+                rows = self.spark.read.schema(_MANIFEST).parquet(self.manifest_path).collect()
             except AnalysisException:
                 rows = []
-            self._cache = [(r["table"], r["path"], r["run_id"], int(r["seq"])) for r in rows]
+            self._cache = [(r["table"], r["path"], r["run_id"], int(r["seq"]), r["keys"]) for r in rows]
         return self._cache
 
     def refresh(self) -> None:
@@ -107,24 +119,42 @@ class Store:
         self._cache = None
         self._entries()
 
+    def _versions(self, table: str) -> list[tuple[int, str, str | None]]:
+        """(seq, path, keys) of the last whole version of a table and of the parts committed after it."""
+        found = sorted((seq, path, keys) for t, path, _, seq, keys in self._entries() if t == table)
+        whole = max((i for i, (_, _, keys) in enumerate(found) if keys is None), default=0)
+        return found[whole:]
+
     def current_path(self, table: str) -> str | None:
-        hits = [(seq, path) for t, path, _, seq in self._entries() if t == table]
-        return max(hits)[1] if hits else None
+        versions = self._versions(table)
+        return versions[-1][1] if versions else None
+
+    def last_commit(self, table: str) -> int | None:
+        """Number of the commit that last wrote a table."""
+        versions = self._versions(table)
+        return versions[-1][0] if versions else None
 
     def read(self, table: str) -> DataFrame | None:
-        path = self.current_path(table)
-        return None if path is None else self.spark.read.parquet(path)
+        versions = self._versions(table)
+        if not versions:
+            return None
+        rows = self.spark.read.parquet(versions[0][1])
+        for _, path, keys in versions[1:]:
+            part = self.spark.read.parquet(path).drop("previous")
+            replaced = part.select(*keys.split(","))
+            rows = rows.join(replaced, replaced.columns, "left_anti").unionByName(part)
+        return rows
 
     def read_parts(self, table: str, schema: str) -> DataFrame:
         """Union of every committed part of an append-only table (empty with ``schema``)."""
-        paths = sorted({path for t, path, _, _ in self._entries() if t == table})
+        paths = sorted({path for t, path, *_ in self._entries() if t == table})
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def committed(self, run_id: str) -> bool:
         """Whether a run with this id has been committed."""
-        return any(r == run_id for _, _, r, _ in self._entries())
+        return any(r == run_id for _, _, r, *_ in self._entries())
 
     def stage(self, table: str, df: DataFrame) -> str:
         """Write this run's version of a table into a new folder; it stays invisible until committed.
@@ -140,14 +170,37 @@ class Store:
         """Make the staged versions of all tables visible with one append."""
         self._cache = None
         seq = max((e[3] for e in self._entries()), default=0) + 1
-        rows = [(t, p, self.run_id, seq) for t, p in staged.items()]
-        entries = self.spark.createDataFrame(rows, "table string, path string, run_id string, seq bigint")
+        rows = [(t, p, self.run_id, seq, self._part_keys.get(p)) for t, p in staged.items()]
+        entries = self.spark.createDataFrame(rows, _MANIFEST)
         entries.withColumn("committed_at", ntz(at)).coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._cache = self._cache + rows
 
     def upsert(self, table: str, new: DataFrame, keys: list[str], as_of: datetime | str) -> str:
         return self.stage(table, upsert(self.read(table), new, keys, as_of))
 
+    def merge(self, table: str, new: DataFrame, keys: list[str], as_of: datetime | str) -> str:
+        """Like ``upsert``, but stages only rows that are new or hold other values than the stored ones.
+
+        Each staged row carries the row it replaces as ``previous`` (NULL for a
+        new key), so a run's changes can be read without the older versions.
+        """
+        old = self.read(table)
+        if old is None:
+            return self.stage(table, new.withColumn("updated_at", ntz(as_of)))
+        stored = old.select(*keys, F.struct(*old.columns).alias("previous"))
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"previous.{c}")) for c in new.columns if c not in keys])
+        changed = new.join(stored, keys, "left").filter(F.col("previous").isNull() | ~same)
+        since = F.coalesce("previous.updated_at", ntz(as_of)).alias("updated_at")
+        path = self.stage(table, changed.select(*new.columns, since, "previous"))
+        self._part_keys[path] = ",".join(keys)
+        return path
+
+    def compact(self, tables: list[str], at: datetime | str) -> None:
+        """Write tables whole again that have gathered many parts; their rows stay the same."""
+        long = [t for t in tables if len(self._versions(t)) > MOST_PARTS]
+        if long:
+            self.commit({t: self.stage(t, self.read(t)) for t in long}, at)
+
     def append(self, table: str, rows: DataFrame, as_of: datetime | str | None = None) -> str:
         """Append a run's rows with ids continuing after the greatest stored id (1 on an empty table).
 

@@ -9,7 +9,7 @@ calls; the operators they compose live in ``souk.operators``.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from souk.operators import browse, nested, totals
 from souk.operators import market_marts as mm
 from souk.operators import message_marts as msg
+from souk.operators import message_trends as trends
 from souk.plans.etl import conform, load_snapshot
 from souk.plans.reports import mart_report
 from souk.plans.snapshot import MART_COLUMNS, take_snapshot
@@ -222,6 +223,21 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return msg.user_retention(t.users, t.raw("messages"))
 
 
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active users for every day."""
+    return trends.rolling_active_users(Tables(spark, root).live_messages)
+
+
+def chat_conversations(spark: SparkSession, root: str, gap: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Every chat's conversations: who started each, who took part and when the first reply came."""
+    return trends.chat_conversations(Tables(spark, root).live_messages, gap)
+
+
+def chat_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The words most typical of each chat compared with all other chats."""
+    return trends.chat_keywords(Tables(spark, root).live_messages, k)
+
+
 def report_seller_category_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Every category with linked sellers, most sellers first."""
     return mart_report(seller_category_stats(spark, root), "seller_category_ranking")

@@ -105,8 +105,9 @@ def apply_category_log(categories: DataFrame, first_use: DataFrame, requests: Da
     shared_dir(categories.sparkSession)
     rows = _category_requests(requests).checkpoint()
     guess = rows.filter("reason is null").withColumn("accepted", F.lit(True))
+    creates = not guess.filter("action = 'create'").isEmpty()
     while True:
-        born = _born(guess, categories)
+        born = _born(guess, categories) if creates else guess.filter("action = 'create'")
         decided = _decided(guess, born, categories, first_use).checkpoint()
         settled = decided.filter("accepted <> guessed").isEmpty()
         guess = decided.drop("guessed")

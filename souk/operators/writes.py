@@ -531,83 +531,15 @@ def apply_category_patches(categories: DataFrame, requests: DataFrame) -> WriteR
     """categories/update: partial changes of name and description, keeping names unique.
 
     A rename is refused when another category holds the name at that moment,
-    after the earlier accepted patches. Rounds decide every rename whose
-    outcome no earlier undecided rename can change: none of them sets the
-    same name, and none targets a category that holds the name. The earliest
-    undecided rename is always decidable, so every round makes progress.
+    after the earlier accepted patches.
     """
-    rows = of_kind(requests, "categories", "update")
-    known = categories.select(F.col("id").alias("_cat")).distinct()
-    checked = rows.join(known, rows.target_id == known._cat, "left").withColumn(
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("_cat").isNull(), F.lit("category not found")),
-    )
-    from souk.plans.storage import shared_dir
+    from souk.operators.category_log import apply_category_log
 
-    shared_dir(categories.sparkSession)
-    good = checked.filter(F.col("reason").isNull()).select(
-        "request_id", "target_id", present("name").alias("_renames"), field("name").alias("_name"), "keys", "b"
-    )
-    renames = good.filter("_renames").select("request_id", "target_id", "_name").checkpoint()
-    names = categories.select("id", "name").checkpoint()
-    decided = []
-    todo = renames
-    while todo.limit(1).count() > 0:
-        first_by_name = todo.groupBy("_name").agg(F.min("request_id").alias("_first_same_name"))
-        first_by_target = todo.groupBy(F.col("target_id").alias("_holder")).agg(
-            F.min("request_id").alias("_first_on_holder")
-        )
-        holders = names.select(F.col("id").alias("_holder"), F.col("name").alias("_held_name"))
-        holder_blocks = holders.join(first_by_target, "_holder")
-        marked = (
-            todo.join(first_by_name, "_name", "left")
-            .join(
-                holder_blocks,
-                (holder_blocks._held_name == todo._name) & (holder_blocks._holder != todo.target_id),
-                "left",
-            )
-            .groupBy("request_id", "target_id", "_name", "_first_same_name")
-            .agg(F.min("_first_on_holder").alias("_first_on_holder"))
-        )
-        blocked = (F.col("request_id") > F.col("_first_same_name")) | F.coalesce(
-            F.col("request_id") > F.col("_first_on_holder"), F.lit(False)
-        )
-        ready = marked.filter(~blocked).select("request_id", "target_id", "_name")
-        taken = names.select(F.col("id").alias("_owner"), F.col("name").alias("_taken"))
-        decision = (
-            ready.join(taken, (taken._taken == ready._name) & (taken._owner != ready.target_id), "left")
-            .groupBy("request_id", "target_id", "_name")
-            .agg(F.count("_owner").alias("_clash"))
-            .withColumn("_ok", F.col("_clash") == 0)
-            .drop("_clash")
-            .checkpoint()
-        )
-        decided.append(decision)
-        last_rename = decision.filter("_ok").groupBy(F.col("target_id").alias("_renamed")).agg(
-            F.max_by("_name", "request_id").alias("_new_name")
-        )
-        names = (
-            names.join(last_rename, names.id == last_rename._renamed, "left")
-            .select("id", F.coalesce("_new_name", "name").alias("name"))
-            .checkpoint()
-        )
-        todo = todo.join(decision.select("request_id"), "request_id", "left_anti").checkpoint()
-    refused = None
-    for v in decided:
-        part = v.filter(~F.col("_ok")).select("request_id")
-        refused = part if refused is None else refused.unionByName(part)
-    final_rows = checked
-    if refused is not None:
-        final_rows = checked.join(refused.withColumn("_refused", F.lit(True)), "request_id", "left").withColumn(
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("reason")).when(
-                F.coalesce(F.col("_refused"), F.lit(False)), F.lit("name already taken")
-            ),
-        )
-    accepted = final_rows.filter(F.col("reason").isNull())
-    last = _last_values(accepted, "target_id", {"name": field("name"), "description": field("description")})
-    outcome = final_rows.select("request_id", F.col("reason").isNull().alias("accepted"), "reason", "target_id")
-    return WriteResult(outcome, {"marketplace_categories": _patched(categories, last, "id", "target_id", ["name", "description"])})
+    patches = requests.filter("resource = 'categories' and action = 'update'")
+    unused = categories.select("id", F.lit(None).cast("bigint").alias(SINCE)).limit(0)
+    history = apply_category_log(categories, unused, patches)
+    outcome = history.outcome.join(patches.select("request_id", "target_id"), "request_id")
+    return WriteResult(outcome.select("request_id", "accepted", "reason", "target_id"), {"marketplace_categories": history.categories})
 
 
 def category_states(categories: DataFrame, outcome: DataFrame) -> DataFrame:

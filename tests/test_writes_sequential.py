@@ -11,6 +11,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from souk.operators import cleaning
 from souk.operators import writes as wr
@@ -135,6 +136,23 @@ def test_category_patches_match_replay(spark, scale):
     assert actual == expected
 
 
+def test_category_names_pass_from_hand_to_hand(spark):
+    # Requests made up for the test: three categories compete for few names.
+    rng = random.Random(7)
+    wishes = [(1, "A"), (2, "A"), (1, "B"), (2, "A"), *((rng.randint(1, 3), rng.choice("ABCDx")) for _ in range(60))]
+    names, accepted = {1: "x", 2: "y", 3: "z"}, {}
+    for k, (target, name) in enumerate(wishes):
+        accepted[k] = all(held != name for other, held in names.items() if other != target)
+        if accepted[k]:
+            names[target] = name
+    categories = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "id bigint, name string").withColumn("description", F.lit(None).cast("string")).withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    rows = [(k, "categories", "update", target, json.dumps({"name": name})) for k, (target, name) in enumerate(wishes)]
+    requests = spark.createDataFrame(rows, "request_id bigint, resource string, action string, target_id bigint, body string").withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    result = wr.apply_category_patches(categories, requests)
+    assert {r.request_id: r.accepted for r in result.outcome.collect()} == accepted
+    assert {r.id: r.name for r in result.tables["marketplace_categories"].collect()} == names
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_listing_conversions_match_replay(spark, scale):
     root = data_dir(scale)

@@ -72,8 +72,10 @@ def reconcile(lines: DataFrame, rows: DataFrame, table: str) -> DataFrame:
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
     """One row per table, tables without any record included."""
     tables = outcomes.sparkSession.createDataFrame([(t,) for t in TABLE_TAGS], "table_name string")
-    count = lambda *names: F.count_if(F.col("outcome").isin(*names))
-    return tables.join(outcomes, "table_name", "left").groupBy("table_name").agg(
+    # Counted before the join, which would gather all records of a table in one task.
+    counted = outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("n"))
+    count = lambda *names: F.coalesce(F.sum(F.when(F.col("outcome").isin(*names), F.col("n"))), F.lit(0))
+    return tables.join(counted, "table_name", "left").groupBy("table_name").agg(
         count("matching", "differing", "unknown").alias("log_records"),
         *[count(name).alias(name) for name in ("matching", "differing", "unknown", "missing")],
     )

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from souk.operators.reconcile import TABLE_TAGS, reconcile
+from souk.operators.reconcile import TABLE_TAGS, outcome_counts, reconcile
 from souk.plans.log_jobs import reconcile_log
 from souk.schemas import ENTITY_DDL
 from tests import fixture
@@ -37,6 +37,15 @@ def test_fields_are_compared_by_value(spark):
     }
 
 
+def test_records_are_counted_before_they_meet_their_table(spark):
+    outcomes = spark.createDataFrame([("users", "missing"), ("users", "missing"), ("users", "unknown")], "table_name string, outcome string")
+    counts = outcome_counts(outcomes)
+    assert {tuple(r) for r in counts.collect()} == {("users", 1, 0, 0, 1, 2), *((t, 0, 0, 0, 0, 0) for t in TABLE_TAGS if t != "users")}
+    # Joined by table name, all records of a table would lie in one task.
+    _, joined = counts._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
+    assert "Aggregate" in joined
+
+
 def second(value):
     if isinstance(value, datetime):
         return value.replace(microsecond=0)

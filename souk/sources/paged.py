@@ -13,9 +13,10 @@ The source only moves bytes: it yields each item as JSON text, and
 exact prices), exactly as for the record log.
 
 ``url`` is either an ``http(s)://`` base URL, fetched as
-``{url}/{endpoint}?page=N&page_size=S&include_total=true``, or a folder
-holding ``{url}/{endpoint}/page={N}/`` with one JSON page per folder, as a
-recorded copy of the service's answers.
+``{url}/{endpoint}?page=N&page_size=S&include_total=true``, or a folder with a
+recorded copy of the service's answers. There ``{url}/{endpoint}/block={B}/``
+holds the pages whose ``block_of`` is B, one JSON page per line, so that long
+lists need few files and each is read once.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import urllib.error
 import urllib.request
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -43,6 +44,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RETRY_STATUS = {429, 500, 502, 503, 504}
 ATTEMPTS = 5
 PAGE_SIZE = 250
+# Pages that one task fetches, and that a recorded copy keeps in one folder.
+BLOCK_PAGES = 32
 
 
 class TransientError(Exception):
@@ -62,26 +65,38 @@ def _fetch_http(url: str, endpoint: str, page: int, page_size: int, timeout: flo
         raise TransientError(f"{target}: {err.reason}") from err
 
 
-def _fetch_folder(url: str, endpoint: str, page: int) -> dict:
-    files = sorted(
-        f for f in glob.glob(os.path.join(url, endpoint, f"page={page}", "*")) if not os.path.basename(f).startswith(("_", "."))
-    )
-    for path in files:
-        with open(path, encoding="utf-8") as handle:
-            for line in handle:
-                if line.strip():
-                    return json.loads(line)
-    raise FileNotFoundError(f"no page {page} for {endpoint} under {url}")
+def block_of(page: int | Column) -> int | Column:
+    """The recorded folder of a page, named by the number of pages before it."""
+    return page - 1 - (page - 1) % BLOCK_PAGES
+
+
+def _fetch_folder(url: str, endpoint: str, page: int, kept: dict[int, dict[int, dict]]) -> dict:
+    """A recorded page; ``kept`` holds the pages of the folder read last, by number."""
+    block = block_of(page)
+    if block not in kept:
+        kept.clear()
+        kept[block] = {}
+        for path in glob.glob(os.path.join(url, endpoint, f"block={block}", "[!_.]*")):
+            with open(path, encoding="utf-8") as handle:
+                kept[block].update((body["page"], body) for body in map(json.loads, filter(str.strip, handle)))
+    if page not in kept[block]:
+        raise FileNotFoundError(f"no page {page} for {endpoint} under {url}")
+    return kept[block][page]
 
 
-def fetch_page(url: str, endpoint: str, page: int, page_size: int = PAGE_SIZE, timeout: float = 30.0) -> dict:
-    """One page, retried with backoff on transient failures."""
+def fetch_page(
+    url: str, endpoint: str, page: int, page_size: int = PAGE_SIZE, timeout: float = 30.0, kept: dict[int, dict[int, dict]] | None = None
+) -> dict:
+    """One page, retried with backoff on transient failures.
+
+    Calls for pages of a recorded copy that share ``kept`` read each folder once.
+    """
     delay = 0.5
     for attempt in range(1, ATTEMPTS + 1):
         try:
             if url.startswith(("http://", "https://")):
                 return _fetch_http(url, endpoint, page, page_size, timeout)
-            return _fetch_folder(url, endpoint, page)
+            return _fetch_folder(url, endpoint, page, {} if kept is None else kept)
         except TransientError:
             if attempt == ATTEMPTS:
                 raise
@@ -102,7 +117,7 @@ class PagedReader(DataSourceReader):
         self.url = options["url"]
         self.endpoint = options["endpoint"]
         self.page_size = int(options.get("page_size", PAGE_SIZE))
-        self.pages_per_partition = int(options.get("pages_per_partition", 8))
+        self.pages_per_partition = int(options.get("pages_per_partition", BLOCK_PAGES))
         self.skip_errors = options.get("on_error", "fail") == "skip"
 
     def partitions(self):
@@ -119,9 +134,10 @@ class PagedReader(DataSourceReader):
         return [PageRange(p, min(p + step - 1, total_pages)) for p in range(1, total_pages + 1, step)]
 
     def read(self, partition: PageRange):
+        kept = {}
         for page in range(partition.first, (partition.last or sys.maxsize) + 1):
             try:
-                body = fetch_page(self.url, self.endpoint, page, self.page_size)
+                body = fetch_page(self.url, self.endpoint, page, self.page_size, kept=kept)
             except Exception:
                 # What follows a failed page is unknown where only ``has_next`` leads on.
                 if self.skip_errors and partition.last is not None:

@@ -3,10 +3,14 @@
 A row is kept if its NOT NULL columns are filled, its references have a loaded
 target and no loaded row holds one of its unique values. References point to
 tables that are loaded earlier, so each table is settled as a whole.
+
+Few rows share a value with another one. They are found by their keys alone, and
+only they are compared with each other; the others go straight to their table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,16 +40,22 @@ class Checked:
         return self.rows.filter("broken is not null").drop("nulled")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with its digest ``_row``; only rows with equal digests are compared."""
-    return df.withColumn("_row", row_digest(df)).dropDuplicates(["_row"])
+def _shared(df: DataFrame, column: str) -> DataFrame:
+    """Hashes ``_same_<column>`` of the values that more than one row holds."""
+    held = df.filter(F.col(column).isNotNull()).groupBy(F.xxhash64(column).alias(f"_same_{column}"))
+    return held.agg(F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+
 
+def check_rows(name: str, df: DataFrame, loaded: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> Checked:
+    """Check the raw rows of a table against its constraints and the tables ``loaded`` before it.
 
-def check_rows(name: str, df: DataFrame, loaded: dict[str, DataFrame]) -> Checked:
-    """Check the raw rows of a table against its constraints and the tables ``loaded`` before it."""
-    rows, columns = distinct_rows(df), df.columns
+    ``keep(step, rows)`` stores rows and reads them back. What is kept is small
+    in most tables, and Spark then knows that it can be broadcast.
+    """
+    columns, keyed = df.columns, name in PRIMARY_KEYS
+    rows = df.withColumn("_row", row_digest(df))
     filled = [(c, f"{name}.{c}.not_null") for t, c in NOT_NULL_COLUMNS if t == name]
-    if name in PRIMARY_KEYS:
+    if keyed:
         filled.insert(0, ("id", f"{name}.id.pk"))
     broken, nulled = F.lit(None).cast("string"), F.lit(False)
     for column, constraint in filled:
@@ -55,7 +65,7 @@ def check_rows(name: str, df: DataFrame, loaded: dict[str, DataFrame]) -> Checke
             continue
         # Only references without a target are joined to the rows, so a popular target is no hot key.
         named = df.select(F.col(column).alias(f"_no_{column}")).filter(F.col(f"_no_{column}").isNotNull()).distinct()
-        lost = named.join(loaded[target].select(F.col("id").alias(f"_no_{column}")), f"_no_{column}", "left_anti")
+        lost = keep(f"lost-{column}", named.join(loaded[target].select(F.col("id").alias(f"_no_{column}")), f"_no_{column}", "left_anti"))
         rows = rows.join(lost, F.col(column) == F.col(f"_no_{column}"), "left")
         missing = F.col(f"_no_{column}").isNotNull()
         if (name, column) in SET_NULL:
@@ -64,13 +74,19 @@ def check_rows(name: str, df: DataFrame, loaded: dict[str, DataFrame]) -> Checke
             broken = F.coalesce(broken, F.when(missing, F.lit(f"{name}.{column}.fk")))
     emptied = [F.when(F.col(f"_no_{c}").isNull(), F.col(c)).alias(c) if (name, c) in SET_NULL else F.col(c) for c in columns]
     rows = rows.select(*emptied, "_row", broken.alias("broken"), nulled.alias("nulled"))
-
-    unique = {c: f"{name}.{c}.unique" for t, c in UNIQUE_COLUMNS if t == name}
-    if name not in PRIMARY_KEYS:
-        return Checked(rows.drop("_row"))
+    if not keyed:
+        return Checked(rows.dropDuplicates(["_row"]).drop("_row"))
+
+    unique = {"id": f"{name}.id.pk", **{c: f"{name}.{c}.unique" for t, c in UNIQUE_COLUMNS if t == name}}
+    contested = F.col("id").isNull()
+    for column in unique:
+        rows = rows.join(keep(f"shared-{column}", _shared(df, column)), F.xxhash64(column) == F.col(f"_same_{column}"), "left")
+        contested |= F.col(f"_same_{column}").isNotNull()
+    alone = rows.filter(~contested).select(*columns, "broken", "nulled")
+    rivals = keep("rivals", rows.filter(contested).select(*columns, "_row", "broken", "nulled").dropDuplicates(["_row"]))
     # Rows are taken by ascending id; only keys travel through the rounds.
     order = F.struct("id", "_row").alias("request_id")
-    _, beaten = first_wins(rows.filter("broken is null").select(order, "id", *unique), ["id", *unique], {"id": f"{name}.id.pk", **unique})
+    _, beaten = first_wins(rivals.filter("broken is null").select(order, *unique), list(unique), unique)
     beaten = beaten.select(F.col("request_id._row").alias("_row"), F.col("reason").alias("_beaten"))
-    checked = rows.join(beaten, "_row", "left").withColumn("broken", F.coalesce("broken", "_beaten"))
-    return Checked(checked.select(*columns, "broken", "nulled"))
+    settled = rivals.join(beaten, "_row", "left").withColumn("broken", F.coalesce("broken", "_beaten"))
+    return Checked(alone.unionByName(keep("settled", settled.select(alone.columns))))

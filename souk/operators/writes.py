@@ -112,7 +112,7 @@ def first_wins(pending: DataFrame, keys: list[str], reasons: dict[str, str]) ->
         winners.append(won)
         losers.append(rest.filter(F.col("reason").isNotNull()))
         todo = rest.filter(F.col("reason").isNull()).drop("reason").checkpoint()
-    won = winners[0]
+    won = winners[0] if winners else todo
     for w in winners[1:]:
         won = won.unionByName(w)
     lost = losers[0] if losers else pending.limit(0).withColumn("reason", F.lit(None).cast("string"))

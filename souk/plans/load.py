@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.loading import LOAD_ORDER, Checked, check_rows
+from souk.operators.loading import LOAD_ORDER, check_rows
 from souk.plans.storage import run_dir
 from souk.sources.tables import Tables, table_path
 
@@ -17,11 +17,13 @@ def load_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
     all jobs read, and ``rejected`` the other rows with the constraint they broke.
     """
     folder, raw, loaded, counts = out or run_dir(spark, "load"), Tables(spark, root), {}, None
+
+    def keep(step: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("errorifexists").parquet(f"{folder}/steps/{step}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/steps/{step}")
+
     for name in LOAD_ORDER:
-        path = f"{folder}/checked/{name}"
-        rows = check_rows(name, raw.raw(name), loaded).rows
-        rows.write.mode("errorifexists").parquet(path)
-        checked = Checked(spark.read.schema(rows.schema).parquet(path))
+        checked = check_rows(name, raw.raw(name), loaded, lambda step, rows: keep(f"{name}/{step}", rows))
         checked.loaded().write.mode("errorifexists").parquet(table_path(f"{folder}/tables", name))
         checked.rejected().write.mode("errorifexists").parquet(f"{folder}/rejected/{name}")
         loaded[name] = Tables(spark, f"{folder}/tables").raw(name)

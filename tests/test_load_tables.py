@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,15 @@ def test_equals_loading_row_by_row(spark, tmp_path, scale):
     assert again == {name: (kept, kept, 0, 0) for name, (_, kept, _, _) in counts.items()}
 
 
+def test_rows_without_rivals_are_written_once(spark, tmp_path):
+    load_tables(spark, data_dir("sf0.01"), f"{tmp_path}/out")
+    rows = {"tables": 0, "rest": 0}
+    for path in (tmp_path / "out").rglob("part-*"):
+        part = path.relative_to(tmp_path / "out").parts[0]
+        rows["tables" if part == "tables" else "rest"] += pq.read_metadata(path).num_rows
+    assert 0 < rows["rest"] < rows["tables"] / 2
+
+
 def test_rejections_spread_and_name_their_constraint(spark, tmp_path):
     # Made-up rows: user 3 takes the name of 1, user 4 that of the rejected 3's email, and both have dependants.
     rows = {

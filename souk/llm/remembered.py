@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 from typing import TypeVar
 
@@ -33,22 +33,6 @@ def once_per_worker(make: Callable[[], T]) -> Callable[[], T]:
     return get
 
 
-class Remembered(dict):
-    """What ``make`` returns for a text, made once as long as the memory lasts."""
-
-    def __init__(self, make: Callable[[str], bytes], most: int = REMEMBERED_WORDS) -> None:
-        super().__init__()
-        self._make, self._most = make, most
-
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        made = self._make(text)
-        if len(text) <= LONGEST:
-            self[text] = made
-        return made
-
-
 class _Numbers(dict):
     """Numbers words in the order they are first looked up; long ones get a new number each time."""
 
@@ -90,15 +74,28 @@ class RememberedIds:
         if self._numbers.next > self._most:
             self._forget()
         numbers = [np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words)) for words in texts]
+        self._learn()
+        for own in numbers:
+            self._met[own] += 1
+        return [self._look_up(own) for own in numbers]
+
+    def at(self, words: Sequence[str], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids in a row, and the count of each place, for ``places`` in a list of distinct words."""
+        if self._numbers.next > self._most:
+            self._forget()
+        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        self._learn()
+        self._met[numbers] += np.bincount(places, minlength=len(words))
+        numbers = numbers[places]
+        return self._look_up(numbers), self._sizes[numbers]
+
+    def _learn(self) -> None:
         if self._numbers.fresh:
             ids, sizes = self._encode(self._numbers.fresh)
             self._starts = np.r_[self._starts, len(self._ids) + np.cumsum(sizes) - sizes]
             self._sizes, self._ids = np.r_[self._sizes, sizes], np.r_[self._ids, ids]
             self._met = np.r_[self._met, np.zeros(len(sizes), np.int64)]
             self._numbers.fresh = []
-        for own in numbers:
-            self._met[own] += 1
-        return [self._look_up(own) for own in numbers]
 
     def _look_up(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self._sizes[numbers]

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import os
 import re
-import string
 import struct
+import sys
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -21,12 +21,13 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from souk.llm.remembered import Remembered, RememberedIds, once_per_worker
+from souk.llm.remembered import RememberedIds, once_per_worker
 from souk.llm.staging import read_corpus
 from souk.plans.storage import run_dir
 
@@ -40,14 +41,19 @@ CHECKPOINT_STEPS = 128
 # Words that a worker remembers the ids of.
 REMEMBERED = 700_000
 
-# Other than plain words, this many are tokenized in one row.
+# Words that the splitting rule may cut are tokenized in rows of this many.
 JOINED = 1000
 
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+# Documents are tokenized together up to about this many characters.
+SLICE_CHARACTERS = 1 << 21
 
-# The vocabulary's splitting rule cuts a word of Latin letters from ASCII marks behind it, if they hold no apostrophe.
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_MARKS = string.punctuation.replace("'", "")
+# Kinds of characters by which the vocabulary's splitting rule cuts; OTHER may be letters, digits or marks.
+OTHER, LETTER, DIGIT, MARK, APOSTROPHE, SPACE, BREAK, END = range(8)
+_TEXT = (OTHER, LETTER, DIGIT, MARK, APOSTROPHE)
+
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Words that the rule leaves whole.
+_UNCUT = re.compile(rf" ?(?:[{_LETTERS}]+|[0-9]+|[\x00-\x08\x0e-\x1f!-/:-@\[-`{{-\x7f]+)|\s+")
 
 # Frequencies of a table add up to 2^SCALE; states stay in [2^31, 2^63).
 SCALE = 18
@@ -68,28 +74,52 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(0x100 + k) for k, b in enumerate(hidden)}
 
 
+def _kinds() -> np.ndarray:
+    """The kind of each code point."""
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    kinds[:128] = MARK
+    kinds[[ord(c) for c in map(chr, range(0x250)) if re.match(f"[{_LETTERS}]", c)]] = LETTER
+    kinds[ord("0") : ord("9") + 1] = DIGIT
+    # Python also counts the separators U+001C to U+001F as white space.
+    kinds[[k for k in range(0x3001) if chr(k).isspace() and not 0x1C <= k <= 0x1F]] = BREAK
+    kinds[ord("'")], kinds[ord(" ")] = APOSTROPHE, SPACE
+    return kinds
+
+
+def _cuts() -> tuple[np.ndarray, np.ndarray]:
+    """For kinds ``a`` and ``b`` of neighbours, at ``8 * a + b``: whether the rule cuts before ``a``, and between them.
+
+    Text loses white space before it but for one space, which is cut from other
+    white space. Letters, digits and marks are cut from each other, but an
+    apostrophe may keep letters behind it.
+    """
+    before, between = np.zeros((8, 8), bool), np.zeros((8, 8), bool)
+    before[np.ix_((SPACE, BREAK), _TEXT)] = True
+    between[np.ix_(_TEXT, (SPACE, BREAK))] = between[BREAK, _TEXT] = True
+    between[LETTER, [DIGIT, MARK, APOSTROPHE]] = between[DIGIT, [LETTER, MARK, APOSTROPHE]] = True
+    between[MARK, [LETTER, DIGIT]] = between[APOSTROPHE, DIGIT] = True
+    between[END] = between[:, END] = True
+    return before.ravel(), between.ravel()
+
+
 class Encoder:
     """Ids of whole texts; each distinct word is tokenized once.
 
-    The vocabulary's splitting rule always cuts before a space that follows
-    text, so ids of a text are those of its words with their leading space.
-    Texts where a space follows white space, or that hold a special token, are
-    tokenized whole.
+    Texts are cut where the vocabulary's splitting rule always cuts, so their ids
+    are those of the words between, which keep their leading space. Texts that
+    hold a special token are tokenized whole.
     """
 
-    # A character that no text should hold marks a text's first word, which has no leading space.
-    FIRST = "\ufdd0"
-
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._never_cut = [self.FIRST, *[t.content for t in self._tokenizer.get_added_tokens_decoder().values()]]
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
         # The vocabulary spells every byte as one character.
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._model = self._tokenizer.model
         self._characters = byte_characters()
-        self._runs = Remembered(self._spell, REMEMBERED)
+        self._kinds, (self._before, self._between) = _kinds(), _cuts()
         self._words = RememberedIds(self._encode_words, REMEMBERED)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,55 +127,68 @@ class Encoder:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
 
-    def _spell(self, text: str) -> bytes:
-        """Packed ids of a text that the splitting rule leaves whole."""
-        spelled = text.encode().decode("latin-1").translate(self._characters)
-        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
-
-    def _compose(self, word: str, lead: str = " ") -> bytes | None:
-        """Packed ids of a word from those of its runs of letters and marks; None if it has other parts."""
-        letters = word.rstrip(_MARKS)
-        if not (letters.isascii() and letters.isalpha()) and not _LETTERS.fullmatch(letters):
-            return self._compose_lines(word) if word[:1] == self.FIRST or "\n" in word else None
-        if len(letters) == len(word):
-            return self._runs[lead + letters]
-        return self._runs[lead + letters] + self._runs[word[len(letters) :]]
-
-    def _compose_lines(self, word: str) -> bytes | None:
-        """The rule cuts a line break off on both sides, and what follows one has no leading space."""
-        first = word[:1] == self.FIRST
-        lines = word[first:].split("\n")
-        parts = [self._compose(line, "" if k or first else " ") for k, line in enumerate(lines)]
-        return None if None in parts else self._runs["\n"].join(parts)
+    def _spell(self, text: str) -> list[int]:
+        """Ids of a text that the splitting rule leaves whole."""
+        if text.isascii() and text.isprintable():
+            spelled = text.replace(" ", self._characters[ord(" ")])
+        else:
+            spelled = text.encode().decode("latin-1").translate(self._characters)
+        return [token.id for token in self._model.tokenize(spelled)]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and counts for words as ``__call__`` cuts them.
-
-        Plain words are put together from runs that are tokenized once. Others
-        that end in text are tokenized in rows of JOINED, and their ids told apart
-        by the bytes they spell.
-        """
-        found = list(map(self._compose, words))
+        """Ids and counts for words as ``_cut`` returns them."""
+        found = [self._spell(w) if _UNCUT.fullmatch(w) else None for w in words]
         others = [k for k, ids in enumerate(found) if ids is None]
         for k, ids in zip(others, self._encode_others([words[k] for k in others]), strict=True):
-            found[k] = ids.tobytes()
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return np.frombuffer(b"".join(found), np.uint32), sizes
+            found[k] = ids.tolist()
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
 
     def _encode_others(self, words: list[str]) -> list[np.ndarray]:
-        alone = [w[:1] == self.FIRST or not w or w[-1].isspace() for w in words]
-        marked = [w[1:] if w[:1] == self.FIRST else f" {w}" for w in words]
-        rest = [w for w, single in zip(marked, alone, strict=True) if not single]
-        ids, _ = self._encode(["".join(rest[k : k + JOINED]) for k in range(0, len(rest), JOINED)])
-        ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(w.encode()) for w in rest], dtype=np.int64)) + 1
-        own_ids, own_sizes = self._encode([w for w, single in zip(marked, alone, strict=True) if single])
+        """Words with a leading space are tokenized in rows of JOINED, and their ids told apart by the bytes they spell."""
+        spaced = [w for w in words if w[0] == " "]
+        ids, _ = self._encode(["".join(spaced[k : k + JOINED]) for k in range(0, len(spaced), JOINED)])
+        ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum([len(w.encode()) for w in spaced], dtype=np.int64)) + 1
+        own_ids, own_sizes = self._encode([w for w in words if w[0] != " "])
         joined, own = iter(np.split(ids, ends[:-1])), iter(np.split(own_ids, np.cumsum(own_sizes)[:-1]))
-        return [next(own) if single else next(joined) for single in alone]
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        whole = [any(map(t.__contains__, self._never_cut)) or _SPACE_AFTER_SPACE.search(t) is not None for t in texts]
-        known = iter(self._words([(self.FIRST + t).split(" ") for t, w in zip(texts, whole, strict=True) if not w]))
-        return [self._encode([t])[0] if w else next(known) for t, w in zip(texts, whole, strict=True)]
+        return [next(joined if w[0] == " " else own) for w in words]
+
+    def _cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """All words of the texts in a row, each text followed by a word of one character, and the places after these."""
+        joined = "\0".join([*texts, ""])
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = self._kinds[points]
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        kinds[ends - 1] = END
+        pairs = (kinds[:-1] << 3) | kinds[1:]
+        cut = np.ones(len(points) + 1, bool)
+        cut[1:-1] = self._between[pairs]
+        cut[:-2] |= self._before[pairs]
+        starts = np.flatnonzero(cut)
+        places = np.searchsorted(starts, ends)
+        if not joined.isascii():
+            widths = 1 + (points > 0x7F).view(np.uint8) + (points > 0x7FF) + (points > 0xFFFF)
+            starts = np.r_[0, np.cumsum(np.add.reduceat(widths, starts[:-1], dtype=np.int64))]
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined.encode())]
+        return pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers), places
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, END_ID after each, and each text's count with it."""
+        if whole := [k for k, t in enumerate(texts) if any(map(t.__contains__, self._special))]:
+            return self._with_whole(texts, whole)
+        words, places = self._cut(texts)
+        distinct = words.dictionary_encode()
+        ids, sizes = self._words.at(distinct.dictionary.to_numpy(zero_copy_only=False), distinct.indices.to_numpy())
+        ends = np.cumsum(sizes)[places - 1]
+        ids[ends - 1] = END_ID
+        return ids, np.diff(ends, prepend=0)
+
+    def _with_whole(self, texts: list[str], whole: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = self(["" if k in set(whole) else t for k, t in enumerate(texts)])
+        parts = np.split(ids, np.cumsum(sizes)[:-1])
+        for k in whole:
+            parts[k] = np.r_[self._encode([texts[k]])[0], parts[k]]
+        return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
 
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -247,12 +290,13 @@ def _writer(tokenizer: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
         encoder, part = worker_encoder(), TaskContext.get().partitionId()
         first, size, doc_ids, ids = 0, 0, [], []
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                rows = batch.iloc[k : k + 256]
-                for doc_id, own in zip(rows["doc_id"], encoder([t or "" for t in rows["text"]]), strict=True):
+            read = np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64)
+            for _, rows in batch.groupby(read // SLICE_CHARACTERS):
+                found, lengths = encoder([t or "" for t in rows["text"]])
+                for doc_id, own in zip(rows["doc_id"], np.split(found, np.cumsum(lengths)[:-1]), strict=True):
                     doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                    ids.append(np.r_[own, np.uint32(END_ID)])
-                    size += len(own) + 1
+                    ids.append(own)
+                    size += len(own)
                     if size >= SEGMENT_TOKENS:
                         yield pd.DataFrame([_segment(part, first, doc_ids, ids)])
                         first, size, doc_ids, ids = first + size, 0, [], []

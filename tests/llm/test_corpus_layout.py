@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -97,6 +98,28 @@ def test_token_file_reads_back_what_the_library_encodes(spark, tmp_path):
         start += len(ids)
 
 
+def test_cut_texts_have_the_ids_of_the_library():
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(4)
+    # Made-up texts: white space of all kinds beside letters, digits, marks, contractions and a special token.
+    parts = ["a", "The", " ", " ", "\n", "\n", "\r", "\t", "end.", "it's", "'", "42", "é", "²", "日", "\u3000", "\x85", "\x1c", "\x00", "!", "x" * 70, "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts[: rng.choice([9, 15, 21, 22])], k=rng.randint(0, 14))) for _ in range(5000)]
+    encoder, library = token_file.Encoder(path), Tokenizer.from_file(path)
+    for k in range(0, len(texts), 100):
+        ids, sizes = encoder(texts[k : k + 100])
+        found = [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == [[*library.encode(t, add_special_tokens=False).ids, 0] for t in texts[k : k + 100]]
+
+
+def test_words_are_tokenized_once_whatever_stands_beside_them(monkeypatch):
+    encoder, tokenized = token_file.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    encode = encoder._words._encode
+    monkeypatch.setattr(encoder._words, "_encode", lambda words: tokenized.extend(words) or encode(words))
+    words = ["".join(random.Random(k).choices(string.ascii_letters, k=8)) for k in range(50)]
+    encoder([f" {word}{mark} {word}\n{word}" for mark in ".,;:!?)" for word in words])
+    # With a space before them and without, and the marks and the line break.
+    assert len(tokenized) <= 2 * len(words) + 10
+
+
 @pytest.mark.parametrize("n", [1, 511, 512, 70_000])
 def test_blocks_round_trip_and_detect_damage(n):
     places = np.minimum(np.random.default_rng(n).geometric(0.02, n), 900)
